@@ -1,0 +1,64 @@
+"""Comparing a Spark result with the same result stated in SQL and run in DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, digits: int):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits) + 0.0
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), digits) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v)
+    return v
+
+
+def rows_of_spark(df, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in row) for row in df.collect())
+
+
+def rows_of_sql(con, sql: str, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in row) for row in con.execute(sql).fetchall())
+
+
+def assert_same(df, con, sql: str, digits: int = 6) -> None:
+    got = rows_of_spark(df, digits)
+    want = rows_of_sql(con, sql, digits)
+    if got != want:
+        extra = list((got - want).items())[:5]
+        missing = list((want - got).items())[:5]
+        raise AssertionError(
+            f"{sum(got.values())} rows vs {sum(want.values())} expected;\n"
+            f"unexpected: {extra}\nmissing: {missing}")
