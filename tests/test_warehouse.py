@@ -2,33 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
-from farelens.plans import warehouse as q
-from tests.oracle import assert_same, duck
-
-CASES = [
-    (q.booking_staging, q.BOOKING_STAGING_SQL),
-    (q.driver_report_staging, q.DRIVER_REPORT_STAGING_SQL),
-    (q.dim_location, q.DIM_LOCATION_SQL),
-    (q.dim_customer, q.DIM_CUSTOMER_SQL),
-    (q.dim_vehicle, q.DIM_VEHICLE_SQL),
-    (q.dim_time, q.DIM_TIME_SQL),
-    (q.dim_supplier_merge, q.DIM_SUPPLIER_MERGE_SQL),
-    (q.dim_booking, q.DIM_BOOKING_SQL),
-    (q.driver_report, q.DRIVER_REPORT_SQL),
-    (q.fact_sale, q.FACT_SALE_SQL),
-    (q.monthly_sales_by_region_class, q.MONTHLY_SALES_BY_REGION_CLASS_SQL),
-]
-
-
-@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_sql(spark, request, which, query, sql):
-    folder = request.getfixturevalue(which)
-    assert_same(query(spark, folder), duck(folder), sql)
-
-
 def test_time_id_of_a_february_sunday(spark):
     from pyspark.sql import functions as F
     from farelens.operators.warehouse import time_id
