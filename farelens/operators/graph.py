@@ -21,14 +21,19 @@ def flow_edges(df: DataFrame, source: str, target: str, metrics: dict[str, Colum
 
 
 def ordered_session_events(events: DataFrame, session: str = "session_id", event_id: str = "event_id",
-                           time: str = "event_ts", label: str = "event_type") -> DataFrame:
-    """Events of each session in order (time, then id) with copies of one event counted once,
-    numbered from 1 as ``step``."""
+                           time: str = "event_ts", label: str = "event_type",
+                           received: str = "received_at") -> DataFrame:
+    """Events of each session in order (time, then id) with copies of one event counted once
+    (the earliest received), numbered from 1 as ``step``.
+
+    Both windows partition by session, so the copies are dropped and the steps numbered
+    after a single shuffle."""
+    by_id = Window.partitionBy(session).orderBy(event_id, received)
     w = Window.partitionBy(session).orderBy(time, event_id)
-    e = events.select(session, event_id, time, label)
-    e = e.withColumn("__prev_id", F.lag(event_id).over(w)) \
+    e = events.select(session, event_id, time, label, received)
+    e = e.withColumn("__prev_id", F.lag(event_id).over(by_id)) \
         .filter(F.col("__prev_id").isNull() | (F.col("__prev_id") != F.col(event_id)))
-    return e.withColumn("step", F.row_number().over(w)).drop("__prev_id")
+    return e.withColumn("step", F.row_number().over(w)).drop("__prev_id", received)
 
 
 def session_transitions(events: DataFrame, session: str = "session_id", event_id: str = "event_id",

@@ -22,9 +22,11 @@ def _w(keys: list[str], order: list[str | Column]) -> Window:
 
 def rolling(df: DataFrame, columns: dict[str, str], rolling_type: str, window: int,
             keys: list[str], order: list[str | Column], min_periods: int | None = None,
-            center: bool = False, quantile: float = 0.5, other: str | None = None) -> DataFrame:
+            center: bool = False, quantile: float = 0.5, other: str | None = None,
+            trim: bool = True) -> DataFrame:
     """Rolling statistic over ``window`` rows per series (``columns`` maps source to
-    output). Rows before ``min_periods`` values are available are dropped; an unset
+    output). Rows before ``min_periods`` values are available are dropped (``trim``; pass
+    False when chaining several statistics and trim on the last); an unset
     ``min_periods`` means a full window."""
     if min_periods is None:
         min_periods = window
@@ -65,6 +67,8 @@ def rolling(df: DataFrame, columns: dict[str, str], rolling_type: str, window: i
         else:
             raise ValueError(f"unknown rolling type {rolling_type!r}; expected {ROLLING_TYPES}")
         out = out.withColumn(dst, F.when(n >= min_periods, val))
+    if not trim:
+        return out
     rn = F.row_number().over(base)
     return out.withColumn("__rn", rn).filter(F.col("__rn") >= min_periods).drop("__rn")
 
