@@ -9,7 +9,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 
-MODULES = ["farelens.plans.warehouse", "farelens.plans.booking_reports", "farelens.plans.event_reports",
+MODULES = ["farelens.plans.warehouse", "farelens.plans.booking_reports", "farelens.plans.event_reports", "farelens.plans.booking_series",
            "farelens.plans.geo_reports", "farelens.plans.ingest"]
 
 
