@@ -118,3 +118,18 @@ def add_months_ts(ts: Column, months: int) -> Column:
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (negative when end is earlier)."""
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(86_400_000_000)).cast("int")
+
+
+def normalize_time(text: Column, fmt: str, offset_hours: float = 0.0, strict_pattern: str | None = None) -> Column:
+    """Formatted local time text to a UTC instant: parse with a Spark datetime pattern,
+    then subtract the local offset. Text that does not parse stops the job."""
+    readable = text.rlike(strict_pattern) if strict_pattern else F.lit(True)
+    parsed = F.when(readable, F.try_to_timestamp(text, F.lit(fmt)))
+    shifted = parsed - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(offset_hours) * 3600))
+    return F.when(text.isNull(), F.lit(None).cast("timestamp")).when(parsed.isNull(), F.raise_error(
+        F.concat(F.lit("unreadable time text: "), text))).otherwise(shifted)
+
+
+def epoch_to_timestamp(value: Column, unit: str = "s") -> Column:
+    """Epoch seconds or milliseconds to a timestamp."""
+    return F.timestamp_millis(value.cast("long")) if unit == "ms" else F.timestamp_seconds(value)

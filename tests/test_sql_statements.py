@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import importlib
 
+import duckdb
 import pytest
 
 from tests.oracle import assert_same, duck
@@ -32,4 +33,13 @@ def _cases():
 @pytest.mark.parametrize("query,sql", _cases())
 def test_query_matches_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
-    assert_same(query(spark, folder), duck(folder), sql)
+    con = duck(folder)
+    try:
+        con.execute(sql).fetchall()
+    except duckdb.Error:
+        # The statement itself rejects this input (for example unreadable text that must
+        # stop the job), so the query must fail too.
+        with pytest.raises(Exception):
+            query(spark, folder).collect()
+        return
+    assert_same(query(spark, folder), con, sql)
