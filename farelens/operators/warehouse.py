@@ -190,7 +190,7 @@ class Dimensions:
     location: DataFrame
     supplier: DataFrame
     customer: DataFrame
-    booking: DataFrame
+    booking: DataFrame | None
     vehicle: DataFrame
 
 
@@ -212,10 +212,23 @@ def _lookup_tables(dims: Dimensions) -> dict[str, DataFrame]:
 
 def fact_sale(measures: DataFrame, dims: Dimensions) -> DataFrame:
     """Inner lookups of the five dimension keys; repeated lookup keys multiply rows and a
-    null or unmatched key drops the row, as the warehouse load has always done."""
+    null or unmatched key drops the row, as the warehouse load has always done.
+
+    With ``dims.booking`` left as None the booking dimension is known to be built from the
+    same booking/report pairs as ``measures``: its lookup then multiplies each pair by the
+    number of pairs of its booking, which a window over the pairs (already partitioned by
+    booking id by their join) gives without a second large join."""
     tables = _lookup_tables(dims)
     out = measures
+    if dims.booking is None:
+        # Pairs per booking, counted before other lookups drop or multiply rows.
+        out = out.withColumn("__pairs", F.count(F.lit(1)).over(Window.partitionBy("booking_id")))
     for name, fact_key, attr, key, alias in LOOKUPS:
+        if name == "dim_booking" and dims.booking is None:
+            out = out.withColumn(alias, F.col(fact_key)) \
+                .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__pairs").cast("int")))) \
+                .drop("__copy", "__pairs")
+            continue
         lookup = tables[name].select(F.col(attr).alias("__k"), F.col(key).alias(alias))
         out = out.join(lookup, out[fact_key] == lookup["__k"], "inner").drop("__k")
     return out.select(*FACT_COLUMNS)
@@ -293,6 +306,9 @@ def build_facts(bookings: DataFrame, reports: DataFrame, dims: dict[str, DataFra
 
 
 def build_warehouse(bookings: DataFrame, reports: DataFrame, registry: DataFrame) -> Warehouse:
+    """All tables as one lazy plan; the fact reuses the booking/report pairs for its
+    booking lookup instead of joining the booking dimension again."""
     dims = build_dimensions(bookings, reports, registry)
-    facts = build_facts(bookings, reports, dims)
-    return Warehouse(**dims, **facts)
+    measures = sale_measures(booking_report_pairs(bookings, reports))
+    d = Dimensions(dims["dim_location"], dims["dim_supplier"], dims["dim_customer"], None, dims["dim_vehicle"])
+    return Warehouse(**dims, fact_sale=fact_sale(measures, d), driver_report=driver_report(reports))

@@ -186,6 +186,7 @@ def fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     d = wh.Dimensions(dims["dim_location"], dims["dim_supplier"], dims["dim_customer"],
                       dims["dim_booking"], dims["dim_vehicle"])
     wh.lookup_report(measures, d).write.mode("overwrite").parquet(scratch_path(spark, "fact_sale_lookups"))
+    d.booking = None
     return wh.fact_sale(measures, d)
 
 
