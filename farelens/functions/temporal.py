@@ -133,3 +133,26 @@ def normalize_time(text: Column, fmt: str, offset_hours: float = 0.0, strict_pat
 def epoch_to_timestamp(value: Column, unit: str = "s") -> Column:
     """Epoch seconds or milliseconds to a timestamp."""
     return F.timestamp_millis(value.cast("long")) if unit == "ms" else F.timestamp_seconds(value)
+
+
+def offset_join_label(ts: Column | str, grain: str) -> Column:
+    """Text label joining a row to its time-shifted counterpart at week grain or coarser:
+    ``yyyy-Www`` (weeks counted from the year's first Monday, or first Sunday for weeks
+    starting Sunday), ``yyyy-MM``, ``yyyy-Qq`` or ``yyyy``."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    yday = F.dayofyear(ts) - 1
+    sunday0 = F.dayofweek(ts) - 1
+    grain = GRAIN_ALIASES.get(grain, grain)
+    if grain in ("P1W", "1969-12-29T00:00:00Z/P1W", "P1W/1970-01-04T00:00:00Z"):
+        week = F.floor((yday + 7 - (sunday0 + 6) % 7) / 7)
+    elif grain in ("1969-12-28T00:00:00Z/P1W", "P1W/1970-01-03T00:00:00Z"):
+        week = F.floor((yday + 7 - sunday0) / 7)
+    elif grain == "P1M":
+        return F.date_format(ts, "yyyy-MM")
+    elif grain in ("P3M", "P0.25Y"):
+        return F.concat(F.year(ts).cast("string"), F.lit("-Q"), F.quarter(ts).cast("string"))
+    elif grain == "P1Y":
+        return F.year(ts).cast("string")
+    else:
+        raise ValueError(f"offset labels need week grain or coarser, not {grain!r}")
+    return F.concat(F.year(ts).cast("string"), F.lit("-W"), F.lpad(week.cast("string"), 2, "0"))

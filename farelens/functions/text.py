@@ -51,3 +51,14 @@ def ipv4_text(ip: Column | str) -> Column:
     ip = _col(ip).cast("long")
     return F.concat_ws(".", *[F.shiftright(ip, s).bitwiseAND(F.lit(255)).cast("string")
                               for s in (24, 16, 8, 0)])
+
+
+def ipv4_number(text: Column | str) -> Column:
+    """Dotted IPv4 text to its unsigned 32-bit number; null for anything else."""
+    t = _col(text)
+    pattern = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+    parts = [F.regexp_extract(t, pattern, i).cast("long") for i in range(1, 5)]
+    ok = t.rlike(pattern)
+    for p in parts:
+        ok = ok & (p <= 255)
+    return F.when(ok, parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3])

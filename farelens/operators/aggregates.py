@@ -188,14 +188,6 @@ def pivot_fractions(df: DataFrame, rows: str, columns: str, metric: Column, name
 
 # --------------------------------------------------------------------- hierarchies
 
-def _rollup_path(levels: list[str]) -> tuple[Column, Column]:
-    depth = F.lit(len(levels))
-    for lv in levels:
-        depth = depth - F.grouping(lv)
-    path = F.slice(F.array(*[F.col(lv).cast("string") for lv in levels]), F.lit(1), depth)
-    return depth.cast("int"), path
-
-
 def hierarchy_rollup(df: DataFrame, levels: list[str], primary: Column, secondary: Column | None = None) -> DataFrame:
     """Totals at every level of a hierarchy (treemap, sunburst, partition): one row per
     node with its depth and path, and the secondary-to-primary ratio."""
@@ -353,3 +345,67 @@ def equal_width_buckets(values: DataFrame, col: str, n: int) -> DataFrame:
     bucket = F.when(hi == lo, F.lit(0)).otherwise(F.least(F.floor((x - lo) / width), F.lit(n - 1))).cast("int")
     return values.withColumn("bucket", bucket).withColumn(
         "bucket_start", lo + F.col("bucket") * F.when(hi == lo, F.lit(0.0)).otherwise(width))
+
+
+# Aggregate names of the pivot report, as Spark columns over one value column.
+def pivot_aggregate(name: str, col: str, denominator: str | None = None) -> Column:
+    """``Count``, ``Count Unique Values``, ``List Unique Values``, ``Sum``, ``Average``,
+    ``Median``, ``Sample Variance``, ``Sample Standard Deviation``, ``Minimum``,
+    ``Maximum``, ``First``, ``Last`` (by value order) or ``Sum over Sum``. Variance and
+    deviation of one value are 0."""
+    x = F.col(col)
+    table = {
+        "Count": F.count(F.lit(1)),
+        "Count Unique Values": F.count_distinct(x),
+        "List Unique Values": F.concat_ws(", ", F.array_sort(F.collect_set(x.cast("string")))),
+        "Sum": F.sum(x),
+        "Average": F.avg(x),
+        "Median": F.median(x),
+        "Sample Variance": F.when(F.count(x) == 1, F.lit(0.0)).otherwise(F.var_samp(x)),
+        "Sample Standard Deviation": F.when(F.count(x) == 1, F.lit(0.0)).otherwise(F.stddev_samp(x)),
+        "Minimum": F.min(x),
+        "Maximum": F.max(x),
+        "First": F.min(x),
+        "Last": F.max(x),
+    }
+    if name == "Sum over Sum":
+        if denominator is None:
+            raise ValueError("Sum over Sum needs a denominator column")
+        return F.try_divide(F.sum(x).cast("double"), F.sum(denominator).cast("double"))
+    if name not in table:
+        raise ValueError(f"unknown pivot aggregate {name!r}")
+    return table[name]
+
+
+def join_annotations(facts: DataFrame, time_col: str, intervals: DataFrame, id_col: str,
+                     start_col: str, end_col: str, carry: list[str] | None = None) -> DataFrame:
+    """Tag fact rows with the intervals covering them (both ends inclusive, a null end is
+    open): one row per (fact row, covering interval), or the fact row once with null
+    interval columns when none covers it. The join is an equi-join on the day, each
+    interval expanded to the days it spans within the facts' date range."""
+    carry = carry or []
+    day = F.to_date(F.col(time_col))
+    first_day = facts.agg(F.min(day)).scalar()
+    last_day = facts.agg(F.max(day)).scalar()
+    lo = F.greatest(F.to_date(start_col), first_day)
+    hi = F.least(F.coalesce(F.to_date(end_col), last_day), last_day)
+    spans = intervals.select(F.col(id_col), *carry, F.col(start_col).alias("__start"), F.col(end_col).alias("__end"),
+                             F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("__day"))
+    f = facts.withColumn("__fday", day)
+    cond = (f["__fday"] == spans["__day"]) & (f[time_col] >= spans["__start"]) \
+        & (spans["__end"].isNull() | (f[time_col] <= spans["__end"]))
+    return f.join(spans, cond, "left").drop("__fday", "__day", "__start", "__end")
+
+
+def breakpoint_buckets(values: DataFrame, col: str, break_points: list[float]) -> DataFrame:
+    """Bucket index by given ascending break points: bucket i holds
+    ``break_points[i] <= v < break_points[i + 1]``, the last edge inclusive; values
+    outside the edges get null."""
+    x = F.col(col).cast("double")
+    expr = None
+    for i in range(len(break_points) - 1):
+        lo, hi = break_points[i], break_points[i + 1]
+        last = i == len(break_points) - 2
+        cond = (x >= lo) & ((x <= hi) if last else (x < hi))
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return values.withColumn("bucket", expr.cast("int"))

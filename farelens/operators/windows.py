@@ -104,12 +104,14 @@ def rank_pct(df: DataFrame, metric: str, group_by: list[str], name: str = "rank_
     return df.withColumn(name, F.when(F.col(metric).isNotNull(), avg_rank / n))
 
 
-def contribution(df: DataFrame, columns: dict[str, str], partition: list[str]) -> DataFrame:
-    """Each value as a share of its partition's total (nulls count as 0 in the total)."""
+def contribution(df: DataFrame, columns: dict[str, str], partition: list[str], null_as_zero: bool = True) -> DataFrame:
+    """Each value as a share of its partition's total. Down a column (``null_as_zero``) a
+    null counts as 0 and gets share 0; across a row it stays null."""
     out = df
     for src, dst in columns.items():
+        v = F.coalesce(F.col(src), F.lit(0)) if null_as_zero else F.col(src)
         total = F.sum(F.coalesce(F.col(src), F.lit(0))).over(Window.partitionBy(*partition))
-        out = out.withColumn(dst, F.try_divide(F.col(src).cast("double"), total.cast("double")))
+        out = out.withColumn(dst, F.try_divide(v.cast("double"), total.cast("double")))
     return out
 
 

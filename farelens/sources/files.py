@@ -87,3 +87,49 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", pro
     props = dict(properties or {})
     df.write.option("truncate", mode == "overwrite").option("batchsize", batch_size) \
         .jdbc(url, table, mode=mode, properties=props)
+
+
+def read_parquet(spark: SparkSession, paths: list[str] | str, columns: list[str] | None = None) -> DataFrame:
+    """Parquet files or folders, pruned to ``columns``; ZIP archives of Parquet files are
+    opened on executors and their members concatenated. Mixed suffixes are refused."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    zips = [p for p in paths if p.lower().endswith(".zip")]
+    if zips and len(zips) != len(paths):
+        raise ValueError("give either Parquet paths or ZIP archives, not both")
+    if not zips:
+        df = spark.read.parquet(*paths)
+        return df.select(*columns) if columns else df
+    import io
+    import zipfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    first = spark.read.format("binaryFile").load(zips[0]).select("content").first()[0]
+    with zipfile.ZipFile(io.BytesIO(first)) as z:
+        member = next(n for n in z.namelist() if n.lower().endswith(".parquet"))
+        schema = pq.read_schema(io.BytesIO(z.read(member)))
+    if columns:
+        schema = pa.schema([schema.field(c) for c in columns])
+
+    def members(batches):
+        for batch in batches:
+            for blob in batch.column("content").to_pylist():
+                with zipfile.ZipFile(io.BytesIO(blob)) as z:
+                    for name in sorted(z.namelist()):
+                        if name.lower().endswith(".parquet"):
+                            table = pq.read_table(io.BytesIO(z.read(name)), columns=columns)
+                            yield from table.cast(schema).to_batches()
+
+    from pyspark.sql.pandas.types import from_arrow_schema
+    return spark.read.format("binaryFile").load(zips).select("content").mapInArrow(members, from_arrow_schema(schema))
+
+
+def join_sources(frames: dict[str, DataFrame], on: list[str], how: str = "inner") -> DataFrame:
+    """Join tables read from different stores (database tables through ``read_jdbc``, file
+    tables through any reader) on shared key columns, left to right."""
+    names = list(frames)
+    out = frames[names[0]]
+    for n in names[1:]:
+        out = out.join(frames[n], on, how)
+    return out

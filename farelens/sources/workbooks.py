@@ -176,3 +176,79 @@ def read_workbook_rows(data: bytes, sheet: int = 1) -> list[list]:
             vals.append(m.group(1) if m else None)
         rows.append(vals)
     return rows
+
+
+def _sheet_rows(data: bytes, sheet: str | int | None) -> list[list]:
+    """Cell values of one sheet (by name or 1-based position), resolving shared and inline
+    strings; dates stay as serial numbers."""
+    import re
+    import xml.etree.ElementTree as ET
+    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+          "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            for si in root.findall("m:si", ns):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        sheets = wb.findall("m:sheets/m:sheet", ns)
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels}
+        if sheet is None:
+            chosen = sheets[0]
+        elif isinstance(sheet, int):
+            chosen = sheets[sheet - 1]
+        else:
+            chosen = next(s for s in sheets if s.get("name") == sheet)
+        target = targets[chosen.get(f"{{{ns['r']}}}id")].lstrip("/")
+        target = target if target.startswith("xl/") else "xl/" + target
+        root = ET.fromstring(z.read(target))
+    rows = []
+    for row in root.iter(f"{{{ns['m']}}}row"):
+        values = {}
+        for c in row.findall("m:c", ns):
+            ref = re.match(r"([A-Z]+)", c.get("r")).group(1)
+            idx = 0
+            for ch in ref:
+                idx = idx * 26 + ord(ch) - 64
+            kind = c.get("t")
+            v = c.find("m:v", ns)
+            if kind == "s" and v is not None:
+                val = shared[int(v.text)]
+            elif kind == "inlineStr":
+                val = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
+            elif v is not None:
+                val = v.text
+            else:
+                val = None
+            values[idx - 1] = val
+        width = max(values) + 1 if values else 0
+        rows.append([values.get(i) for i in range(width)])
+    return rows
+
+
+def read_workbooks(spark, paths, sheet: str | int | None = None, header_row: int = 0,
+                   null_values: list[str] | None = None) -> DataFrame:
+    """Every workbook under ``paths`` decoded on executors (one task per file, since a
+    workbook cannot be split), one row per sheet row below the header, all values as text.
+    Repeated header labels get their zero-based position as a suffix."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    head = _sheet_rows(files.select("content").first()[0], sheet)[header_row]
+    seen, names = {}, []
+    for i, h in enumerate(head):
+        label = str(h) if h is not None else f"column_{i}"
+        names.append(f"{label}{i}" if label in seen else label)
+        seen[label] = True
+    schema = StructType([StructField(n, StringType()) for n in names] + [StructField("source_file", StringType())])
+    nulls = set(null_values or [])
+
+    def decode(batches):
+        for pdf in batches:
+            for path, blob in zip(pdf["path"], pdf["content"]):
+                rows = _sheet_rows(blob, sheet)[header_row + 1:]
+                out = [[None if (v is None or v in nulls) else str(v) for v in (r + [None] * len(names))[:len(names)]]
+                       + [path] for r in rows]
+                yield pd.DataFrame(out, columns=names + ["source_file"])
+
+    return files.repartition(F.col("path")).mapInPandas(decode, schema)
