@@ -51,19 +51,43 @@ def geohash_encode(lon: Column | str, lat: Column | str, precision: int = 12) ->
     return F.when(lon.isNotNull() & lat.isNotNull(), F.concat(*chars))
 
 
+def _part_map(even_char: bool, lon: bool) -> str:
+    """For every alphabet digit, the value of the bits it gives to one coordinate, as one
+    decimal digit. A character holds 5 bits, most significant first, alternating
+    longitude and latitude; even characters start with longitude, odd ones with latitude."""
+    out = []
+    for d in range(32):
+        bits = [(d >> k) & 1 for k in (4, 3, 2, 1, 0)]
+        first_is_lon = even_char
+        mine = [b for pos, b in enumerate(bits) if (pos % 2 == 0) == (first_is_lon == lon)]
+        value = 0
+        for b in mine:
+            value = value * 2 + b
+        out.append(str(value))
+    return "".join(out)
+
+
 def geohash_box(geohash: Column | str) -> Column:
-    """Cell of a geohash as ``struct(west, south, east, north)``; null for invalid text."""
-    gh = _col(geohash)
+    """Cell of a geohash as ``struct(west, south, east, north)``; null for invalid text.
+
+    Each character is translated to its longitude bits and its latitude bits with
+    ``translate``, and the two indexes are sums of shifted digits: plain column
+    arithmetic that compiles into whole-stage code."""
+    gh = F.lower(_col(geohash))
     n = F.length(gh)
-    digits = F.transform(F.split(F.lower(gh), ""), lambda ch: F.instr(F.lit(GEOHASH_ALPHABET), ch) - 1)
-    code = F.aggregate(digits, F.lit(0).cast("long"), lambda acc, d: acc * 32 + d)
-    # Left-align the code in 60 bits, then pull the even (longitude) and odd (latitude) bits.
-    code60 = code * F.pow(F.lit(32.0), F.lit(MAX_GEOHASH_PRECISION) - n).cast("long")
-    lon30 = F.lit(0).cast("long")
-    lat30 = F.lit(0).cast("long")
-    for b in range(30):
-        lon30 = lon30 * 2 + F.shiftright(code60, 59 - 2 * b).bitwiseAND(F.lit(1))
-        lat30 = lat30 * 2 + F.shiftright(code60, 58 - 2 * b).bitwiseAND(F.lit(1))
+    maps = {(e, lon): F.translate(gh, GEOHASH_ALPHABET, _part_map(e, lon)) for e in (True, False) for lon in (True, False)}
+    lon30, lat30 = F.lit(0).cast("long"), F.lit(0).cast("long")
+    lon_used = lat_used = 0
+    for i in range(MAX_GEOHASH_PRECISION):
+        even = i % 2 == 0
+        lon_used += 3 if even else 2
+        lat_used += 2 if even else 3
+        present = F.lit(i) < n
+        lon_part = F.substr(maps[(even, True)], F.lit(i + 1), F.lit(1)).cast("long")
+        lat_part = F.substr(maps[(even, False)], F.lit(i + 1), F.lit(1)).cast("long")
+        lon30 = lon30 + F.when(present, F.shiftleft(lon_part, 30 - lon_used)).otherwise(F.lit(0).cast("long"))
+        lat30 = lat30 + F.when(present, F.shiftleft(lat_part, 30 - lat_used)).otherwise(F.lit(0).cast("long"))
+    valid = (n >= 1) & (n <= MAX_GEOHASH_PRECISION) & (F.length(F.translate(gh, GEOHASH_ALPHABET, "")) == 0)
     lon_bits = F.floor((n * 5 + 1) / 2).cast("int")
     lat_bits = F.floor(n * 5 / 2).cast("int")
     # Keep the top lon_bits / lat_bits of each 30-bit index (exact in double: < 2^30).
@@ -73,7 +97,6 @@ def geohash_box(geohash: Column | str) -> Column:
     lat_step = F.lit(180.0) / F.pow(F.lit(2.0), lat_bits)
     west = F.lit(-180.0) + lon_idx * lon_step
     south = F.lit(-90.0) + lat_idx * lat_step
-    valid = (n >= 1) & (n <= MAX_GEOHASH_PRECISION) & ~F.exists(digits, lambda d: d < 0)
     return F.when(valid, F.struct(west.alias("west"), south.alias("south"),
                                   (west + lon_step).alias("east"), (south + lat_step).alias("north")))
 

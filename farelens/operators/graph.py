@@ -2,9 +2,9 @@
 detection by peeling, full adjacency matrices, node weights, tree expansion and shared
 path prefixes.
 
-Transitions are computed with one shuffle by session: copies of a redelivered event sit
-next to each other in the session's order and are dropped there, without a global
-de-duplication shuffle.
+Redelivered copies are dropped by an aggregate (map-side reduced), and a session's events
+are ordered in blocks of event time, so neither a hot group of copies nor a very long
+session lands in a single task.
 """
 
 from __future__ import annotations
@@ -20,31 +20,26 @@ def flow_edges(df: DataFrame, source: str, target: str, metrics: dict[str, Colum
         .agg(*[c.alias(n) for n, c in metrics.items()])
 
 
-def ordered_session_events(events: DataFrame, session: str = "session_id", event_id: str = "event_id",
-                           time: str = "event_ts", label: str = "event_type",
-                           received: str = "received_at") -> DataFrame:
-    """Events of each session in order (time, then id) with copies of one event counted once
-    (the earliest received), numbered from 1 as ``step``.
-
-    Both windows partition by session, so the copies are dropped and the steps numbered
-    after a single shuffle."""
-    by_id = Window.partitionBy(session).orderBy(event_id, received)
-    w = Window.partitionBy(session).orderBy(time, event_id)
-    e = events.select(session, event_id, time, label, received)
-    e = e.withColumn("__prev_id", F.lag(event_id).over(by_id)) \
-        .filter(F.col("__prev_id").isNull() | (F.col("__prev_id") != F.col(event_id)))
-    return e.withColumn("step", F.row_number().over(w)).drop("__prev_id", received)
+def unique_session_events(events: DataFrame, session: str = "session_id", event_id: str = "event_id",
+                          time: str = "event_ts", label: str = "event_type",
+                          received: str = "received_at") -> DataFrame:
+    """One row per (session, event id): the earliest received copy. An aggregate, so even a
+    huge group of copies is reduced map-side before the shuffle."""
+    first = F.min_by(F.struct(F.col(time).alias(time), F.col(label).alias(label)), F.col(received))
+    return events.groupBy(session, event_id).agg(first.alias("__e")).select(
+        session, event_id, F.col(f"__e.{time}").alias(time), F.col(f"__e.{label}").alias(label))
 
 
 def session_transitions(events: DataFrame, session: str = "session_id", event_id: str = "event_id",
                         time: str = "event_ts", label: str = "event_type") -> DataFrame:
-    """Edges from each event's label to the next one's within a session, with the number
-    of such consecutive pairs as weight."""
-    ordered = ordered_session_events(events, session, event_id, time, label)
-    w = Window.partitionBy(session).orderBy("step")
-    pairs = ordered.select(F.col(label).alias("source"), F.lead(label).over(w).alias("target"),
-                           F.lead("step").over(w).alias("__next"))
-    return pairs.filter(F.col("__next").isNotNull()).groupBy("source", "target") \
+    """Edges from each event's label to the next one's within a session (ordered by time,
+    then id), with the number of such consecutive pairs as weight. Sessions are cut into
+    hourly blocks of event time, so one very long session does not land in one task."""
+    from farelens.operators.ranking import ordered_neighbours
+    unique = unique_session_events(events, session, event_id, time, label)
+    nxt = ordered_neighbours(unique, session, [time, event_id], [label, event_id])
+    return nxt.filter(F.col(f"next_{event_id}").isNotNull()) \
+        .groupBy(F.col(label).alias("source"), F.col(f"next_{label}").alias("target")) \
         .agg(F.count(F.lit(1)).alias("weight"))
 
 
@@ -55,6 +50,8 @@ def find_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Each round is a pair of semi-joins on the shrinking edge list; lineage is cut with a
     reliable ``checkpoint`` so many rounds keep a short plan.
     """
+    from farelens.session import checkpoint_root
+    checkpoint_root(edges.sparkSession)
     current = edges.select("source", "target", "weight")
     size = current.count()
     for _ in range(max_rounds):
@@ -117,10 +114,15 @@ def expand_tree(spark: SparkSession, nodes: DataFrame, id_col: str, parent_col:
 
 def event_paths(events: DataFrame, max_depth: int = 4, session: str = "session_id",
                 event_id: str = "event_id", time: str = "event_ts", label: str = "event_type") -> DataFrame:
-    """Number of entities sharing each path prefix of their first ``max_depth`` events."""
-    ordered = ordered_session_events(events, session, event_id, time, label) \
-        .filter(F.col("step") <= max_depth)
-    w = Window.partitionBy(session).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    prefixes = ordered.select(F.collect_list(label).over(w).alias("path"))
+    """Number of entities sharing each path prefix of their first ``max_depth`` events.
+    The first events are picked in two rounds (per salted part, then per session), so a
+    very long session is cut down in many tasks."""
+    from farelens.operators.ranking import first_k
+    unique = unique_session_events(events, session, event_id, time, label)
+    first = first_k(unique, session, [time, event_id], max_depth, salt_on=F.col(event_id))
+    paths = first.groupBy(session).agg(F.array_sort(F.collect_list(F.struct("step", label))).alias("__p")) \
+        .select(F.transform("__p", lambda e: e[label]).alias("__labels"))
+    prefixes = paths.select(F.explode(F.sequence(F.lit(1), F.size("__labels"))).alias("depth"), "__labels") \
+        .select(F.slice("__labels", 1, F.col("depth")).alias("path"))
     return prefixes.groupBy("path").agg(F.count(F.lit(1)).alias("sessions")) \
         .select("path", F.size("path").cast("int").alias("depth"), "sessions")

@@ -65,17 +65,21 @@ def path_vertices(df: DataFrame, col: str, line_type: str = "json", reverse: boo
     all other columns of the row. ``json`` is a list of [lon, lat] pairs, ``polyline`` an
     encoded polyline, ``geohash`` a comma-separated list of cells (their centres)."""
     c = F.col(col)
-    if line_type == "json":
-        pts: Column = F.from_json(c, "array<array<double>>")
-    elif line_type == "polyline":
-        pts = decode_polyline(c)
-    elif line_type == "geohash":
-        cells = F.transform(F.split(c, r"\s*,\s*"), lambda g: geohash_box(g))
-        pts = F.transform(cells, lambda b: F.array((b["west"] + b["east"]) / 2, (b["south"] + b["north"]) / 2))
+    others = [x for x in df.columns if x != col]
+    if line_type == "geohash":
+        cells = df.select(*others, F.posexplode(F.split(c, r"\s*,\s*")).alias("vertex", "__g"))
+        box = geohash_box("__g")
+        out = cells.select(*others, "vertex", ((box["west"] + box["east"]) / 2).alias("lon"),
+                           ((box["south"] + box["north"]) / 2).alias("lat"))
     else:
-        raise ValueError("line_type must be json, polyline or geohash")
+        if line_type == "json":
+            pts: Column = F.from_json(c, "array<array<double>>")
+        elif line_type == "polyline":
+            pts = decode_polyline(c)
+        else:
+            raise ValueError("line_type must be json, polyline or geohash")
+        out = df.select(*others, F.posexplode(pts).alias("vertex", "__p")) \
+            .select(*others, "vertex", F.col("__p")[0].alias("lon"), F.col("__p")[1].alias("lat"))
     if reverse:
-        pts = F.transform(pts, lambda p: F.array(p[1], p[0]))
-    others = [x for x in df.columns if x != col]
-    out = df.select(*others, F.posexplode(pts).alias("vertex", "__p"))
-    return out.select(*others, "vertex", F.col("__p")[0].alias("lon"), F.col("__p")[1].alias("lat"))
+        out = out.select(*others, "vertex", F.col("lat").alias("lon"), F.col("lon").alias("lat"))
+    return out

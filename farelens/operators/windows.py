@@ -96,12 +96,11 @@ def diff(df: DataFrame, columns: dict[str, str], periods: int, keys: list[str],
 
 
 def rank_pct(df: DataFrame, metric: str, group_by: list[str], name: str = "rank_pct") -> DataFrame:
-    """Average rank of ties divided by the count of non-null values in the group."""
-    w = Window.partitionBy(*group_by).orderBy(F.col(metric).asc_nulls_last())
-    ties = Window.partitionBy(*group_by, metric)
-    n = F.count(metric).over(Window.partitionBy(*group_by))
-    avg_rank = F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
-    return df.withColumn(name, F.when(F.col(metric).isNotNull(), avg_rank / n))
+    """Average rank of ties divided by the count of non-null values in the group (nulls get
+    null). Ranks come from range-partitioned runs, so a large group is not sorted in one
+    task (see ``farelens.operators.ranking``)."""
+    from farelens.operators.ranking import percent_rank_average
+    return percent_rank_average(df, group_by, metric, name)
 
 
 def contribution(df: DataFrame, columns: dict[str, str], partition: list[str], null_as_zero: bool = True) -> DataFrame:

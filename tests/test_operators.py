@@ -194,6 +194,18 @@ def test_geohash_box_contains_point(spark):
     b = df.select(geohash_box(geohash_encode("lon", "lat", 5)).alias("b")).first().b
     assert b.west <= 106.7 <= b.east and b.south <= 10.78 <= b.north
     assert math.isclose(b.east - b.west, 360 / 2 ** 13) and math.isclose(b.north - b.south, 180 / 2 ** 12)
+    rnd = random.Random(9)
+    pts = [(rnd.uniform(-89, 89), rnd.uniform(-179, 179), p) for p in range(1, 13) for _ in range(20)]
+    rows = spark.createDataFrame(pts, "lat double, lon double, p int").collect()
+    cells = spark.createDataFrame([(_geohash_bisect(r.lat, r.lon, r.p), r.lat, r.lon, r.p) for r in rows],
+                                  "g string, lat double, lon double, p int")
+    for r in cells.select("lat", "lon", "p", geohash_box("g").alias("b")).collect():
+        lon_bits, lat_bits = (5 * r.p + 1) // 2, 5 * r.p // 2
+        assert r.b.west <= r.lon <= r.b.east and r.b.south <= r.lat <= r.b.north
+        assert math.isclose(r.b.east - r.b.west, 360 / 2 ** lon_bits)
+        assert math.isclose(r.b.north - r.b.south, 180 / 2 ** lat_bits)
+    bad = spark.createDataFrame([("abc",), ("",), (None,)], "g string").select(geohash_box("g").alias("b")).collect()
+    assert all(r.b is None for r in bad)
 
 
 def test_hash_bucket_matches_sha256(spark):
