@@ -235,30 +235,28 @@ def fact_sale(measures: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def lookup_report(measures: DataFrame, dims: Dimensions) -> DataFrame:
-    """Per lookup: rows it drops (null or unmatched key) and dimension keys that match
-    more than one dimension row, measured on the measures before any lookup."""
+    """Per lookup: rows it drops (null or unmatched key), rows whose key matches more than
+    one dimension row, and the number of such repeated dimension keys, measured on the
+    measures before any lookup. Fact rows are counted per key value first, so each check
+    joins two aggregates rather than every fact row."""
     tables = _lookup_tables(dims)
-    parts = []
+    out = None
     for name, fact_key, attr, _key, _alias in LOOKUPS:
         dim = tables[name]
-        keys = dim.filter(F.col(attr).isNotNull()).groupBy(F.col(attr).alias("__k")).agg(
+        if dim is None:
+            continue
+        keys = dim.filter(F.col(attr).isNotNull()).groupBy(F.col(attr).alias("__dk")).agg(
             F.count(F.lit(1)).alias("__n"))
-        joined = measures.select(F.col(fact_key).alias("__k")).join(keys, "__k", "left")
-        parts.append(joined.agg(
-            F.count_if(F.col("__n").isNull()).alias("dropped_rows"),
-            F.count_if(F.col("__n") > 1).alias("rows_with_repeated_key"),
-        ).select(F.lit(name).alias("lookup"), F.lit(fact_key).alias("fact_column"), "*"))
-        parts.append(keys.filter(F.col("__n") > 1).agg(F.count(F.lit(1)).alias("repeated_keys"))
-                     .select(F.lit(name).alias("lookup"), "repeated_keys"))
-    drops = [p for i, p in enumerate(parts) if i % 2 == 0]
-    reps = [p for i, p in enumerate(parts) if i % 2 == 1]
-    d = drops[0]
-    for p in drops[1:]:
-        d = d.unionByName(p)
-    r = reps[0]
-    for p in reps[1:]:
-        r = r.unionByName(p)
-    return d.join(r, "lookup", "left")
+        facts = measures.groupBy(F.col(fact_key).alias("__fk")).agg(F.count(F.lit(1)).alias("__rows"))
+        joined = facts.join(keys, F.col("__fk") == F.col("__dk"), "left")
+        part = joined.agg(
+            F.coalesce(F.sum(F.when(F.col("__n").isNull(), F.col("__rows"))), F.lit(0)).alias("dropped_rows"),
+            F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__rows"))), F.lit(0)).alias("rows_with_repeated_key"),
+        ).select(F.lit(name).alias("lookup"), F.lit(fact_key).alias("fact_column"), "dropped_rows",
+                 "rows_with_repeated_key",
+                 keys.filter(F.col("__n") > 1).agg(F.count(F.lit(1))).scalar().alias("repeated_keys"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def driver_report(reports: DataFrame) -> DataFrame:
