@@ -11,7 +11,7 @@ import hashlib
 import io
 import os
 import zipfile
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -173,7 +173,7 @@ def read_workbook_rows(data: bytes, sheet: int = 1) -> list[list]:
         vals = []
         for attrs, body in re.findall(r"<c ([^>]*)>(.*?)</c>", row):
             m = re.search(r"<t[^>]*>(.*?)</t>", body) or re.search(r"<v>(.*?)</v>", body)
-            vals.append(m.group(1) if m else None)
+            vals.append(unescape(m.group(1)) if m else None)
         rows.append(vals)
     return rows
 
