@@ -83,3 +83,73 @@ def path_vertices(df: DataFrame, col: str, line_type: str = "json", reverse: boo
     if reverse:
         out = out.select(*others, "vertex", F.col("lat").alias("lon"), F.col("lon").alias("lat"))
     return out
+
+
+def point_features(df: DataFrame, lon: str, lat: str, properties: list[str], decimals: int = 10) -> DataFrame:
+    """Each point as GeoJSON Feature text (coordinates rounded to ``decimals``, null
+    properties kept) with the bounds of all points on every row, as scalar subqueries."""
+    feature = F.to_json(F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Point").alias("type"),
+                 F.array(F.round(lon, decimals), F.round(lat, decimals)).alias("coordinates")).alias("geometry"),
+        F.struct(*properties).alias("properties")), {"ignoreNullFields": "false"})
+    return df.select(*properties, feature.alias("feature"),
+                     df.agg(F.min(lon)).scalar().alias("min_lng"), df.agg(F.min(lat)).scalar().alias("min_lat"),
+                     df.agg(F.max(lon)).scalar().alias("max_lng"), df.agg(F.max(lat)).scalar().alias("max_lat"))
+
+
+def _hex_cell(x: Column, y: Column, size: float) -> tuple[Column, Column]:
+    """Axial coordinates of the pointy-top hexagon of circumradius ``size`` holding (x, y),
+    by cube rounding."""
+    import math
+    q = (F.lit(math.sqrt(3) / 3) * x - F.lit(1 / 3) * y) / size
+    r = (F.lit(2 / 3) * y) / size
+    s = -q - r
+    rq, rr, rs = F.round(q), F.round(r), F.round(s)
+    dq, dr, ds = F.abs(rq - q), F.abs(rr - r), F.abs(rs - s)
+    fq = F.when((dq > dr) & (dq > ds), -rr - rs).otherwise(rq)
+    fr = F.when(~((dq > dr) & (dq > ds)) & (dr > ds), -rq - rs).otherwise(rr)
+    return fq.cast("long"), fr.cast("long")
+
+
+def grid_bins(df: DataFrame, lon: str, lat: str, weight: Column, size: float, shape: str = "square",
+              percentiles: dict[str, float] | None = None) -> DataFrame:
+    """Aggregate points into square cells (``floor(coord / size)``) or hexagons of
+    circumradius ``size`` degrees: point count, weight sum and weight percentiles
+    (linear interpolation between order statistics)."""
+    if shape == "square":
+        cx, cy = F.floor(F.col(lon) / size), F.floor(F.col(lat) / size)
+    elif shape == "hex":
+        cx, cy = _hex_cell(F.col(lon), F.col(lat), size)
+    else:
+        raise ValueError("shape must be square or hex")
+    cells = df.select(cx.alias("cell_x"), cy.alias("cell_y"), weight.alias("w"))
+    aggs = [F.count(F.lit(1)).alias("points"), F.sum("w").alias("weight_sum")]
+    aggs += [F.percentile("w", p).alias(name) for name, p in (percentiles or {}).items()]
+    return cells.groupBy("cell_x", "cell_y").agg(*aggs)
+
+
+def web_map_clusters(df: DataFrame, lon: str, lat: str, metric: Column, zoom: int, radius_px: int) -> DataFrame:
+    """Points grouped by ``radius_px`` square cells of web-map pixels at ``zoom`` (latitudes
+    beyond the projection's limit are left out): count, and sum, min, max, mean,
+    population variance and deviation of the metric over its non-null values."""
+    from farelens.functions.geo import web_mercator_pixel
+    p = df.filter(F.abs(lat) < 85.0511)
+    px, py = web_mercator_pixel(lon, lat, zoom)
+    cells = p.select(F.floor(px / radius_px).alias("cell_x"), F.floor(py / radius_px).alias("cell_y"), metric.alias("m"))
+    return cells.groupBy("cell_x", "cell_y").agg(
+        F.count(F.lit(1)).alias("points"), F.sum("m").alias("price_sum"), F.min("m").alias("price_min"),
+        F.max("m").alias("price_max"), F.avg("m").alias("price_mean"), F.var_pop("m").alias("price_var"),
+        F.stddev_pop("m").alias("price_std"))
+
+
+def origin_destination(df: DataFrame, start: tuple[str, str], end: tuple[str, str], dimensions: list[Column],
+                       decimals: int = 2) -> DataFrame:
+    """Arcs between two positions rounded to ``decimals`` (half away from zero), counted per
+    dimension values; rows missing a coordinate are left out."""
+    coords = [start[0], start[1], end[0], end[1]]
+    keep = F.lit(True)
+    for c in coords:
+        keep = keep & F.col(c).isNotNull()
+    ends = [F.round(c, decimals).alias(a) for c, a in zip(coords, ["src_lng", "src_lat", "dst_lng", "dst_lat"])]
+    return df.filter(keep).groupBy(*dimensions, *ends).agg(F.count(F.lit(1)).alias("trips"))

@@ -122,3 +122,95 @@ def latest_kpi(series: DataFrame, keys: list[str], time: str, value: str, lag: i
     out = latest.join(base, keys, "left")
     lv, bv = F.col("latest_value").cast("double"), F.col("base_value").cast("double")
     return out.withColumn("change", F.when(bv == 0, F.lit(0.0)).otherwise((lv - bv) / F.abs(bv)))
+
+
+def comparison_ranges(start: dt.datetime, end: dt.datetime, kinds: list[str]) -> dict[str, tuple[dt.datetime, dt.datetime]]:
+    """Earlier ranges to compare ``[start, end)`` with: ``year``, ``month`` or ``week``
+    back, or ``inherit`` (the range of the same length just before)."""
+    from farelens.operators.filters import _add_months
+    out = {}
+    for k in kinds:
+        if k == "year":
+            out[k] = (_add_months(start, -12), _add_months(end, -12))
+        elif k == "month":
+            out[k] = (_add_months(start, -1), _add_months(end, -1))
+        elif k == "week":
+            out[k] = (start - dt.timedelta(weeks=1), end - dt.timedelta(weeks=1))
+        elif k == "inherit":
+            out[k] = (start - (end - start), start)
+        else:
+            raise ValueError(f"unknown comparison {k!r}")
+    return out
+
+
+def period_over_period(df: DataFrame, time: str, metric: str, start: dt.datetime, end: dt.datetime,
+                       kinds: list[str], result_type: str = "decimal(30,2)") -> DataFrame:
+    """The metric's sum over ``[start, end)`` against each comparison range, with the change
+    ``(a - b) / |b|`` (0 when both are 0, 1 when only b is, -1 when only a is). All sums come
+    from one pass with conditional aggregates."""
+    ranges = comparison_ranges(start, end, kinds)
+
+    def total(lo, hi):
+        inside = (F.col(time) >= F.lit(lo)) & (F.col(time) < F.lit(hi))
+        return F.coalesce(F.sum(F.when(inside, F.col(metric))), F.lit(0)).cast(result_type)
+
+    sums = df.agg(total(start, end).alias("current"), *[total(lo, hi).alias(k) for k, (lo, hi) in ranges.items()])
+    rows = sums.select("current", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("comparison"), F.col(k).alias("previous")) for k in ranges])).alias("c"))
+    return rows.select("c.comparison", "current", "c.previous",
+                       change_ratio(F.col("current"), F.col("c.previous")).alias("change"))
+
+
+def period_overlay(series: DataFrame, time: str, value: str, unit: str = "month") -> DataFrame:
+    """Each observation placed on the latest period: ``period_label`` is ``current`` for the
+    latest calendar period holding data, then ``-1``, ``-2``, ... counting calendar
+    periods; ``day_of_period`` starts at 1."""
+    period = F.date_trunc(unit, time)
+    latest = series.agg(F.max(period)).scalar()
+    if unit == "month":
+        back = F.months_between(latest, period).cast("int")
+        day = F.dayofmonth(time)
+    elif unit == "year":
+        back = (F.year(latest) - F.year(period)).cast("int")
+        day = F.dayofyear(time)
+    elif unit == "week":
+        back = F.floor(F.datediff(latest, period) / 7).cast("int")
+        day = F.datediff(F.col(time), period) + 1
+    else:
+        raise ValueError("unit must be week, month or year")
+    label = F.when(back == 0, F.lit("current")).otherwise(F.concat(F.lit("-"), back.cast("string")))
+    return series.select(label.alias("period_label"), day.cast("int").alias("day_of_period"), value)
+
+
+def time_table(df: DataFrame, time: str, key: str, unit: str = "month", mean_of: int = 3) -> DataFrame:
+    """Per non-null key: rows in the latest period of the whole input (``latest``), in the
+    one before (``prev``), their difference and relative change (null without a previous
+    value), the share of the latest total and the mean over the last ``mean_of`` periods.
+    One aggregation with conditional counts; the share window runs over one row per key."""
+    period = F.date_trunc(unit, time)
+    latest = df.agg(F.max(period)).scalar()
+    months = {"month": 1, "quarter": 3, "year": 12}[unit]
+    prev = F.timestamp_add("MONTH", F.lit(-months), latest)
+    first = F.timestamp_add("MONTH", F.lit(-months * (mean_of - 1)), latest)
+    per = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count_if(period == latest).alias("latest"), F.count_if(period == prev).alias("prev"),
+        (F.count_if((period >= first) & (period <= latest)) / float(mean_of)).alias(f"avg_last_{mean_of}"))
+    share = F.col("latest") / F.sum("latest").over(Window.partitionBy())
+    return per.select(key, "latest", "prev", (F.col("latest") - F.col("prev")).alias("diff"),
+                      F.when(F.col("prev") != 0, F.col("latest") / F.col("prev") - 1).alias("pct_change"),
+                      share.alias("share_of_latest_total"), f"avg_last_{mean_of}")
+
+
+def holiday_window(facts: DataFrame, time: str, calendar: DataFrame, name_col: str, start_col: str,
+                   name_prefix: str, year: int, before: int, after: int) -> DataFrame:
+    """Daily row counts from ``before`` days before to ``after`` days after the first holiday
+    of ``year`` whose name starts with ``name_prefix`` (any case); every day appears."""
+    cal = calendar.filter(F.lower(F.col(name_col)).startswith(name_prefix.lower()) & (F.year(start_col) == year))
+    h = cal.agg(F.to_date(F.min(start_col))).scalar()
+    lo, hi = F.date_add(h, -before), F.date_add(h, after)
+    days = facts.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
+    counts = facts.withColumn("day", F.to_date(time)).filter(F.col("day").between(lo, hi)) \
+        .groupBy("day").agg(F.count(F.lit(1)).alias("bookings"))
+    return days.join(counts, "day", "left").select(
+        "day", F.datediff("day", h).cast("int").alias("offset_days"),
+        F.coalesce("bookings", F.lit(0)).cast("long").alias("bookings"))

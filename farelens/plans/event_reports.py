@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -319,12 +317,8 @@ FROM r WHERE rn >= 7
 
 def period_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Daily events of each month overlaid on the latest month."""
-    d = daily(_events(spark, folder), [])
-    month = F.date_trunc("month", "day")
-    latest = d.agg(F.max(month)).scalar()
-    back = F.months_between(latest, month).cast("int")
-    return d.select(F.when(back == 0, F.lit("current")).otherwise(F.concat(F.lit("-"), back.cast("string"))).alias("period_label"),
-                    F.dayofmonth("day").cast("int").alias("day_of_period"), "events")
+    from farelens.operators.timeseries import period_overlay as overlay
+    return overlay(daily(_events(spark, folder), []), "day", "events", "month")
 
 
 PERIOD_OVERLAY_SQL = """

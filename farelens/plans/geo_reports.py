@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.geo import box_outline, geohash_box, geohash_encode as gh_encode, valid_point, web_mercator_pixel
+from farelens.functions.geo import box_outline, geohash_box, geohash_encode as gh_encode, valid_point
+from farelens.operators.spatial import grid_bins, origin_destination, point_features, web_map_clusters
 from farelens.sources import tables
 
 
@@ -24,28 +25,14 @@ _POINTS_SQL = ("pickup_lat IS NOT NULL AND pickup_lng IS NOT NULL AND pickup_lat
 
 def geojson_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid pickup as a GeoJSON point feature, with the bounds of all points."""
-    p = _pickups(spark, folder)
-    feature = F.to_json(F.struct(
-        F.lit("Feature").alias("type"),
-        F.struct(F.lit("Point").alias("type"),
-                 F.array(F.round("pickup_lng", 10), F.round("pickup_lat", 10)).alias("coordinates")).alias("geometry"),
-        F.struct("booking_id").alias("properties")), {"ignoreNullFields": "false"})
-    return p.select("booking_id", feature.alias("feature"),
-                    p.agg(F.min("pickup_lng")).scalar().alias("min_lng"),
-                    p.agg(F.min("pickup_lat")).scalar().alias("min_lat"),
-                    p.agg(F.max("pickup_lng")).scalar().alias("max_lng"),
-                    p.agg(F.max("pickup_lat")).scalar().alias("max_lat"))
+    return point_features(_pickups(spark, folder), "pickup_lng", "pickup_lat", ["booking_id"])
 
 
 def spatial_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups on a 0.05-degree square grid: count, weight sum and 95th percentile weight,
     where a null or zero price weighs 1."""
-    p = _pickups(spark, folder)
     w = F.when(F.col("price").isNull() | (F.col("price") == 0), F.lit(1.0)).otherwise(F.col("price").cast("double"))
-    cells = p.select(F.floor(F.col("pickup_lng") / 0.05).alias("cell_x"), F.floor(F.col("pickup_lat") / 0.05).alias("cell_y"),
-                     w.alias("w"))
-    return cells.groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("points"), F.sum("w").alias("weight_sum"),
-                                                 F.percentile("w", 0.95).alias("weight_p95"))
+    return grid_bins(_pickups(spark, folder), "pickup_lng", "pickup_lat", w, 0.05, "square", {"weight_p95": 0.95})
 
 
 SPATIAL_BINS_SQL = f"""
@@ -58,14 +45,7 @@ GROUP BY ALL
 
 def cluster_points(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups clustered by 40-pixel cells at web-map zoom 10, with price statistics."""
-    p = _pickups(spark, folder).filter(F.abs("pickup_lat") < 85.0511)
-    px, py = web_mercator_pixel("pickup_lng", "pickup_lat", 10)
-    m = F.col("price").cast("double")
-    cells = p.select(F.floor(px / 40).alias("cell_x"), F.floor(py / 40).alias("cell_y"), m.alias("m"))
-    return cells.groupBy("cell_x", "cell_y").agg(
-        F.count(F.lit(1)).alias("points"), F.sum("m").alias("price_sum"), F.min("m").alias("price_min"),
-        F.max("m").alias("price_max"), F.avg("m").alias("price_mean"), F.var_pop("m").alias("price_var"),
-        F.stddev_pop("m").alias("price_std"))
+    return web_map_clusters(_pickups(spark, folder), "pickup_lng", "pickup_lat", F.col("price").cast("double"), 10, 40)
 
 
 CLUSTER_POINTS_SQL = f"""
@@ -81,13 +61,9 @@ SELECT CAST(floor(px / 40) AS BIGINT) AS cell_x, CAST(floor(py / 40) AS BIGINT)
 
 def origin_destination_arcs(spark: SparkSession, folder: str) -> DataFrame:
     """Trips between pickup and drop-off points rounded to 0.01 degree, by day and status."""
-    r = tables.driver_reports(spark, folder).filter(
-        F.col("pickup_lat").isNotNull() & F.col("pickup_lng").isNotNull()
-        & F.col("dropoff_lat").isNotNull() & F.col("dropoff_lng").isNotNull())
-    ends = [F.round(c, 2).alias(a) for c, a in [("pickup_lng", "src_lng"), ("pickup_lat", "src_lat"),
-                                                ("dropoff_lng", "dst_lng"), ("dropoff_lat", "dst_lat")]]
-    return r.groupBy(F.to_date("reported_at").alias("day"), F.col("driver_event_status").alias("status"), *ends) \
-        .agg(F.count(F.lit(1)).alias("trips"))
+    r = tables.driver_reports(spark, folder)
+    return origin_destination(r, ("pickup_lng", "pickup_lat"), ("dropoff_lng", "dropoff_lat"),
+                              [F.to_date("reported_at").alias("day"), F.col("driver_event_status").alias("status")])
 
 
 ORIGIN_DESTINATION_ARCS_SQL = """

@@ -333,3 +333,40 @@ def test_equal_width_buckets(spark):
     assert got == {"a": 0, "b": 2, "c": 4, "d": 4}
     same = spark.createDataFrame([("a", 3.0), ("b", 3.0)], "k string, v double")
     assert {r.bucket for r in agg.equal_width_buckets(same, "v", 5).collect()} == {0}
+
+
+def _hex_axial(x, y, size):
+    q = (math.sqrt(3) / 3 * x - y / 3) / size
+    r = (2 / 3 * y) / size
+    s = -q - r
+    rq, rr, rs = round(q), round(r), round(s)
+    dq, dr, ds = abs(rq - q), abs(rr - r), abs(rs - s)
+    if dq > dr and dq > ds:
+        rq = -rr - rs
+    elif dr > ds:
+        rr = -rq - rs
+    return rq, rr
+
+
+def test_hex_bins_against_cube_rounding(spark):
+    from farelens.operators.spatial import grid_bins
+    rnd = random.Random(12)
+    pts = [(rnd.uniform(100, 110), rnd.uniform(8, 22)) for _ in range(400)]
+    df = spark.createDataFrame(pts, "lon double, lat double")
+    got = {(r.cell_x, r.cell_y): r.points for r in grid_bins(df, "lon", "lat", F.lit(1.0), 0.5, "hex").collect()}
+    want = {}
+    for lon, lat in pts:
+        k = _hex_axial(lon, lat, 0.5)
+        want[k] = want.get(k, 0) + 1
+    assert got == want
+
+
+def test_point_features_are_geojson(spark):
+    from farelens.operators.spatial import point_features
+    import json
+    df = spark.createDataFrame([("BK1", 106.123456789012, 10.5), (None, 105.0, 21.0)], "id string, lon double, lat double")
+    rows = point_features(df, "lon", "lat", ["id"]).collect()
+    f = json.loads(rows[0].feature)
+    assert f["type"] == "Feature" and f["geometry"] == {"type": "Point", "coordinates": [106.123456789, 10.5]}
+    assert json.loads(rows[1].feature)["properties"] == {"id": None}
+    assert (rows[0].min_lng, rows[0].max_lat) == (105.0, 21.0)
