@@ -436,3 +436,28 @@ SELECT region, value,
        l.lo + CASE WHEN l.hi = l.lo THEN 0 ELSE least(floor((CAST(value AS DOUBLE) - l.lo) / ((l.hi - l.lo) / 5)), 4) END * ((l.hi - l.lo) / 5) AS bucket_start
 FROM v, l
 """
+
+
+def supplier_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed-booking revenue per supplier and UTC month, with the supplier's share of
+    the month's completed revenue and its rank in the month (ties by name)."""
+    from pyspark.sql import Window
+    b = tables.bookings(spark, folder).filter((F.col("status") == "Completed") & F.col("supplier_name").isNotNull())
+    m = b.groupBy(F.date_trunc("month", "booked_at").alias("month"), "supplier_name") \
+        .agg(F.count(F.lit(1)).alias("bookings"), F.sum("total_vnd").alias("revenue_vnd"))
+    month = Window.partitionBy("month")
+    ranked = Window.partitionBy("month").orderBy(F.col("revenue_vnd").desc_nulls_last(), F.col("supplier_name"))
+    return m.select("month", "supplier_name", "bookings", "revenue_vnd",
+                    F.try_divide(F.col("revenue_vnd").cast("double"), F.sum("revenue_vnd").over(month).cast("double"))
+                    .alias("share"), F.row_number().over(ranked).cast("int").alias("rank"))
+
+
+SUPPLIER_MONTHLY_SHARE_SQL = """
+WITH m AS (SELECT date_trunc('month', booked_at) AS month, supplier_name, count(*) AS bookings, sum(total_vnd) AS revenue_vnd
+           FROM bookings WHERE status = 'Completed' AND supplier_name IS NOT NULL GROUP BY ALL)
+SELECT month, supplier_name, bookings, revenue_vnd,
+       CASE WHEN sum(revenue_vnd) OVER (PARTITION BY month) = 0 THEN NULL
+            ELSE CAST(revenue_vnd AS DOUBLE) / CAST(sum(revenue_vnd) OVER (PARTITION BY month) AS DOUBLE) END AS share,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY revenue_vnd DESC NULLS LAST, supplier_name) AS INTEGER) AS rank
+FROM m
+"""

@@ -231,3 +231,26 @@ SELECT tm.year, tm.month, loc.Region AS region, veh.carType AS car_class, count(
 FROM f JOIN loc ON f.RegionID = loc.RegionID JOIN veh ON f.VehicleID = veh.carID JOIN tm ON f.TimeID = tm.TimeID
 GROUP BY ALL
 """
+
+
+def driver_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver, over the validated driver reports: reports, distinct bookings, completed
+    reports (status compared trimmed and in any case), mean numeric ride score, reports
+    with an incident, and reports that arrived more than a day after the pickup."""
+    rows = wh.stage_driver_reports(tables.driver_reports(spark, folder)).rows
+    completed = F.lower(F.trim(F.col("driver_event_status"))) == "completed"
+    late = F.col("reported_at") > F.col("pickup_utc") + F.expr("INTERVAL 1 DAY")
+    return rows.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("booking_id").alias("bookings"),
+        F.count_if(completed).alias("completed"), F.avg("ride_score").alias("mean_score"),
+        F.count_if(F.col("incident_type").isNotNull()).alias("incidents"), F.count_if(late).alias("late_reports"))
+
+
+DRIVER_SCORECARD_SQL = f"""
+WITH s AS ({DRIVER_REPORT_STAGING_SQL})
+SELECT driver_id, count(*) AS reports, count(DISTINCT booking_id) AS bookings,
+       count(*) FILTER (WHERE lower(trim(driver_event_status, ' ')) = 'completed') AS completed,
+       avg(ride_score) AS mean_score, count(*) FILTER (WHERE incident_type IS NOT NULL) AS incidents,
+       count(*) FILTER (WHERE reported_at > pickup_utc + INTERVAL 1 DAY) AS late_reports
+FROM s GROUP BY driver_id
+"""
