@@ -282,13 +282,14 @@ def join_time_offsets(df: DataFrame, time_col: str, keys: list[str], metrics: di
 
 def interval_totals(facts: DataFrame, time_col: str, intervals: DataFrame, id_col: str,
                     start_col: str, end_col: str, metrics: dict[str, Column],
-                    carry: list[str] | None = None) -> DataFrame:
+                    carry: list[str] | None = None, zero_fill: list[str] | None = None) -> DataFrame:
     """Metrics of the fact rows each interval covers (both ends inclusive; a null end is
     open). Every interval appears, covering rows or not.
 
     The interval join is made an equi-join on the day: each interval is expanded to the
     days it spans (clipped to the facts' own date range), joined on the day, and then
-    checked exactly. Nothing is compared pairwise beyond one day's rows.
+    checked exactly. Nothing is compared pairwise beyond one day's rows. Metrics named in
+    ``zero_fill`` (counts) are 0 for intervals that cover no row.
     """
     carry = carry or []
     day = F.to_date(F.col(time_col))
@@ -303,8 +304,7 @@ def interval_totals(facts: DataFrame, time_col: str, intervals: DataFrame, id_co
                 & (F.col(end_col).isNull() | (F.col(time_col) <= F.col(end_col))))
     totals = hits.groupBy(id_col).agg(*[c.alias(n) for n, c in metrics.items()])
     out = intervals.select(id_col, *carry).join(totals, id_col, "left")
-    counts = [n for n, c in metrics.items() if "count" in str(c).lower()]
-    return out.fillna(0, subset=counts) if counts else out
+    return out.fillna(0, subset=zero_fill) if zero_fill else out
 
 
 # ------------------------------------------------------------------- co-occurrence

@@ -316,7 +316,7 @@ def annotation_tagging(spark: SparkSession, folder: str) -> DataFrame:
     a = tables.annotations(spark, folder)
     return agg.interval_totals(b, "booked_at", a, "annotation_id", "start_dttm", "end_dttm",
                                {"bookings": F.count("booked_at"), "total_vnd": F.sum("total_vnd")},
-                               carry=["layer", "short_descr"])
+                               carry=["layer", "short_descr"], zero_fill=["bookings"])
 
 
 ANNOTATION_TAGGING_SQL = """
