@@ -153,10 +153,30 @@ def aggregate(df: DataFrame, groupby: list[str], aggregates: dict[str, tuple]) -
 # -------------------------------------------------------------------------- pivots
 
 def pivot(df: DataFrame, index: list[str], column: str, values: list, aggregates: dict[str, Column],
-          fill_value=None) -> DataFrame:
+          fill_value=None, margins: bool = False) -> DataFrame:
     """Long to wide: one output column per (value, aggregate). Pass ``values`` so the
-    pivot needs no extra pass to discover them."""
+    pivot needs no extra pass to discover them. With ``margins`` an ``All`` column and an
+    all-rows line (``is_margin``) are added, computed from the input rows."""
     out = df.groupBy(*index).pivot(column, values).agg(*[c.alias(n) for n, c in aggregates.items()])
+    if margins:
+        # The "All" column aggregates each index row over the pivoted values; the margin
+        # line (``is_margin``) aggregates all index rows, per value and overall.
+        base = df.filter(F.col(column).isin(values))
+        label = {n: (f"All {n}" if len(aggregates) > 1 else "All") for n in aggregates}
+        row_totals = base.groupBy(*[F.col(i).alias(f"__m_{i}") for i in index]).agg(
+            *[c.alias(label[n]) for n, c in aggregates.items()])
+        cond = F.lit(True)
+        for i in index:
+            cond = cond & F.col(i).eqNullSafe(F.col(f"__m_{i}"))
+        out = out.join(row_totals, cond, "left").drop(*[f"__m_{i}" for i in index]) \
+            .withColumn("is_margin", F.lit(False))
+        per_value = base.withColumn("__all", F.lit(1)).groupBy("__all").pivot(column, values) \
+            .agg(*[c.alias(n) for n, c in aggregates.items()]).drop("__all")
+        margin = per_value.select(*[F.lit(None).cast(df.schema[i].dataType).alias(i) for i in index],
+                                  *per_value.columns,
+                                  *[base.agg(c).scalar().alias(label[n]) for n, c in aggregates.items()],
+                                  F.lit(True).alias("is_margin"))
+        out = out.unionByName(margin)
     if fill_value is not None:
         out = out.fillna(fill_value)
     return out
@@ -409,3 +429,13 @@ def breakpoint_buckets(values: DataFrame, col: str, break_points: list[float]) -
         cond = (x >= lo) & ((x <= hi) if last else (x < hi))
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return values.withColumn("bucket", expr.cast("int"))
+
+
+def union_results(frames: dict[str, DataFrame], label: str = "source") -> DataFrame:
+    """Stack results by column name, keeping duplicates; a column missing from a frame is
+    null there, and ``label`` names the frame each row came from."""
+    out = None
+    for name, df in frames.items():
+        tagged = df.select(F.lit(name).alias(label), "*")
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

@@ -202,6 +202,17 @@ def shared_filter_predicate(df: DataFrame, filters: list[SharedFilter]) -> tuple
     return pred, sorted(set(skipped))
 
 
+def apply_shared_filters(frames: dict[str, DataFrame], filters: list[SharedFilter]) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
+    """Apply one set of dashboard filters to several datasets. Returns the filtered frames
+    and, per dataset, the filter columns it lacks (those filters were skipped)."""
+    out, skipped = {}, {}
+    for name, df in frames.items():
+        pred, missing = shared_filter_predicate(df, filters)
+        out[name] = df.filter(pred)
+        skipped[name] = missing
+    return out, skipped
+
+
 # --------------------------------------------------------------------- IPv4 networks
 
 def network_ranges(networks: list[str]) -> list[tuple[int, int]]:

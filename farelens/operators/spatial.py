@@ -16,13 +16,16 @@ from farelens.functions.geo import geohash_box
 POINT_TEXT = r"^\s*([-+]?\d+(?:\.\d+)?)\s*,\s*([-+]?\d+(?:\.\d+)?)\s*(?:,\s*([-+]?\d+(?:\.\d+)?)\s*(km|m)?)?\s*$"
 
 
-def parse_points(df: DataFrame, spec: str, keep: list[str] | None = None, drop_nulls: bool = True) -> DataFrame:
-    """Numeric ``lon``, ``lat`` and ``altitude_km`` from delimited text. Null text is
-    dropped (or kept as nulls); any other text that is not decimal degrees stops the job."""
+def parse_points(df: DataFrame, spec: str, keep: list[str] | None = None, drop_nulls: bool = True,
+                 reverse: bool = False) -> DataFrame:
+    """Numeric ``lon``, ``lat`` and ``altitude_km`` from delimited text, read as
+    'lat, lon' (or 'lon, lat' with ``reverse``). Null text is dropped (or kept as nulls);
+    any other text that is not decimal degrees stops the job."""
     s = F.col(spec)
     ok = s.rlike(POINT_TEXT)
-    lat = F.regexp_extract(s, POINT_TEXT, 1).cast("double")
-    lon = F.regexp_extract(s, POINT_TEXT, 2).cast("double")
+    first = F.regexp_extract(s, POINT_TEXT, 1).cast("double")
+    second = F.regexp_extract(s, POINT_TEXT, 2).cast("double")
+    lat, lon = (second, first) if reverse else (first, second)
     alt_text = F.regexp_extract(s, POINT_TEXT, 3)
     unit = F.regexp_extract(s, POINT_TEXT, 4)
     alt = F.when(alt_text != "", alt_text.cast("double") / F.when(unit == "m", F.lit(1000.0)).otherwise(F.lit(1.0)))

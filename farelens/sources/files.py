@@ -10,15 +10,23 @@ LOAD_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append
 
 
 def read_csv(spark: SparkSession, paths, delimiter: str = ",", header: bool = True,
-             null_values: list[str] | None = None, types: dict[str, str] | None = None) -> DataFrame:
+             null_values: list[str] | None = None, types: dict[str, str] | None = None,
+             dates: dict[str, str] | None = None, decimal: str = ".", columns: list[str] | None = None) -> DataFrame:
     """A header CSV read as text, then typed with ``try_cast`` so bad values become null
-    instead of failing the read. Custom null markers replace the default one."""
+    instead of failing the read. Custom null markers replace the default one; ``dates``
+    maps columns to Spark datetime patterns (for example ``dd/MM/yyyy`` for day-first);
+    ``decimal`` is the decimal separator of numeric columns."""
     df = spark.read.option("header", header).option("sep", delimiter).option("inferSchema", False) \
         .option("ignoreLeadingWhiteSpace", True).csv(paths)
+    if columns:
+        df = df.select(*columns)
     for marker in null_values or []:
         df = df.select(*[F.when(F.col(c) == marker, F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns])
     for c, t in (types or {}).items():
-        df = df.withColumn(c, F.col(c).try_cast(t))
+        text = F.regexp_replace(F.col(c), F.lit(decimal), F.lit(".")) if decimal != "." else F.col(c)
+        df = df.withColumn(c, text.try_cast(t))
+    for c, fmt in (dates or {}).items():
+        df = df.withColumn(c, F.to_date(F.try_to_timestamp(F.col(c), F.lit(fmt))))
     return df
 
 

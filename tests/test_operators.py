@@ -370,3 +370,24 @@ def test_point_features_are_geojson(spark):
     assert f["type"] == "Feature" and f["geometry"] == {"type": "Point", "coordinates": [106.123456789, 10.5]}
     assert json.loads(rows[1].feature)["properties"] == {"id": None}
     assert (rows[0].min_lng, rows[0].max_lat) == (105.0, 21.0)
+
+
+def test_pivot_margins_and_union(spark):
+    df = spark.createDataFrame([("d1", "a", 1), ("d1", "b", 2), ("d2", "a", 3), ("d2", "c", 9)], "day string, k string, v int")
+    out = {r.day: r for r in agg.pivot(df, ["day"], "k", ["a", "b"], {"s": F.sum("v")}, fill_value=0, margins=True).collect()}
+    assert (out["d1"].a, out["d1"].b, out["d1"]["All"]) == (1, 2, 3)
+    assert (out[None].a, out[None].b, out[None]["All"], out[None].is_margin) == (4, 2, 6, True)
+    u = agg.union_results({"x": df.select("day"), "y": df.select("k")})
+    assert u.columns == ["source", "day", "k"] and u.count() == 8
+
+
+def test_csv_decimal_comma_and_day_first(spark):
+    import os
+    import tempfile
+    from farelens.sources.files import read_csv
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "u.csv"), "w") as fh:
+        fh.write("Name;Price;Birth\nAn;1,5;03/02/1990\nBo;x;31/12/1999\n")
+    rows = {r.Name: r for r in read_csv(spark, folder, delimiter=";", types={"Price": "double"},
+                                        dates={"Birth": "dd/MM/yyyy"}, decimal=",").collect()}
+    assert rows["An"].Price == 1.5 and rows["An"].Birth == dt.date(1990, 2, 3) and rows["Bo"].Price is None
