@@ -60,17 +60,19 @@ class SalesIngest:
         body = raw.filter(~(_is_header(cols) | _all_null(cols)))
         price_text = F.trim(F.col("price_each"))
         ts = F.when(F.col("order_date").rlike(ORDER_DATE), F.try_to_timestamp(F.col("order_date"), F.lit("MM/dd/yy HH:mm")))
+        order_id = F.col("order_id").try_cast("bigint")
+        quantity = F.col("quantity_ordered").try_cast("int")
+        price = F.round(price_text.try_cast("decimal(38,10)"), 2).try_cast("decimal(10,2)")
         reason = (F.when(~F.coalesce(F.col("order_id").rlike(WHOLE_NUMBER), F.lit(False)), F.lit("order_id is not a whole number"))
                   .when(~F.coalesce(F.col("quantity_ordered").rlike(WHOLE_NUMBER), F.lit(False)), F.lit("quantity is not a whole number"))
                   .when(~F.coalesce(price_text.rlike(PLAIN_DECIMAL), F.lit(False)), F.lit("price is not a plain decimal"))
-                  .when(ts.isNull(), F.lit("order_date is not MM/dd/yy HH:mm")))
-        typed = body.withColumn("reason", reason).withColumn("__ts", ts)
+                  .when(ts.isNull(), F.lit("order_date is not MM/dd/yy HH:mm"))
+                  .when(order_id.isNull() | quantity.isNull() | price.isNull(), F.lit("number out of range")))
+        typed = body.withColumns({"reason": reason, "__ts": ts, "__id": order_id, "__q": quantity, "__p": price})
         self.rows = typed.filter(F.col("reason").isNull()).select(
-            F.col("order_id").try_cast("bigint").alias("order_id"), "product",
-            F.col("quantity_ordered").try_cast("int").alias("quantity"),
-            F.round(price_text.try_cast("decimal(38,10)"), 2).cast("decimal(10,2)").alias("price_each"),
-            F.col("__ts").alias("order_ts"), "purchase_address")
-        self.quarantine = typed.filter(F.col("reason").isNotNull()).drop("__ts")
+            F.col("__id").alias("order_id"), "product", F.col("__q").alias("quantity"),
+            F.col("__p").alias("price_each"), F.col("__ts").alias("order_ts"), "purchase_address")
+        self.quarantine = typed.filter(F.col("reason").isNotNull()).drop("__ts", "__id", "__q", "__p")
 
 
 def sales_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,11 +93,13 @@ WITH b AS (SELECT * FROM shop_orders
                      AND order_date IS NULL AND purchase_address IS NULL))),
 t AS (SELECT *, CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}')
                      THEN try_strptime(order_date, '%m/%d/%y %H:%M') END AS ts FROM b)
-SELECT CAST(order_id AS BIGINT) AS order_id, product, CAST(quantity_ordered AS INTEGER) AS quantity,
-       CAST(round(CAST(trim(price_each, ' ') AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS price_each,
+SELECT * FROM (
+SELECT TRY_CAST(order_id AS BIGINT) AS order_id, product, TRY_CAST(quantity_ordered AS INTEGER) AS quantity,
+       TRY_CAST(round(TRY_CAST(trim(price_each, ' ') AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS price_each,
        timezone('UTC', ts) AS order_ts, purchase_address
 FROM t WHERE regexp_full_match(order_id, '[+-]?[0-9]+') AND regexp_full_match(quantity_ordered, '[+-]?[0-9]+')
-  AND regexp_full_match(trim(price_each, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND ts IS NOT NULL
+  AND regexp_full_match(trim(price_each, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND ts IS NOT NULL)
+WHERE order_id IS NOT NULL AND quantity IS NOT NULL AND price_each IS NOT NULL
 """
 
 
