@@ -52,7 +52,7 @@ def find_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     from farelens.session import checkpoint_root
     checkpoint_root(edges.sparkSession)
-    current = edges.select("source", "target", "weight")
+    current = edges.select("source", "target", "weight").checkpoint()
     size = current.count()
     for _ in range(max_rounds):
         has_out = current.select(F.col("source").alias("node")).distinct()
