@@ -501,3 +501,30 @@ def json_records_export(spark: SparkSession, folder: str) -> DataFrame:
     records = json_records(_events(spark, folder))
     write_json_lines(records, scratch_path(spark, "app_events_json"))
     return records
+
+
+def app_booking_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and event type ('book' or 'pay', exact), events carrying a booking
+    reference, how many name a booking present in the booking extract, and that share.
+    Redelivered copies count once. The reference check joins the distinct booking ids, so
+    repeated bookings do not multiply events."""
+    e = _events(spark, folder).filter(F.col("event_type").isin("book", "pay") & F.col("booking_ref").isNotNull())
+    unique = e.groupBy("event_id").agg(F.min_by(F.struct("event_ts", "event_type", "booking_ref"), "received_at").alias("x")) \
+        .select("x.*")
+    ids = tables.bookings(spark, folder).select(F.col("booking_id").alias("__hit")).filter(
+        F.col("__hit").isNotNull()).distinct()
+    tagged = unique.join(ids, unique["booking_ref"] == ids["__hit"], "left")
+    out = tagged.groupBy(F.date_trunc("day", "event_ts").alias("day"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.count("__hit").alias("matched"))
+    return out.withColumn("match_share", F.col("matched") / F.col("events"))
+
+
+APP_BOOKING_MATCH_SQL = """
+WITH u AS (SELECT * FROM app_events WHERE event_type IN ('book', 'pay') AND booking_ref IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+k AS (SELECT DISTINCT booking_id FROM bookings WHERE booking_id IS NOT NULL)
+SELECT date_trunc('day', event_ts) AS day, event_type, count(*) AS events,
+       count(*) FILTER (WHERE booking_ref IN (SELECT booking_id FROM k)) AS matched,
+       count(*) FILTER (WHERE booking_ref IN (SELECT booking_id FROM k)) / count(*) AS match_share
+FROM u GROUP BY ALL
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from farelens.operators import warehouse as wh
-from farelens.session import scratch_path
+from farelens.session import parquet_exists, scratch_path
 from farelens.sources import exports, tables
 
 DIMENSIONS = ["dim_location", "dim_customer", "dim_vehicle", "dim_time", "dim_supplier", "dim_booking"]
@@ -22,9 +22,7 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField(
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    return parquet_exists(spark, path)
 
 
 def table_path(root: str, name: str) -> str:

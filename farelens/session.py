@@ -74,3 +74,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet table (a missing or empty folder does not)."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False

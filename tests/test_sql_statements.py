@@ -8,7 +8,7 @@ import importlib
 import duckdb
 import pytest
 
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 MODULES = ["farelens.plans.warehouse", "farelens.plans.booking_reports", "farelens.plans.event_reports", "farelens.plans.booking_series",
            "farelens.plans.geo_reports", "farelens.plans.ingest"]
