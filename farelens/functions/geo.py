@@ -48,7 +48,9 @@ def geohash_encode(lon: Column | str, lat: Column | str, precision: int = 12) ->
                 bit = F.shiftright(lat_idx, lat_bits - 1 - j // 2).bitwiseAND(F.lit(1))
             value = value * 2 + bit
         chars.append(F.substr(F.lit(GEOHASH_ALPHABET), (value + 1).cast("int"), F.lit(1)))
-    return F.when(lon.isNotNull() & lat.isNotNull(), F.concat(*chars))
+    # A null coordinate makes every character, and so the hash, null; no conditional
+    # wraps the bit arithmetic, which keeps its shared parts computed once.
+    return F.concat(*chars)
 
 
 def _part_map(even_char: bool, lon: bool) -> str:
@@ -68,25 +70,28 @@ def _part_map(even_char: bool, lon: bool) -> str:
 
 
 def geohash_box(geohash: Column | str) -> Column:
-    """Cell of a geohash as ``struct(west, south, east, north)``; null for invalid text.
+    """Cell of a geohash as ``struct(west, south, east, north)``; the fields are null for
+    invalid text.
 
     Each character is translated to its longitude bits and its latitude bits with
     ``translate``, and the two indexes are sums of shifted digits: plain column
     arithmetic that compiles into whole-stage code."""
     gh = F.lower(_col(geohash))
     n = F.length(gh)
-    maps = {(e, lon): F.translate(gh, GEOHASH_ALPHABET, _part_map(e, lon)) for e in (True, False) for lon in (True, False)}
+    # Padding with '0' (all bits zero) makes every position present, so the four
+    # translated strings are plain common subexpressions, computed once per row.
+    padded = F.rpad(gh, MAX_GEOHASH_PRECISION, "0")
+    maps = {(e, lon): F.translate(padded, GEOHASH_ALPHABET, _part_map(e, lon)) for e in (True, False) for lon in (True, False)}
     lon30, lat30 = F.lit(0).cast("long"), F.lit(0).cast("long")
     lon_used = lat_used = 0
     for i in range(MAX_GEOHASH_PRECISION):
         even = i % 2 == 0
         lon_used += 3 if even else 2
         lat_used += 2 if even else 3
-        present = F.lit(i) < n
-        lon_part = F.substr(maps[(even, True)], F.lit(i + 1), F.lit(1)).cast("long")
-        lat_part = F.substr(maps[(even, False)], F.lit(i + 1), F.lit(1)).cast("long")
-        lon30 = lon30 + F.when(present, F.shiftleft(lon_part, 30 - lon_used)).otherwise(F.lit(0).cast("long"))
-        lat30 = lat30 + F.when(present, F.shiftleft(lat_part, 30 - lat_used)).otherwise(F.lit(0).cast("long"))
+        lon_part = F.substr(maps[(even, True)], F.lit(i + 1), F.lit(1)).try_cast("long")
+        lat_part = F.substr(maps[(even, False)], F.lit(i + 1), F.lit(1)).try_cast("long")
+        lon30 = lon30 + F.shiftleft(lon_part, 30 - lon_used)
+        lat30 = lat30 + F.shiftleft(lat_part, 30 - lat_used)
     valid = (n >= 1) & (n <= MAX_GEOHASH_PRECISION) & (F.length(F.translate(gh, GEOHASH_ALPHABET, "")) == 0)
     lon_bits = F.floor((n * 5 + 1) / 2).cast("int")
     lat_bits = F.floor(n * 5 / 2).cast("int")
@@ -95,10 +100,13 @@ def geohash_box(geohash: Column | str) -> Column:
     lat_idx = F.floor(lat30 / F.pow(F.lit(2.0), F.lit(30) - lat_bits))
     lon_step = F.lit(360.0) / F.pow(F.lit(2.0), lon_bits)
     lat_step = F.lit(180.0) / F.pow(F.lit(2.0), lat_bits)
-    west = F.lit(-180.0) + lon_idx * lon_step
-    south = F.lit(-90.0) + lat_idx * lat_step
-    return F.when(valid, F.struct(west.alias("west"), south.alias("south"),
-                                  (west + lon_step).alias("east"), (south + lat_step).alias("north")))
+    # Validity enters as a term that is 0 or null, so the cell arithmetic above is never
+    # inside a conditional and its shared parts are computed once per row.
+    ok = F.when(valid, F.lit(0.0))
+    west = F.lit(-180.0) + lon_idx * lon_step + ok
+    south = F.lit(-90.0) + lat_idx * lat_step + ok
+    return F.struct(west.alias("west"), south.alias("south"),
+                    (west + lon_step).alias("east"), (south + lat_step).alias("north"))
 
 
 def box_outline(box: Column) -> Column:

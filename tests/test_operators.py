@@ -205,7 +205,7 @@ def test_geohash_box_contains_point(spark):
         assert math.isclose(r.b.east - r.b.west, 360 / 2 ** lon_bits)
         assert math.isclose(r.b.north - r.b.south, 180 / 2 ** lat_bits)
     bad = spark.createDataFrame([("abc",), ("",), (None,)], "g string").select(geohash_box("g").alias("b")).collect()
-    assert all(r.b is None for r in bad)
+    assert all(r.b is None or r.b.west is None for r in bad)
 
 
 def test_hash_bucket_matches_sha256(spark):
