@@ -1,14 +1,17 @@
 """The daily warehouse jobs: the dimension load (raw snapshot plus every dimension), the fact
 load (fact_sale and driver_report from the written dimensions) and the constraint report.
 
-Tables are Parquet folders under a warehouse root. The supplier dimension is merged with
-its previous contents, so existing ids survive reloads; the merged result is cut from its
-lineage with a reliable checkpoint before the old folder is replaced, so a table is never
-overwritten while it is being read.
+Tables are Parquet folders under a warehouse root, overwritten in place by the daily jobs
+or, for the incremental refresh, written as new versions that readers switch to once
+complete. The supplier dimension is merged with its previous contents, so existing ids
+survive reloads; when it is overwritten in place, the merged result is first cut from its
+lineage with a reliable checkpoint, so a table is never overwritten while being read.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -30,17 +33,30 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """A warehouse table; for a versioned table, its newest complete version."""
+    df = spark.read.parquet(table_path(root, name))
+    if "version" in df.columns:
+        df = df.filter(F.col("version") == df.agg(F.max("version")).scalar()).drop("version")
+    return df
+
 
+def _write(df: DataFrame, root: str, name: str, versioned: bool = False) -> int:
+    """Write one table and return the rows written (counted from the written files).
 
-def _write(df: DataFrame, root: str, name: str) -> int:
-    """Overwrite one table and return the rows written (counted from the written files)."""
+    Plain tables are overwritten in place. Versioned tables get a new ``version=<n>``
+    folder beside the old ones, so readers keep the previous version until the new one
+    is complete: the replacement is atomic for them."""
     path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    if versioned:
+        path = f"{path}/version={time.time_ns()}"
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
-def load_dimensions(bookings: DataFrame, reports: DataFrame, registry: DataFrame, root: str) -> DataFrame:
+def load_dimensions(bookings: DataFrame, reports: DataFrame, registry: DataFrame, root: str,
+                    versioned: bool = False) -> DataFrame:
     """Write the raw booking snapshot (CSV with header) and every dimension; return the row
     count of each written table."""
     spark = bookings.sparkSession
@@ -49,21 +65,23 @@ def load_dimensions(bookings: DataFrame, reports: DataFrame, registry: DataFrame
     exports.write_csv(bookings, snapshot)
     counts.append(("raw_bookings", bookings.count()))
     existing_path = table_path(root, "dim_supplier")
-    existing = spark.read.parquet(existing_path) if _exists(spark, existing_path) else registry
+    existing = read_warehouse_table(spark, root, "dim_supplier") if _exists(spark, existing_path) else registry
     dims = wh.build_dimensions(bookings, reports, existing)
-    dims["dim_supplier"] = dims["dim_supplier"].checkpoint()
+    if not versioned:
+        # The merge reads the folder it is about to replace: cut the lineage first.
+        dims["dim_supplier"] = dims["dim_supplier"].checkpoint()
     for name in DIMENSIONS:
-        counts.append((name, _write(dims[name], root, name)))
+        counts.append((name, _write(dims[name], root, name, versioned)))
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
-def load_facts(bookings: DataFrame, reports: DataFrame, root: str) -> DataFrame:
+def load_facts(bookings: DataFrame, reports: DataFrame, root: str, versioned: bool = False) -> DataFrame:
     """Write fact_sale and driver_report from the extracts and the dimensions already
     written under ``root``; return their row counts."""
     spark = bookings.sparkSession
     dims = {name: read_warehouse_table(spark, root, name) for name in DIMENSIONS}
     facts = wh.build_facts(bookings, reports, dims)
-    counts = [(name, _write(facts[name], root, name)) for name in ("fact_sale", "driver_report")]
+    counts = [(name, _write(facts[name], root, name, versioned)) for name in ("fact_sale", "driver_report")]
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
