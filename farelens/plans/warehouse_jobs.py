@@ -172,10 +172,15 @@ def check_constraints(tbls: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def warehouse_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse as the daily jobs do and report violations per rule."""
-    root = scratch_path(spark, "warehouse")
-    booking_dimension_load(spark, folder, root)
-    sales_fact_load(spark, folder, root)
+def warehouse_constraint_check(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Report violations per rule for the warehouse the daily jobs build from ``folder``.
+
+    Without ``root`` the tables are built as one lazy plan (the same rows the jobs write),
+    so the whole report is a single query in which Spark shares the common scans and
+    exchanges; with ``root`` the tables written there are checked."""
     names = DIMENSIONS + ["fact_sale", "driver_report"]
-    return check_constraints({n: read_warehouse_table(spark, root, n) for n in names})
+    if root is not None:
+        return check_constraints({n: read_warehouse_table(spark, root, n) for n in names})
+    w = wh.build_warehouse(tables.bookings(spark, folder), tables.driver_reports(spark, folder),
+                           tables.supplier_registry(spark, folder))
+    return check_constraints(w.tables())
