@@ -184,3 +184,23 @@ def warehouse_constraint_check(spark: SparkSession, folder: str, root: str | Non
     w = wh.build_warehouse(tables.bookings(spark, folder), tables.driver_reports(spark, folder),
                            tables.supplier_registry(spark, folder))
     return check_constraints(w.tables())
+
+
+def _count_sql(parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({q})" for n, q in parts.items())
+
+
+def _statements():
+    from farelens.plans import warehouse as q
+    dims = {"dim_location": q.DIM_LOCATION_SQL, "dim_customer": q.DIM_CUSTOMER_SQL, "dim_vehicle": q.DIM_VEHICLE_SQL,
+            "dim_time": q.DIM_TIME_SQL, "dim_supplier": q.DIM_SUPPLIER_MERGE_SQL, "dim_booking": q.DIM_BOOKING_SQL}
+    facts = {"fact_sale": q.FACT_SALE_SQL, "driver_report": q.DRIVER_REPORT_SQL}
+    return dims, facts
+
+
+_DIMS_SQL, _FACTS_SQL = _statements()
+
+# Row counts the daily jobs write, stated over the extracts.
+BOOKING_DIMENSION_LOAD_SQL = _count_sql({"raw_bookings": "SELECT * FROM bookings", **_DIMS_SQL})
+SALES_FACT_LOAD_SQL = _count_sql(_FACTS_SQL)
+WAREHOUSE_ROW_COUNTS_SQL = _count_sql({**_DIMS_SQL, **_FACTS_SQL})
