@@ -1,0 +1 @@
+"""DataFrame operators: filters, aggregates, windows, ranking, time series, statistics, graphs, geometry, warehouse builders."""

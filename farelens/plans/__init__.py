@@ -1,0 +1 @@
+"""Queries and jobs over the extracts; each query takes (spark, folder) and returns a DataFrame."""
