@@ -40,8 +40,9 @@ def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame
     return df
 
 
-def _write(df: DataFrame, root: str, name: str, versioned: bool = False) -> int:
-    """Write one table and return the rows written (counted from the written files).
+def _write(df: DataFrame, root: str, name: str, versioned: bool = False) -> DataFrame:
+    """Write one table; return a one-row DataFrame counting the rows written, read from the
+    written files (the counts of a job are computed together in ``_stack``).
 
     Plain tables are overwritten in place. Versioned tables get a new ``version=<n>``
     folder beside the old ones, so readers keep the previous version until the new one
@@ -52,7 +53,18 @@ def _write(df: DataFrame, root: str, name: str, versioned: bool = False) -> int:
         df.write.mode("errorifexists").parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return df.sparkSession.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")) \
+        .select(F.lit(name).alias("table_name"), "row_count")
+
+
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    """The per-table counts, computed together in one query right after the writes and
+    returned as fixed rows (a few rows, one per table), so later overwrites of the same
+    folders cannot change what the job reported."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.sparkSession.createDataFrame(out.collect(), COUNT_SCHEMA)
 
 
 def load_dimensions(bookings: DataFrame, reports: DataFrame, registry: DataFrame, root: str,
@@ -60,10 +72,10 @@ def load_dimensions(bookings: DataFrame, reports: DataFrame, registry: DataFrame
     """Write the raw booking snapshot (CSV with header) and every dimension; return the row
     count of each written table."""
     spark = bookings.sparkSession
-    counts = []
     snapshot = table_path(root, "raw_bookings")
     exports.write_csv(bookings, snapshot)
-    counts.append(("raw_bookings", bookings.count()))
+    counts = [bookings.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("raw_bookings").alias("table_name"),
+                                                                         "row_count")]
     existing_path = table_path(root, "dim_supplier")
     existing = read_warehouse_table(spark, root, "dim_supplier") if _exists(spark, existing_path) else registry
     dims = wh.build_dimensions(bookings, reports, existing)
@@ -71,8 +83,8 @@ def load_dimensions(bookings: DataFrame, reports: DataFrame, registry: DataFrame
         # The merge reads the folder it is about to replace: cut the lineage first.
         dims["dim_supplier"] = dims["dim_supplier"].checkpoint()
     for name in DIMENSIONS:
-        counts.append((name, _write(dims[name], root, name, versioned)))
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+        counts.append(_write(dims[name], root, name, versioned))
+    return _stack(counts)
 
 
 def load_facts(bookings: DataFrame, reports: DataFrame, root: str, versioned: bool = False) -> DataFrame:
@@ -81,8 +93,7 @@ def load_facts(bookings: DataFrame, reports: DataFrame, root: str, versioned: bo
     spark = bookings.sparkSession
     dims = {name: read_warehouse_table(spark, root, name) for name in DIMENSIONS}
     facts = wh.build_facts(bookings, reports, dims)
-    counts = [(name, _write(facts[name], root, name, versioned)) for name in ("fact_sale", "driver_report")]
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    return _stack([_write(facts[name], root, name, versioned) for name in ("fact_sale", "driver_report")])
 
 
 def booking_dimension_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
