@@ -16,29 +16,28 @@ from pyspark.sql import functions as F
 WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})Z?$"
 
 
-def _wall_clock_parts(text: Column) -> list[Column]:
-    return [F.regexp_extract(text, WALL_CLOCK_PATTERN, i) for i in range(1, 7)]
-
-
 def _parts_as_numbers(text: Column) -> list[Column]:
-    y, mo, d, h, mi, s = _wall_clock_parts(text)
-    return [y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"),
-            s.cast("decimal(16,6)")]
+    """Year, month, day, hour, minute and second of matching text (nulls otherwise).
+
+    The text is checked once with the pattern and split once on its separators; only the
+    cheap gate sits in a conditional, so the split is shared by all six parts."""
+    gated = F.when(text.rlike(WALL_CLOCK_PATTERN), text)
+    parts = F.split(gated, r"[-T :Z]+")
+    nums = [F.try_element_at(parts, F.lit(i)).try_cast("int") for i in range(1, 6)]
+    return nums + [F.try_element_at(parts, F.lit(6)).try_cast("decimal(16,6)")]
 
 
 def parse_wall_clock_ntz(text: Column | str) -> Column:
     """Parse loose ``y-M-d H:m:s`` text to TIMESTAMP_NTZ; null when it is not a real time."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(WALL_CLOCK_PATTERN),
-                  F.try_make_timestamp_ntz(*_parts_as_numbers(text)))
+    return F.try_make_timestamp_ntz(*_parts_as_numbers(text))
 
 
 def parse_utc_time(text: Column | str) -> Column:
     """Parse loose ``y-M-d H:m:s`` text written in UTC to a TIMESTAMP instant; null when
     it is not a real calendar time."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(WALL_CLOCK_PATTERN),
-                  F.try_make_timestamp(*_parts_as_numbers(text), timezone=F.lit("UTC")))
+    return F.try_make_timestamp(*_parts_as_numbers(text), timezone=F.lit("UTC"))
 
 
 def utc_day(ts: Column | str) -> Column:
