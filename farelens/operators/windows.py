@@ -138,16 +138,28 @@ def funnel(stages: DataFrame, stage_order: str, value: str) -> DataFrame:
         F.try_divide(v, total.cast("double")).alias("pct_of_total"))
 
 
-def waterfall(series: DataFrame, x: str, value: str, total_label: str = "Total") -> DataFrame:
-    """Increases, decreases and running total of an ordered series with a closing total row.
-    ``series`` holds one aggregated row per ``x``."""
-    w = Window.orderBy(x).rowsBetween(Window.unboundedPreceding, 0)
+def waterfall(series: DataFrame, x: str, value: str, total_label: str = "Total",
+              breakdown: str | None = None) -> DataFrame:
+    """Increases, decreases and running total of an ordered series. Without ``breakdown``
+    the series holds one aggregated row per ``x`` and a closing total row is added; with
+    it, one row per (``x``, category), ordered by x then category, and a subtotal row per
+    x (category ``total_label``) carrying that x's sum and the running total so far."""
     v = F.col(value)
-    steps = series.select(x, value,
-                          F.when(v >= 0, v).alias("increase"),
-                          F.when(v < 0, -v).alias("decrease"),
+    if breakdown is None:
+        w = Window.orderBy(x).rowsBetween(Window.unboundedPreceding, 0)
+        steps = series.select(x, value, F.when(v >= 0, v).alias("increase"), F.when(v < 0, -v).alias("decrease"),
+                              F.sum(value).over(w).alias("running_total"))
+        total = series.agg(F.sum(value).alias(value)).select(
+            F.lit(total_label).alias(x), value, F.lit(None).cast(steps.schema["increase"].dataType).alias("increase"),
+            F.lit(None).cast(steps.schema["decrease"].dataType).alias("decrease"), F.col(value).alias("running_total"))
+        return steps.unionByName(total)
+    w = Window.orderBy(x, breakdown).rowsBetween(Window.unboundedPreceding, 0)
+    steps = series.select(x, breakdown, value, F.when(v >= 0, v).alias("increase"), F.when(v < 0, -v).alias("decrease"),
                           F.sum(value).over(w).alias("running_total"))
-    total = series.agg(F.sum(value).alias(value)).select(
-        F.lit(total_label).alias(x), value, F.lit(None).cast(steps.schema["increase"].dataType).alias("increase"),
-        F.lit(None).cast(steps.schema["decrease"].dataType).alias("decrease"), F.col(value).alias("running_total"))
-    return steps.unionByName(total)
+    per_x = series.groupBy(x).agg(F.sum(value).alias(value))
+    upto = Window.orderBy(x).rowsBetween(Window.unboundedPreceding, 0)
+    totals = per_x.select(x, F.lit(total_label).alias(breakdown), value,
+                          F.lit(None).cast(steps.schema["increase"].dataType).alias("increase"),
+                          F.lit(None).cast(steps.schema["decrease"].dataType).alias("decrease"),
+                          F.sum(value).over(upto).alias("running_total"))
+    return steps.unionByName(totals)

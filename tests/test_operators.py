@@ -391,3 +391,13 @@ def test_csv_decimal_comma_and_day_first(spark):
     rows = {r.Name: r for r in read_csv(spark, folder, delimiter=";", types={"Price": "double"},
                                         dates={"Birth": "dd/MM/yyyy"}, decimal=",").collect()}
     assert rows["An"].Price == 1.5 and rows["An"].Birth == dt.date(1990, 2, 3) and rows["Bo"].Price is None
+
+
+def test_waterfall_with_and_without_breakdown(spark):
+    df = spark.createDataFrame([("2024-01", 5.0), ("2024-02", -2.0), ("2024-03", 4.0)], "x string, v double")
+    rows = {r.x: r for r in win.waterfall(df, "x", "v").collect()}
+    assert (rows["2024-02"].decrease, rows["2024-02"].running_total, rows["Total"].v) == (2.0, 3.0, 7.0)
+    bd = spark.createDataFrame([("m1", "a", 2.0), ("m1", "b", -1.0), ("m2", "a", 3.0)], "x string, k string, v double")
+    rows = {(r.x, r.k): r for r in win.waterfall(bd, "x", "v", breakdown="k").collect()}
+    assert rows[("m1", "b")].running_total == 1.0 and rows[("m1", "Total")].v == 1.0
+    assert rows[("m2", "Total")].running_total == 4.0 and rows[("m2", "a")].running_total == 4.0
