@@ -24,39 +24,51 @@ def complete_grid(df: DataFrame, time: str, key: str, fill: dict) -> DataFrame:
     return grid.join(df, [time, key], "left").fillna(fill)
 
 
-def resample_fill(obs: DataFrame, time: str, value: str, step_days: int = 1) -> DataFrame:
-    """Observations on a regular grid from the first to the last observed time, with
-    the observed value (null off-grid), forward fill, back fill and zero fill."""
-    lo, hi = obs.agg(F.min(time)).scalar(), obs.agg(F.max(time)).scalar()
-    grid = obs.sparkSession.range(1).select(
-        F.explode(F.sequence(lo, hi, F.make_dt_interval(F.lit(step_days)))).alias(time))
-    joined = grid.join(obs.select(time, F.col(value).alias("observed")), time, "left")
-    # One series: the grid has one row per step of the span, so an unpartitioned window
-    # over it stays small.
-    w = Window.orderBy(time)
-    ffill = F.last("observed", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    bfill = F.last("observed", ignorenulls=True).over(Window.orderBy(F.col(time).desc())
+def _series_grid(obs: DataFrame, time: str, step_days: int, keys: list[str]) -> DataFrame:
+    """Every step from each series' first to last observation (one series without keys).
+    The grid grows with the time span and the number of series, not with the rows."""
+    step = F.make_dt_interval(F.lit(step_days))
+    bounds = obs.groupBy(*keys).agg(F.min(time).alias("__lo"), F.max(time).alias("__hi"))
+    return bounds.select(*keys, F.explode(F.sequence("__lo", "__hi", step)).alias(time))
+
+
+def _join_grid(grid: DataFrame, obs: DataFrame, time: str, keys: list[str], cols: list) -> DataFrame:
+    o = obs.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(time).alias("__t"), *cols)
+    return grid.join(o, [grid[time] == o["__t"]] + [grid[k].eqNullSafe(o[f"__k_{k}"]) for k in keys], "left") \
+        .drop("__t", *[f"__k_{k}" for k in keys])
+
+
+def resample_fill(obs: DataFrame, time: str, value: str, step_days: int = 1, keys: list[str] | None = None) -> DataFrame:
+    """Observations on a regular grid from the first to the last observed time of each
+    series, with the observed value (null off-grid), forward fill, back fill and zero fill.
+    Windows partition by the series keys and run over grid rows only."""
+    keys = keys or []
+    grid = _series_grid(obs, time, step_days, keys)
+    joined = _join_grid(grid, obs, time, keys, [F.col(value).alias("observed")])
+    part = Window.partitionBy(*keys)
+    ffill = F.last("observed", ignorenulls=True).over(part.orderBy(time).rowsBetween(Window.unboundedPreceding, 0))
+    bfill = F.last("observed", ignorenulls=True).over(part.orderBy(F.col(time).desc())
                                                       .rowsBetween(Window.unboundedPreceding, 0))
-    return joined.select(time, "observed", ffill.alias("ffill"), bfill.alias("bfill"),
+    return joined.select(*keys, time, "observed", ffill.alias("ffill"), bfill.alias("bfill"),
                          F.coalesce("observed", F.lit(0)).alias("zero_fill"))
 
 
-def resample_linear(obs: DataFrame, time: str, value: str, step_days: int = 1) -> DataFrame:
+def resample_linear(obs: DataFrame, time: str, value: str, step_days: int = 1, keys: list[str] | None = None) -> DataFrame:
     """Observations on a regular grid, linearly interpolated by elapsed time between the
-    neighbouring observations."""
-    lo, hi = obs.agg(F.min(time)).scalar(), obs.agg(F.max(time)).scalar()
-    grid = obs.sparkSession.range(1).select(
-        F.explode(F.sequence(lo, hi, F.make_dt_interval(F.lit(step_days)))).alias(time))
-    j = grid.join(obs.select(time, F.col(value).cast("double").alias("__v")), time, "left") \
+    neighbouring observations of the same series."""
+    keys = keys or []
+    grid = _series_grid(obs, time, step_days, keys)
+    j = _join_grid(grid, obs, time, keys, [F.col(value).cast("double").alias("__v")]) \
         .withColumn("__s", F.unix_micros(F.col(time)).cast("double"))
     obs_t = F.when(F.col("__v").isNotNull(), F.col("__s"))
-    back = Window.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.orderBy(F.col(time).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    part = Window.partitionBy(*keys)
+    back = part.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    ahead = part.orderBy(F.col(time).desc()).rowsBetween(Window.unboundedPreceding, 0)
     pv, pt = F.last("__v", True).over(back), F.last(obs_t, True).over(back)
     nv, nt = F.last("__v", True).over(ahead), F.last(obs_t, True).over(ahead)
     interp = F.when(F.col("__v").isNotNull(), F.col("__v")) \
         .when(nt == pt, pv).otherwise(pv + (nv - pv) * (F.col("__s") - pt) / (nt - pt))
-    return j.select(time, interp.alias("value"))
+    return j.select(*keys, time, interp.alias("value"))
 
 
 def resample_reduce(obs: DataFrame, time: str, value: str, grain: str, step_days: int) -> DataFrame:

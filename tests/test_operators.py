@@ -401,3 +401,13 @@ def test_waterfall_with_and_without_breakdown(spark):
     rows = {(r.x, r.k): r for r in win.waterfall(bd, "x", "v", breakdown="k").collect()}
     assert rows[("m1", "b")].running_total == 1.0 and rows[("m1", "Total")].v == 1.0
     assert rows[("m2", "Total")].running_total == 4.0 and rows[("m2", "a")].running_total == 4.0
+
+
+def test_resample_fill_per_series(spark):
+    rows = [("a", d(2024, 1, 1), 1), ("a", d(2024, 1, 3), 3), ("b", d(2024, 1, 2), 5), ("b", d(2024, 1, 5), 8)]
+    df = spark.createDataFrame(rows, "k string, day timestamp, v long")
+    out = {(r.k, r.day.day): r for r in ts.resample_fill(df, "day", "v", keys=["k"]).collect()}
+    assert sorted(out) == [("a", 1), ("a", 2), ("a", 3), ("b", 2), ("b", 3), ("b", 4), ("b", 5)]
+    assert (out[("a", 2)].ffill, out[("a", 2)].bfill, out[("b", 4)].ffill, out[("b", 4)].zero_fill) == (1, 3, 5, 0)
+    lin = {(r.k, r.day.day): r.value for r in ts.resample_linear(df, "day", "v", keys=["k"]).collect()}
+    assert lin[("a", 2)] == 2.0 and lin[("b", 3)] == 6.0 and lin[("b", 4)] == 7.0
