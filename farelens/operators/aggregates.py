@@ -270,30 +270,68 @@ def limit_series(df: DataFrame, keys: list[str], metric: Column, n: int, descend
 
 # ------------------------------------------------------------------- time offsets
 
-def _months_back(t: dt.datetime, months: int) -> dt.datetime:
+_UNIT_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+_UNIT_DAYS = {"day": 1, "week": 7}
+
+
+def parse_offset(offset) -> tuple[int, str]:
+    """An offset as (n, unit): an int is months; text reads ``"<n> <unit>[s] ago"`` with
+    unit day, week, month, quarter or year."""
+    if isinstance(offset, int):
+        return offset, "month"
+    words = str(offset).lower().replace(" ago", "").split()
+    n, unit = int(words[0]), words[1].rstrip("s")
+    if unit not in _UNIT_MONTHS and unit not in _UNIT_DAYS:
+        raise ValueError(f"unknown offset unit in {offset!r}")
+    return n, unit
+
+
+def _shift(t: dt.datetime, n: int, unit: str, sign: int) -> dt.datetime:
     from farelens.operators.filters import _add_months
-    return _add_months(t, -months)
+    if unit in _UNIT_MONTHS:
+        return _add_months(t, sign * n * _UNIT_MONTHS[unit])
+    return t + dt.timedelta(days=sign * n * _UNIT_DAYS[unit])
+
+
+def _shift_col(c: Column, n: int, unit: str) -> Column:
+    if unit in _UNIT_MONTHS:
+        return F.timestamp_add("MONTH", F.lit(n * _UNIT_MONTHS[unit]), c)
+    return F.timestamp_add("DAY", F.lit(n * _UNIT_DAYS[unit]), c)
+
+
+_LABEL_GRAINS = {"P1W", "1969-12-29T00:00:00Z/P1W", "1969-12-28T00:00:00Z/P1W", "P1W/1970-01-03T00:00:00Z",
+                 "P1W/1970-01-04T00:00:00Z", "week_starting_sunday", "week_starting_monday",
+                 "week_ending_saturday", "week_ending_sunday", "P1M", "P3M", "P0.25Y", "P1Y"}
 
 
 def join_time_offsets(df: DataFrame, time_col: str, keys: list[str], metrics: dict[str, Column],
-                      start: dt.datetime, end: dt.datetime, grain: str, offsets: dict[str, int],
+                      start: dt.datetime, end: dt.datetime, grain: str, offsets: dict[str, object],
                       time_label: str = "__timestamp") -> DataFrame:
-    """Main aggregate over ``[start, end)`` plus, per offset (in months), the same
-    aggregate over the shifted range, shifted back and left-joined as ``metric__name``.
-    Keys match null-safely; a missing comparison stays null."""
+    """Main aggregate over ``[start, end)`` plus, per offset, the same aggregate over the
+    range shifted back, moved forward again and left-joined as ``metric__name``. At week
+    grain or coarser rows are matched on period labels (``yyyy-Www``, ``yyyy-MM``,
+    ``yyyy-Qq``, ``yyyy``), since a shifted week start need not be a week start; finer
+    grains match on the shifted bucket time. Keys match null-safely; a missing
+    comparison stays null."""
+    from farelens.functions.temporal import offset_join_label
+    by_label = grain in _LABEL_GRAINS
+
     def over(lo, hi):
         return df.filter((F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi))) \
             .groupBy(*keys, time_bucket(time_col, grain).alias(time_label)) \
             .agg(*[c.alias(n) for n, c in metrics.items()])
 
     out = over(start, end)
-    for name, months in offsets.items():
-        shifted = over(_months_back(start, months), _months_back(end, months))
+    for name, offset in offsets.items():
+        n, unit = parse_offset(offset)
+        shifted = over(_shift(start, n, unit, -1), _shift(end, n, unit, -1))
+        moved = _shift_col(F.col(time_label), n, unit)
         shifted = shifted.select(
             *[F.col(k).alias(f"__k_{k}") for k in keys],
-            F.timestamp_add("MONTH", F.lit(months), F.col(time_label)).alias("__t"),
+            (offset_join_label(moved, grain) if by_label else moved).alias("__t"),
             *[F.col(m).alias(f"{m}__{name}") for m in metrics])
-        cond = F.col(time_label) == F.col("__t")
+        mine = offset_join_label(F.col(time_label), grain) if by_label else F.col(time_label)
+        cond = mine == F.col("__t")
         for k in keys:
             cond = cond & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
         out = out.join(shifted, cond, "left").drop("__t", *[f"__k_{k}" for k in keys])

@@ -71,18 +71,18 @@ def resample_linear(obs: DataFrame, time: str, value: str, step_days: int = 1, k
     return j.select(*keys, time, interp.alias("value"))
 
 
-def resample_reduce(obs: DataFrame, time: str, value: str, grain: str, step_days: int) -> DataFrame:
+def resample_reduce(obs: DataFrame, time: str, value: str, grain: str, step_days: int,
+                    keys: list[str] | None = None) -> DataFrame:
     """Downsample to a grain with sum (0 for an empty bucket), mean and count, on a
-    complete grid of buckets from the first to the last observed one."""
+    complete grid of buckets from each series' first to last observed bucket."""
+    keys = keys or []
     b = obs.withColumn("bucket", time_bucket(time, grain))
-    sums = b.groupBy("bucket").agg(F.sum(value).alias("sum"), F.avg(value).alias("mean"),
-                                   F.count(F.lit(1)).alias("count"))
-    lo, hi = sums.agg(F.min("bucket")).scalar(), sums.agg(F.max("bucket")).scalar()
-    grid = obs.sparkSession.range(1).select(
-        F.explode(F.sequence(lo, hi, F.make_dt_interval(F.lit(step_days)))).alias("bucket"))
-    return grid.join(sums, "bucket", "left").select(
-        "bucket", F.coalesce("sum", F.lit(0.0)).alias("sum"), "mean",
-        F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    sums = b.groupBy(*keys, "bucket").agg(F.sum(value).alias("sum"), F.avg(value).alias("mean"),
+                                          F.count(F.lit(1)).alias("count"))
+    grid = _series_grid(sums, "bucket", step_days, keys)
+    out = _join_grid(grid, sums, "bucket", keys, [F.col("sum"), F.col("mean"), F.col("count")])
+    return out.select(*keys, "bucket", F.coalesce("sum", F.lit(0.0)).alias("sum"), "mean",
+                      F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
 def compare(df: DataFrame, source: str, other: str, kind: str, precision: int = 4) -> DataFrame:

@@ -411,3 +411,14 @@ def test_resample_fill_per_series(spark):
     assert (out[("a", 2)].ffill, out[("a", 2)].bfill, out[("b", 4)].ffill, out[("b", 4)].zero_fill) == (1, 3, 5, 0)
     lin = {(r.k, r.day.day): r.value for r in ts.resample_linear(df, "day", "v", keys=["k"]).collect()}
     assert lin[("a", 2)] == 2.0 and lin[("b", 3)] == 6.0 and lin[("b", 4)] == 7.0
+
+
+def test_time_offsets_by_week_label(spark):
+    rows = [("a", d(2024, 1, 8, 10)), ("a", d(2024, 1, 9, 10)), ("a", d(2023, 1, 10, 10)), ("b", d(2024, 1, 8, 1))]
+    df = spark.createDataFrame(rows, "k string, t timestamp")
+    out = {(r.k, r.w.date()): r for r in agg.join_time_offsets(
+        df, "t", ["k"], {"n": F.count(F.lit(1))}, d(2024, 1, 1), d(2024, 2, 1), "P1W",
+        {"1_year_ago": "1 year ago", "1_week_ago": "1 week ago"}, time_label="w").collect()}
+    a = out[("a", dt.date(2024, 1, 8))]
+    assert (a.n, a.n__1_year_ago, a.n__1_week_ago) == (2, 1, None)
+    assert out[("b", dt.date(2024, 1, 8))].n__1_year_ago is None
