@@ -15,6 +15,44 @@ ROLLING_TYPES = ["count", "sum", "mean", "median", "min", "max", "std", "var", "
                  "quantile", "corr", "cov"]
 
 
+def window_weights(win_type: str, n: int) -> list[float]:
+    """Weights of a window shape over ``n`` points (symmetric): triangular, Bartlett,
+    Hamming, Hann or Blackman, by their standard formulas."""
+    import math
+    k = range(n)
+    if n == 1:
+        return [1.0]
+    if win_type == "triang":
+        width = n + 1 if n % 2 else n
+        return [1 - abs(2 * i - (n - 1)) / width for i in k]
+    if win_type == "bartlett":
+        return [1 - abs(2 * i / (n - 1) - 1) for i in k]
+    if win_type == "hamming":
+        return [0.54 - 0.46 * math.cos(2 * math.pi * i / (n - 1)) for i in k]
+    if win_type == "hann":
+        return [0.5 - 0.5 * math.cos(2 * math.pi * i / (n - 1)) for i in k]
+    if win_type == "blackman":
+        return [0.42 - 0.5 * math.cos(2 * math.pi * i / (n - 1)) + 0.08 * math.cos(4 * math.pi * i / (n - 1)) for i in k]
+    raise ValueError(f"unknown window type {win_type!r}")
+
+
+def weighted_rolling(df: DataFrame, columns: dict[str, str], window: int, keys: list[str],
+                     order: list[str | Column], win_type: str, rolling_type: str = "mean") -> DataFrame:
+    """Weighted rolling sum or mean over the last ``window`` rows (a full window is
+    required), written as a weighted sum of lagged values."""
+    weights = window_weights(win_type, window)
+    w = _w(keys, order)
+    out = df
+    for src, dst in columns.items():
+        terms = [F.lag(F.col(src).cast("double"), window - 1 - i).over(w) * F.lit(weights[i]) for i in range(window)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        out = out.withColumn(dst, total / F.lit(sum(weights)) if rolling_type == "mean" else total)
+    first = out.withColumn("__rn", F.row_number().over(w))
+    return first.filter(F.col("__rn") >= window).drop("__rn")
+
+
 def _w(keys: list[str], order: list[str | Column]) -> Window:
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
     return w.orderBy(*order)

@@ -422,3 +422,20 @@ def test_time_offsets_by_week_label(spark):
     a = out[("a", dt.date(2024, 1, 8))]
     assert (a.n, a.n__1_year_ago, a.n__1_week_ago) == (2, 1, None)
     assert out[("b", dt.date(2024, 1, 8))].n__1_year_ago is None
+
+
+def test_weighted_rolling_matches_numpy(spark):
+    vals = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, v double")
+    for kind in ["hamming", "bartlett", "blackman", "hann"]:
+        w = np.array(win.window_weights(kind, 4))
+        ref = {"hamming": np.hamming(4), "bartlett": np.bartlett(4), "blackman": np.blackman(4), "hann": np.hanning(4)}[kind]
+        assert np.allclose(w, ref)
+        got = col_values(win.weighted_rolling(df, {"v": "m"}, 4, [], ["i"], kind), "m", "i")
+        want = [float(np.dot(vals[j - 3:j + 1], w) / w.sum()) for j in range(3, len(vals))]
+        assert np.allclose(got, want)
+
+
+def test_triangular_weights():
+    assert win.window_weights("triang", 3) == [0.5, 1.0, 0.5]
+    assert win.window_weights("triang", 4) == [0.25, 0.75, 0.75, 0.25]
