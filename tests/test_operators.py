@@ -439,3 +439,14 @@ def test_weighted_rolling_matches_numpy(spark):
 def test_triangular_weights():
     assert win.window_weights("triang", 3) == [0.5, 1.0, 0.5]
     assert win.window_weights("triang", 4) == [0.25, 0.75, 0.75, 0.25]
+
+
+def test_group_quantiles_match_numpy(spark):
+    rnd = np.random.default_rng(8)
+    vals = {"hot": [float(v) for v in rnd.normal(50, 20, 2000).round(3)], "cold": [1.0, 2.0, 2.0, 9.0], "one": [4.0]}
+    rows = [(g, v) for g, vs in vals.items() for v in vs] + [("cold", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r for r in stats.group_quantiles(df, "g", "x", {"p25": 0.25, "p95": 0.95}).collect()}
+    for g, vs in vals.items():
+        assert math.isclose(got[g].p25, float(np.percentile(vs, 25)), abs_tol=1e-9)
+        assert math.isclose(got[g].p95, float(np.percentile(vs, 95)), abs_tol=1e-9)
