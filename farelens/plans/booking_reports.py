@@ -461,3 +461,41 @@ SELECT month, supplier_name, bookings, revenue_vnd,
        CAST(row_number() OVER (PARTITION BY month ORDER BY revenue_vnd DESC NULLS LAST, supplier_name) AS INTEGER) AS rank
 FROM m
 """
+
+
+def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region (exact text, null a group) and UTC month: bookings, cancelled and no-show
+    bookings (status compared trimmed and in any case) and their share of the month's
+    bookings in the region."""
+    b = tables.bookings(spark, folder)
+    status = F.lower(F.trim(F.col("status")))
+    out = b.groupBy("region", F.date_trunc("month", "booked_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_if(status == "cancelled").alias("cancelled"),
+        F.count_if(status == "no show").alias("no_show"))
+    return out.withColumn("lost_share", (F.col("cancelled") + F.col("no_show")) / F.col("bookings"))
+
+
+CANCELLATION_RATES_SQL = """
+SELECT region, date_trunc('month', booked_at) AS month, count(*) AS bookings,
+       count(*) FILTER (WHERE lower(trim(status, ' ')) = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE lower(trim(status, ' ')) = 'no show') AS no_show,
+       (count(*) FILTER (WHERE lower(trim(status, ' ')) = 'cancelled')
+        + count(*) FILTER (WHERE lower(trim(status, ' ')) = 'no show')) / count(*) AS lost_share
+FROM bookings GROUP BY ALL
+"""
+
+
+def refund_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier (exact text, null a group): bookings with negative profit (refunds),
+    their total refunded profit in VND and USD, and the most negative single profit."""
+    b = tables.bookings(spark, folder).filter(F.col("profit_vnd") < 0)
+    return b.groupBy("supplier_name").agg(
+        F.count(F.lit(1)).alias("refunds"), F.sum("profit_vnd").alias("refund_vnd"),
+        F.sum("profit_usd").alias("refund_usd"), F.min("profit_vnd").alias("largest_refund_vnd"))
+
+
+REFUND_REPORT_SQL = """
+SELECT supplier_name, count(*) AS refunds, sum(profit_vnd) AS refund_vnd, sum(profit_usd) AS refund_usd,
+       min(profit_vnd) AS largest_refund_vnd
+FROM bookings WHERE profit_vnd < 0 GROUP BY supplier_name
+"""
