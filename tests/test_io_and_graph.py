@@ -147,3 +147,13 @@ def test_grace_fold_matches_scan(spark):
                                                                       dt.timedelta(hours=3)).collect())
     want, _ = apply_grace(cands, 3 * 3600)
     assert got == want
+
+
+def test_grace_fold_per_key(spark):
+    base = dt.datetime(2024, 1, 1)
+    cands = [("a", base, 5), ("a", base + dt.timedelta(hours=1), 6), ("a", base + dt.timedelta(hours=3), 7),
+             ("b", base + dt.timedelta(hours=1), 9)]
+    df = spark.createDataFrame(cands, "k string, window_start timestamp, errors long")
+    got = sorted((r.k, r.window_start.hour) for r in fire_with_grace(df, "window_start", "errors",
+                                                                      dt.timedelta(hours=3), ["k"]).collect())
+    assert got == [("a", 0), ("a", 3), ("b", 1)]
