@@ -11,13 +11,18 @@ LOAD_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append
 
 def read_csv(spark: SparkSession, paths, delimiter: str = ",", header: bool = True,
              null_values: list[str] | None = None, types: dict[str, str] | None = None,
-             dates: dict[str, str] | None = None, decimal: str = ".", columns: list[str] | None = None) -> DataFrame:
+             dates: dict[str, str] | None = None, decimal: str = ".", columns: list[str] | None = None,
+             skip_rows: int = 0) -> DataFrame:
     """A header CSV read as text, then typed with ``try_cast`` so bad values become null
     instead of failing the read. Custom null markers replace the default one; ``dates``
     maps columns to Spark datetime patterns (for example ``dd/MM/yyyy`` for day-first);
-    ``decimal`` is the decimal separator of numeric columns."""
-    df = spark.read.option("header", header).option("sep", delimiter).option("inferSchema", False) \
-        .option("ignoreLeadingWhiteSpace", True).csv(paths)
+    ``decimal`` is the decimal separator of numeric columns; ``skip_rows`` drops that many
+    lines at the top of every file before its header line."""
+    if skip_rows:
+        df = _read_csv_skipping(spark, paths, delimiter, skip_rows)
+    else:
+        df = spark.read.option("header", header).option("sep", delimiter).option("inferSchema", False) \
+            .option("ignoreLeadingWhiteSpace", True).csv(paths)
     if columns:
         df = df.select(*columns)
     for marker in null_values or []:
@@ -30,6 +35,31 @@ def read_csv(spark: SparkSession, paths, delimiter: str = ",", header: bool = Tr
     return df
 
 
+def _read_csv_skipping(spark: SparkSession, paths, delimiter: str, skip_rows: int) -> DataFrame:
+    """Header CSV files whose header sits below ``skip_rows`` leading lines, all values as
+    text. Each file is decoded by one task (line positions are per file)."""
+    import io
+
+    import pandas as pd
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    first = files.select("content").first()[0]
+    head = pd.read_csv(io.BytesIO(first), sep=delimiter, skiprows=skip_rows, nrows=0, dtype=str)
+    names = [str(c).strip() for c in head.columns]
+    schema = StructType([StructField(n, StringType()) for n in names])
+
+    def decode(batches):
+        for pdf in batches:
+            for blob in pdf["content"]:
+                part = pd.read_csv(io.BytesIO(blob), sep=delimiter, skiprows=skip_rows, dtype=str,
+                                   keep_default_na=False, skipinitialspace=True)
+                part.columns = names
+                yield part.where(part != "", None)
+
+    return files.repartition(F.col("path")).mapInPandas(decode, schema)
+
+
 def load_table(df: DataFrame, name: str, if_exists: str = "fail", location: str | None = None) -> None:
     """Load rows into a named table: ``fail`` (the default) raises when the table exists and
     writes nothing, ``replace`` overwrites it, ``append`` adds rows."""

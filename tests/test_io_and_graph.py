@@ -157,3 +157,11 @@ def test_grace_fold_per_key(spark):
     got = sorted((r.k, r.window_start.hour) for r in fire_with_grace(df, "window_start", "errors",
                                                                       dt.timedelta(hours=3), ["k"]).collect())
     assert got == [("a", 0), ("a", 3), ("b", 1)]
+
+
+def test_csv_reader_moved_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-moved-")
+    with open(os.path.join(folder, "u.csv"), "w") as fh:
+        fh.write("exported 2024-01-01\nsecond preamble line\nName;Age;City\nAn;31;Hue\nBo;;Vinh\n")
+    df = files.read_csv(spark, folder, delimiter=";", skip_rows=2, types={"Age": "int"})
+    assert sorted((r.Name, r.Age, r.City) for r in df.collect()) == [("An", 31, "Hue"), ("Bo", None, "Vinh")]
