@@ -155,10 +155,11 @@ def aggregate(df: DataFrame, groupby: list[str], aggregates: dict[str, tuple]) -
 # -------------------------------------------------------------------------- pivots
 
 def pivot(df: DataFrame, index: list[str], column: str, values: list, aggregates: dict[str, Column],
-          fill_value=None, margins: bool = False) -> DataFrame:
+          fill_value=None, margins: bool = False, drop_missing: bool = False) -> DataFrame:
     """Long to wide: one output column per (value, aggregate). Pass ``values`` so the
     pivot needs no extra pass to discover them. With ``margins`` an ``All`` column and an
-    all-rows line (``is_margin``) are added, computed from the input rows."""
+    all-rows line (``is_margin``) are added, computed from the input rows; with
+    ``drop_missing`` value columns without any value are left out."""
     out = df.groupBy(*index).pivot(column, values).agg(*[c.alias(n) for n, c in aggregates.items()])
     if margins:
         # The "All" column aggregates each index row over the pivoted values; the margin
@@ -179,6 +180,11 @@ def pivot(df: DataFrame, index: list[str], column: str, values: list, aggregates
                                   *[base.agg(c).scalar().alias(label[n]) for n, c in aggregates.items()],
                                   F.lit(True).alias("is_margin"))
         out = out.unionByName(margin)
+    if drop_missing:
+        # One row of non-null counts (one per pivoted column) decides which columns to drop.
+        value_cols = [c for c in out.columns if c not in index and c != "is_margin"]
+        counts = out.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in value_cols]).first().asDict()
+        out = out.drop(*[c for c, n in counts.items() if n == 0])
     if fill_value is not None:
         out = out.fillna(fill_value)
     return out

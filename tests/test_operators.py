@@ -450,3 +450,9 @@ def test_group_quantiles_match_numpy(spark):
     for g, vs in vals.items():
         assert math.isclose(got[g].p25, float(np.percentile(vs, 25)), abs_tol=1e-9)
         assert math.isclose(got[g].p95, float(np.percentile(vs, 95)), abs_tol=1e-9)
+
+
+def test_pivot_drop_missing(spark):
+    df = spark.createDataFrame([("d1", "a", 1), ("d2", "a", 2)], "day string, k string, v int")
+    out = agg.pivot(df, ["day"], "k", ["a", "zz"], {"s": F.sum("v")}, drop_missing=True)
+    assert out.columns == ["day", "a"]
