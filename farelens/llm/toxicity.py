@@ -44,7 +44,7 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _telling(x: Marks, y: np.ndarray, most: int) -> np.ndarray:
     """The columns that differ most between the two kinds, by the chi-squared statistic."""
     seen, positive = np.bincount(x.column, minlength=x.columns), np.bincount(x.column, y[x.row], x.columns)
-    expected = seen * y.mean()
+    expected = seen * (y.sum() / max(x.rows, 1))
     chi = np.where(seen >= 3, (positive - expected) ** 2 / np.maximum(expected * (1 - seen / max(x.rows, 1)), 1e-9), 0)
     return np.sort(np.argsort(-chi, kind="stable")[:most][chi[np.argsort(-chi, kind="stable")[:most]] > 0])
 

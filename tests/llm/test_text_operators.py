@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -168,7 +169,9 @@ def test_nearest_vectors(spark):
 
 def test_buckets_waste_the_least_padding():
     lengths, counts = np.array([1, 2, 5, 6, 20]), np.array([5, 1, 4, 4, 1])
-    assert best_boundaries(lengths, counts, 3) == [2, 6, 20]
+    choices = [sorted([*some, 20]) for some in itertools.combinations([1, 2, 5, 6], 2)]
+    waste = [sum(c * (min(b for b in bounds if b >= n) - n) for n, c in zip(lengths, counts)) for bounds in choices]
+    assert best_boundaries(lengths, counts, 3) == choices[waste.index(min(waste))]
     assert best_boundaries(lengths, counts, 9) == [1, 2, 5, 6, 20]
 
 
