@@ -56,11 +56,10 @@ def with_totals(df: DataFrame, groupby: list[str], metrics: dict[str, Column]) -
 
 
 def column_values(df: DataFrame, col: str, search: str | None = None, sort_metric: Column | None = None,
-                  limit: int = 1000, descending: bool = True) -> DataFrame:
+                  limit: int | None = None, descending: bool = True) -> DataFrame:
     """Values a dashboard filter offers: distinct non-null values, optionally containing a
-    search text (any case), ranked by a metric (nulls last, ties by value). A filter list
-    shows at most ``limit`` values; they are picked with a bounded top-k, and only those
-    are numbered."""
+    search text (any case), ranked by a metric (nulls last, ties by value). All values are
+    returned unless ``limit`` asks for the first few, which are picked with a bounded top-k."""
     vals = df.filter(F.col(col).isNotNull())
     if search:
         vals = vals.filter(F.col(col).cast("string").ilike(f"%{search}%"))
@@ -68,8 +67,7 @@ def column_values(df: DataFrame, col: str, search: str | None = None, sort_metri
     grouped = vals.groupBy(F.col(col).alias("value")).agg(metric.alias("sort_metric"))
     order = [F.col("sort_metric").desc_nulls_last() if descending else F.col("sort_metric").asc_nulls_last(),
              F.col("value").asc()]
-    top = grouped.orderBy(*order).limit(limit)
-    # The ranking window runs over at most ``limit`` rows.
+    top = grouped if limit is None else grouped.orderBy(*order).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

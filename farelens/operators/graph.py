@@ -43,7 +43,7 @@ def session_transitions(events: DataFrame, session: str = "session_id", event_id
         .agg(F.count(F.lit(1)).alias("weight"))
 
 
-def find_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def find_cycles(edges: DataFrame) -> DataFrame:
     """Edges left after repeatedly removing nodes without incoming or without outgoing
     edges: empty exactly when the graph has no directed cycle (a self-loop is one).
 
@@ -54,7 +54,7 @@ def find_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     current = edges.select("source", "target", "weight").checkpoint()
     size = current.count()
-    for _ in range(max_rounds):
+    while True:      # every round but the last removes an edge
         has_out = current.select(F.col("source").alias("node")).distinct()
         has_in = current.select(F.col("target").alias("node")).distinct()
         both = has_out.join(has_in, "node", "left_semi")
@@ -66,7 +66,6 @@ def find_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         if new_size == size:
             return current
         size = new_size
-    raise RuntimeError(f"cycle peeling did not settle within {max_rounds} rounds")
 
 
 def chord_matrix(edges: DataFrame) -> DataFrame:
@@ -93,20 +92,22 @@ def node_weights(edges: DataFrame) -> DataFrame:
 
 
 def expand_tree(spark: SparkSession, nodes: DataFrame, id_col: str, parent_col: str, label_col: str,
-                root, max_depth: int = 100) -> DataFrame:
+                root) -> DataFrame:
     """Descendants of ``root`` with depth and the label path from the root, by a recursive
-    CTE. A cycle below the root keeps producing rows until the recursion limit, which
-    stops the job with an error instead of looping."""
+    CTE, however deep or large the tree is. A node already on its own path is not entered
+    again, so a cycle ends where it would repeat."""
     view = f"__tree_nodes_{abs(hash((id_col, parent_col, label_col))) % 10_000_000}"
     nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"),
                  F.col(label_col).alias("label")).createOrReplaceTempView(view)
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     return spark.sql(f"""
-        WITH RECURSIVE tree(id, parent, depth, path) AS (
-            SELECT id, parent, 0, array(label) FROM {view} WHERE id = :root
+        WITH RECURSIVE tree(id, parent, depth, path, seen) AS (
+            SELECT id, parent, 0, array(label), array(id) FROM {view} WHERE id = :root
             UNION ALL
-            SELECT n.id, n.parent, t.depth + 1, concat(t.path, array(n.label))
+            SELECT n.id, n.parent, t.depth + 1, concat(t.path, array(n.label)), concat(t.seen, array(n.id))
             FROM {view} n JOIN tree t ON n.parent = t.id
+            WHERE NOT array_contains(t.seen, n.id)
         )
         SELECT id AS {id_col}, parent AS {parent_col}, CAST(depth AS INT) AS depth, path FROM tree
     """, args={"root": root})

@@ -21,11 +21,11 @@ def json_fields(df: DataFrame, col: str, fields: list[str], prefix: str = "") ->
     return out
 
 
-def expand_nested(df: DataFrame, max_depth: int = 5) -> DataFrame:
+def expand_nested(df: DataFrame) -> DataFrame:
     """Struct fields become dotted columns; array elements become extra rows with their
     position, parent values repeated. Repeats until no struct or array column is left."""
     out = df
-    for _ in range(max_depth):
+    while True:
         changed = False
         cols = []
         exploded = None
@@ -44,5 +44,4 @@ def expand_nested(df: DataFrame, max_depth: int = 5) -> DataFrame:
             out = out.select(*others, F.posexplode_outer(F.col(f"`{exploded}`")).alias(f"{exploded}.pos", exploded))
             changed = True
         if not changed:
-            break
-    return out
+            return out

@@ -176,6 +176,12 @@ def funnel(stages: DataFrame, stage_order: str, value: str) -> DataFrame:
         F.try_divide(v, total.cast("double")).alias("pct_of_total"))
 
 
+def _typed_like(series: DataFrame, value: str, steps: DataFrame) -> DataFrame:
+    """Decimal amounts and their running total in the type of the given series; sums widen it."""
+    kind = series.schema[value].dataType
+    return steps.withColumns({c: F.col(c).cast(kind) for c in (value, "running_total")}) if kind.typeName() == "decimal" else steps
+
+
 def waterfall(series: DataFrame, x: str, value: str, total_label: str = "Total",
               breakdown: str | None = None) -> DataFrame:
     """Increases, decreases and running total of an ordered series. Without ``breakdown``
@@ -190,7 +196,7 @@ def waterfall(series: DataFrame, x: str, value: str, total_label: str = "Total",
         total = series.agg(F.sum(value).alias(value)).select(
             F.lit(total_label).alias(x), value, F.lit(None).cast(steps.schema["increase"].dataType).alias("increase"),
             F.lit(None).cast(steps.schema["decrease"].dataType).alias("decrease"), F.col(value).alias("running_total"))
-        return steps.unionByName(total)
+        return _typed_like(series, value, steps.unionByName(total))
     w = Window.orderBy(x, breakdown).rowsBetween(Window.unboundedPreceding, 0)
     steps = series.select(x, breakdown, value, F.when(v >= 0, v).alias("increase"), F.when(v < 0, -v).alias("decrease"),
                           F.sum(value).over(w).alias("running_total"))
@@ -200,4 +206,4 @@ def waterfall(series: DataFrame, x: str, value: str, total_label: str = "Total",
                           F.lit(None).cast(steps.schema["increase"].dataType).alias("increase"),
                           F.lit(None).cast(steps.schema["decrease"].dataType).alias("decrease"),
                           F.sum(value).over(upto).alias("running_total"))
-    return steps.unionByName(totals)
+    return _typed_like(series, value, steps.unionByName(totals))

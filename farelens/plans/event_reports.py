@@ -365,10 +365,10 @@ def paired_ttest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct customers per region and day (HyperLogLog++ at 1% error)."""
+    """Estimated distinct customers per region and day (a sketch with an error below 1%, exact for small groups)."""
     e = _events(spark, folder)
     return e.groupBy("region", F.date_trunc("day", "event_ts").alias("day")).agg(
-        F.approx_count_distinct("customer_ref", 0.01).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_ref", F.lit(14))).alias("approx_customers"),
         F.count(F.lit(1)).alias("events"))
 
 

@@ -37,25 +37,36 @@ def read_csv(spark: SparkSession, paths, delimiter: str = ",", header: bool = Tr
 
 def _read_csv_skipping(spark: SparkSession, paths, delimiter: str, skip_rows: int) -> DataFrame:
     """Header CSV files whose header sits below ``skip_rows`` leading lines, all values as
-    text. Each file is decoded by one task (line positions are per file)."""
+    text. Each file is decoded by one task (line positions are per file). Columns are matched
+    by name: one that a file lacks is null there, one that only some files have is kept."""
     import io
 
     import pandas as pd
     from pyspark.sql.types import StringType, StructField, StructType
 
+    from farelens.sources.workbooks import header_labels
+
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    first = files.select("content").first()[0]
-    head = pd.read_csv(io.BytesIO(first), sep=delimiter, skiprows=skip_rows, nrows=0, dtype=str)
-    names = [str(c).strip() for c in head.columns]
+
+    def table(blob: bytes, rows: int | None = None) -> pd.DataFrame:
+        text = pd.read_csv(io.BytesIO(blob), sep=delimiter, skiprows=skip_rows, header=None, dtype=str,
+                           keep_default_na=False, skipinitialspace=True, nrows=rows)
+        return text.iloc[1:].set_axis(header_labels([h.strip() for h in text.iloc[0]]), axis=1)
+
+    def headers(batches):
+        for pdf in batches:
+            found = {(i, name) for blob in pdf["content"] for i, name in enumerate(table(blob, 1).columns)}
+            yield pd.DataFrame(sorted(found), columns=["place", "name"])
+
+    known = files.mapInPandas(headers, "place int, name string").groupBy("name").agg(F.min("place").alias("place"))
+    names = [r.name for r in known.orderBy("place", "name").collect()]
     schema = StructType([StructField(n, StringType()) for n in names])
 
     def decode(batches):
         for pdf in batches:
             for blob in pdf["content"]:
-                part = pd.read_csv(io.BytesIO(blob), sep=delimiter, skiprows=skip_rows, dtype=str,
-                                   keep_default_na=False, skipinitialspace=True)
-                part.columns = names
-                yield part.where(part != "", None)
+                part = table(blob).reindex(columns=names)
+                yield part.where(part.notna() & (part != ""), None)
 
     return files.repartition(F.col("path")).mapInPandas(decode, schema)
 

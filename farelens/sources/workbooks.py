@@ -228,27 +228,44 @@ def _sheet_rows(data: bytes, sheet: str | int | None) -> list[list]:
     return rows
 
 
+def header_labels(head: list) -> list[str]:
+    """Column names of a header row. A label that occurs more than once carries its position each
+    time, and an empty one is named by its position."""
+    texts = [None if h is None or str(h).strip() == "" else str(h) for h in head]
+    return [f"column_{i}" if t is None else f"{t}{i}" if texts.count(t) > 1 else t for i, t in enumerate(texts)]
+
+
 def read_workbooks(spark, paths, sheet: str | int | None = None, header_row: int = 0,
                    null_values: list[str] | None = None) -> DataFrame:
     """Every workbook under ``paths`` decoded on executors (one task per file, since a
     workbook cannot be split), one row per sheet row below the header, all values as text.
-    Repeated header labels get their zero-based position as a suffix."""
+
+    Columns are matched by their header label: a file that lacks one has nulls there, and a
+    column that only some files have is kept. Labels that a header repeats all carry their
+    zero-based position as a suffix; cells beyond the header are in ``column_<position>``."""
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    head = _sheet_rows(files.select("content").first()[0], sheet)[header_row]
-    seen, names = {}, []
-    for i, h in enumerate(head):
-        label = str(h) if h is not None else f"column_{i}"
-        names.append(f"{label}{i}" if label in seen else label)
-        seen[label] = True
+
+    def labels(rows: list) -> list[str]:
+        head = rows[header_row] if len(rows) > header_row else []
+        width = max([len(head), *map(len, rows[header_row + 1:])])
+        return header_labels([*head, *[None] * (width - len(head))])
+
+    def headers(batches):
+        for pdf in batches:
+            found = {(i, name) for blob in pdf["content"] for i, name in enumerate(labels(_sheet_rows(blob, sheet)))}
+            yield pd.DataFrame(sorted(found), columns=["place", "name"])
+
+    known = files.mapInPandas(headers, "place int, name string").groupBy("name").agg(F.min("place").alias("place"))
+    names = [r.name for r in known.orderBy("place", "name").collect()]
     schema = StructType([StructField(n, StringType()) for n in names] + [StructField("source_file", StringType())])
     nulls = set(null_values or [])
 
     def decode(batches):
         for pdf in batches:
             for path, blob in zip(pdf["path"], pdf["content"]):
-                rows = _sheet_rows(blob, sheet)[header_row + 1:]
-                out = [[None if (v is None or v in nulls) else str(v) for v in (r + [None] * len(names))[:len(names)]]
-                       + [path] for r in rows]
-                yield pd.DataFrame(out, columns=names + ["source_file"])
+                rows = _sheet_rows(blob, sheet)
+                own = labels(rows)
+                cells = [[None if v is None or v in nulls else str(v) for v in r + [None] * (len(own) - len(r))] for r in rows[header_row + 1:]]
+                yield pd.DataFrame(cells, columns=own, dtype=object).reindex(columns=names).assign(source_file=path)
 
     return files.repartition(F.col("path")).mapInPandas(decode, schema)

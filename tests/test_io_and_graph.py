@@ -133,8 +133,7 @@ def test_expand_tree_depth_path_and_cycle(spark):
     assert got == {1: (0, ["root"]), 2: (1, ["root", "x"]), 3: (2, ["root", "x", "y"])}
     cyclic = spark.createDataFrame([(1, None, "r"), (2, 1, "a"), (3, 2, "b"), (2, 3, "a")],
                                    "id long, parent long, name string")
-    with pytest.raises(Exception):
-        graph.expand_tree(spark, cyclic, "id", "parent", "name", 1, max_depth=20).collect()
+    assert graph.expand_tree(spark, cyclic, "id", "parent", "name", 1).count() == cyclic.count()
 
 
 def test_grace_fold_matches_scan(spark):
@@ -165,3 +164,28 @@ def test_csv_reader_moved_header(spark):
         fh.write("exported 2024-01-01\nsecond preamble line\nName;Age;City\nAn;31;Hue\nBo;;Vinh\n")
     df = files.read_csv(spark, folder, delimiter=";", skip_rows=2, types={"Age": "int"})
     assert sorted((r.Name, r.Age, r.City) for r in df.collect()) == [("An", 31, "Hue"), ("Bo", None, "Vinh")]
+
+
+def test_csv_columns_are_matched_by_name(spark, tmp_path):
+    """Two made-up extracts with columns in another order, one column each that the other lacks."""
+    (tmp_path / "a.csv").write_text("report\nname,id,extra\nAn,1,x\n")
+    (tmp_path / "b.csv").write_text("report\nid,name,note\n2,Binh,y\n")
+    rows = files.read_csv(spark, str(tmp_path), skip_rows=1).select("id", "name", "extra", "note").collect()
+    assert sorted(map(tuple, rows)) == [("1", "An", "x", None), ("2", "Binh", None, "y")]
+
+
+def test_header_labels():
+    assert workbooks.header_labels(["id", "Total", None, "Total"]) == ["id", "Total1", "column_2", "Total3"]
+
+
+def test_nested_values_of_any_number_are_expanded(spark):
+    row = {f"a{i}": [i, i + 1] for i in range(7)}
+    df = spark.createDataFrame([row], ", ".join(f"a{i} array<int>" for i in range(7)))
+    assert expand_nested(df).count() == 2 ** 7
+
+
+def test_deep_and_cyclic_trees(spark):
+    edges = [(0, None, "0"), *[(i, i - 1, str(i)) for i in range(1, 130)], (500, 501, "a"), (501, 500, "b")]
+    nodes = spark.createDataFrame(edges, "id long, parent long, label string")
+    assert graph.expand_tree(spark, nodes, "id", "parent", "label", 0).agg({"depth": "max"}).first()[0] == 129
+    assert graph.expand_tree(spark, nodes, "id", "parent", "label", 500).count() == 2
