@@ -65,7 +65,7 @@ def _read_csv_skipping(spark: SparkSession, paths, delimiter: str, skip_rows: in
     def decode(batches):
         for pdf in batches:
             for blob in pdf["content"]:
-                part = table(blob).reindex(columns=names)
+                part = table(blob).reindex(columns=names).astype(object)
                 yield part.where(part.notna() & (part != ""), None)
 
     return files.repartition(F.col("path")).mapInPandas(decode, schema)
