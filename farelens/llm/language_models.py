@@ -1,10 +1,12 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
-One model is trained on the documents of a target set, the other on the whole corpus. Both read
-the same symbols (UTF-8 bytes with A-Z in lower case, and one for a text's boundary), keep
-their counts in the same table cells and are smoothed alike, so what differs between their
-losses is the text each was trained on. A document whose symbols cost less under the target
-model is more like the target set.
+One model is trained on the documents of a target set, the other on the whole corpus. Both are
+models of word pairs over one vocabulary, the words of the corpus, and are smoothed alike, so
+what differs between their losses is the text each was trained on. A document whose words cost
+less under the target model is more like the target set.
+
+The counts are exact and stay in tables, as they grow with the corpus. Only pairs that are a
+fixed share of all text are sent to the tasks; the rest of a text meets its losses in a join.
 """
 
 from __future__ import annotations
@@ -16,90 +18,98 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.text_arrays import blocks, lower_ascii, mix, text_bytes
-
-SYMBOLS = 257
-BOUNDARY = 256
+from farelens.llm.scratch import written
+from farelens.llm.text_arrays import blocks, lower_ascii, mix, span_hashes, text_bytes, words
 
+BOUNDARY = np.uint64(1)
+#: A pair is frequent when it is at least this share of all pairs, so there are at most 2**17 of them.
+FREQUENT_SHARE = 2.0 ** -17
 
-def _sequences(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as one symbol sequence, the positions to predict and the text number of each.
 
-    Every text has ``order - 1`` boundary symbols before it and one after, which is predicted
-    like the text's own symbols; so no context reaches into a neighbouring text."""
+def _pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word, and for the end of each text: the word before it, the word itself, a hash of
+    both and the text number. A boundary stands before and after every text."""
     data, bounds = text_bytes(column)
-    text = np.repeat(np.arange(len(column)), np.diff(bounds))
-    symbols = np.full(len(data) + order * len(column), BOUNDARY, np.int64)
-    at = np.arange(len(data)) + order - 1 + order * text
-    symbols[at] = lower_ascii(data)
-    ends = bounds[1:] + order * np.arange(1, len(column) + 1) - 1
-    return symbols, np.concatenate([at, ends]), np.concatenate([text, np.arange(len(column))])
-
-
-def _cells(symbols: np.ndarray, order: int, size: int) -> list[np.ndarray]:
-    """For each length from 1 to ``order``, the table cell of the n-gram that ends at each position.
-    Lengths with at most ``size`` different n-grams have a cell for each; longer ones are hashed."""
-    last = symbols.astype(np.uint64)
-    code, cells = last, []
-    for n in range(1, order + 1):
-        if n > 1:
-            longer = last.copy()
-            longer[1:] += code[:-1] * np.uint64(SYMBOLS)
-            code = longer
-        cell = code if SYMBOLS ** n <= size else mix(code, n) % np.uint64(size)
-        cells.append(cell.astype(np.int64) + (n - 1) * size)
-    return cells
-
-
-def _counts(order: int, size: int):
+    data = lower_ascii(data)
+    starts, ends, text = words(data, bounds)
+    n = np.bincount(text, minlength=len(column)) + 1
+    word = np.full(int(n.sum()), BOUNDARY)
+    word[np.arange(len(text)) + text] = span_hashes(data, starts, ends)
+    before = np.concatenate([[BOUNDARY], word[:-1]]).astype(np.uint64)
+    return before, word, mix(mix(before) + word), np.repeat(np.arange(len(column)), n)
+
+
+def _long(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "text"):
+        before, word, pair, text = _pairs(block.column("text"))
+        target = block.column("in_target").to_numpy(zero_copy_only=False).astype(bool)[text]
+        pair, first, which = np.unique(pair, return_index=True, return_inverse=True)
+        yield pa.RecordBatch.from_arrays(
+            [_long(pair), _long(before[first]), _long(word[first]), pa.array(np.bincount(which[target], minlength=len(pair))),
+             pa.array(np.bincount(which, minlength=len(pair)))], ["pair", "before", "word", "target", "background"])
+
+
+def pair_losses(docs: DataFrame, smoothing: float, common: int) -> tuple[DataFrame, int]:
+    """``pair``, ``times``, ``target_loss`` and ``background_loss`` (bits) of every word pair in
+    ``docs`` (``text``, ``in_target``), and the number of pairs in all texts."""
+    pairs = docs.mapInArrow(_counts, "pair long, before long, word long, target long, background long") \
+        .groupBy("pair", "before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    pairs = written(pairs, "word_pairs")
+    vocabulary = written(pairs.groupBy("word").agg(F.sum("target").alias("word_target"), F.sum("background").alias("word_background")), "words")
+    rare = F.col("word_background") < common
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in {
+        "target": F.col("word_target"), "background": F.col("word_background"), "rare_target": F.when(rare, F.col("word_target")),
+        "rare_background": F.when(rare, F.col("word_background"))}.items()]
+    total = vocabulary.agg((F.count_if(~rare) + 1).alias("words"), *totals).first()
+
+    def loss(model: str):
+        seen = F.when(rare, F.lit(total[f"rare_{model}"])).otherwise(F.col(f"word_{model}"))
+        alone = (seen + 1) / F.lit(float(total[model] + total["words"]))
+        together = F.when(F.col("background") >= common, F.col(model)).otherwise(0)
+        return -F.log2((together + smoothing * alone) / (F.col(f"before_{model}") + smoothing))
+
+    # A word stands before another as often as it occurs, a boundary too: one table counts both.
+    before = vocabulary.toDF("before", "before_target", "before_background")
+    losses = pairs.join(vocabulary, "word").join(before, "before").select(
+        "pair", F.col("background").alias("times"), loss("target").alias("target_loss"), loss("background").alias("background_loss"))
+    return written(losses, "pair_losses"), total["background"]
+
+
+def _texts(frequent):
+    """One row for each text with the summed losses of its frequent pairs, and one for each other pair in it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((2, order * size), np.int64)
+        known, *losses = frequent.value
         for block in blocks(batches, "text"):
-            symbols, at, text = _sequences(block.column("text"), order)
-            target = np.array(block.column("in_target").to_pylist(), bool)[text]
-            for n, cell in enumerate(_cells(symbols, order, size)):
-                part = slice(n * size, (n + 1) * size)
-                cell = cell[at] - n * size
-                tables[0, part] += np.bincount(cell[target], minlength=size)
-                tables[1, part] += np.bincount(cell, minlength=size)
-        used = np.flatnonzero(tables[1])
-        for start in range(0, len(used), 1 << 17):
-            some = used[start:start + (1 << 17)]
-            yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(t[some]) for t in tables)],
-                                             ["cell", "target", "background"])
+            _, _, pair, text = _pairs(block.column("text"))
+            place = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
+            found = known[place] == pair if len(known) else np.zeros(len(pair), bool)
+            rows, rest = block.num_rows, text[~found]
+            sums = [np.concatenate([np.bincount(text[found], x[place[found]], rows), np.zeros(len(rest))]) for x in losses]
+            # The row of a text itself has a key that no pair has, so that these rows spread over the join too.
+            own = mix(block.column("digest").to_numpy().view(np.uint64) + np.arange(rows, dtype=np.uint64), 7)
+            of = pa.array(np.concatenate([np.arange(rows), rest]))
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id").take(of), block.column("digest").take(of), _long(np.concatenate([own, pair[~found]])),
+                 pa.array(np.concatenate([np.bincount(text, minlength=rows), np.zeros(len(rest), np.int64)])), *map(pa.array, sums)],
+                ["doc_id", "digest", "pair", "n", "target", "background"])
     return run
 
 
-def _losses(counts, order: int, size: int, smoothing: float):
-    def probability(table: np.ndarray, cells: list[np.ndarray], at: np.ndarray) -> np.ndarray:
-        p = (table[cells[0][at]] + 1) / (table[:SYMBOLS].sum() + SYMBOLS)
-        for n in range(1, order):
-            p = (table[cells[n][at]] + smoothing * p) / (table[cells[n - 1][at - 1]] + smoothing)
-        return p
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame, smoothing: float = 4.0, common: int = 3) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score`` for each row of ``docs``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = counts.value
-        for block in blocks(batches, "text"):
-            symbols, at, text = _sequences(block.column("text"), order)
-            cells = _cells(symbols, order, size)
-            target, background = (-np.log2(probability(table, cells, at)) for table in tables)
-            n = np.bincount(text, minlength=block.num_rows)
-            means = [np.bincount(text, x, block.num_rows) / n for x in (target, background, target - background)]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(n), *map(pa.array, means)],
-                                             ["doc_id", "n_symbols", "target_loss", "background_loss", "score"])
-    return run
+    ``targets`` names the target set by ``doc_id``. Losses are bits a token; ``score`` is the mean
+    of the per-token differences, target less background, so lower means more like the target
+    set. Tokens are runs of bytes other than white space, with A-Z in lower case, and the end of
+    the text. Both models are counted over every document. In both, words that the corpus holds
+    fewer than ``common`` times are one symbol and such pairs are no evidence, since most of what
+    the background knows of them comes from the very document to be scored.
 
-
-def cross_entropy_difference(docs: DataFrame, targets: DataFrame, order: int = 4, cells: int = 1 << 20,
-                             smoothing: float = 4.0) -> DataFrame:
-    """``doc_id``, ``n_symbols``, ``target_loss``, ``background_loss`` and ``score`` for each row of ``docs``.
-
-    ``targets`` names the target set by ``doc_id``. Losses are bits a symbol; ``score`` is the mean
-    of the per-symbol differences, target less background, so lower means more like the target
-    set. Both models are counted over every document. They are sent to all tasks; ``cells`` bounds
-    their size (``2 * order * cells`` numbers of four bytes) whatever the corpus holds.
-
-    A null or empty text is one symbol, its end. A null ``doc_id`` is in no target set. Repeated
+    A null or empty text is one token, its end. A null ``doc_id`` is in no target set. Repeated
     rows count as often as they occur; ids repeated in ``targets`` count once. Without any target
     document all target probabilities are equal and the scores say nothing.
     """
@@ -107,11 +117,20 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, order: int = 4
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     marked = docs.join(chosen, F.col("doc_id") == F.col("__target"), "left") \
         .select("text", F.col("__target").isNotNull().alias("in_target"))
-    counted = marked.mapInArrow(_counts(order, cells), "cell long, target long, background long") \
-        .groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
-    tables = np.zeros((2, order * cells), np.float32)
-    for table, name in zip(tables, ("target", "background")):
-        table[counted["cell"].to_numpy()] = counted[name].to_numpy()
+    losses, total = pair_losses(marked, smoothing, common)
+    frequent = losses.filter(F.col("times") >= total * FREQUENT_SHARE).select("pair", "target_loss", "background_loss").toPandas()
+    known = frequent["pair"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    tables = docs.sparkSession.sparkContext.broadcast(
+        (known[order], *(frequent[c].to_numpy(float)[order] for c in ("target_loss", "background_loss"))))
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(_losses(docs.sparkSession.sparkContext.broadcast(tables), order, cells, smoothing),
-                           f"doc_id {kind}, n_symbols long, target_loss double, background_loss double, score double")
+    parts = docs.withColumn("digest", F.xxhash64("text")) \
+        .mapInArrow(_texts(tables), f"doc_id {kind}, digest long, pair long, n long, target double, background double")
+    sums = parts.join(losses.drop("times"), "pair", "left").groupBy("doc_id", "digest").agg(
+        F.count_if(F.col("n") > 0).alias("rows"), F.sum("n").alias("n"),
+        F.sum(F.col("target") + F.coalesce("target_loss", F.lit(0.0))).alias("target"),
+        F.sum(F.col("background") + F.coalesce("background_loss", F.lit(0.0))).alias("background"))
+    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
+        "doc_id", (F.col("n") / F.col("rows")).cast("long").alias("n_tokens"), (F.col("target") / F.col("n")).alias("target_loss"),
+        (F.col("background") / F.col("n")).alias("background_loss"), ((F.col("target") - F.col("background")) / F.col("n")).alias("score"))

@@ -1,8 +1,10 @@
 """Text operators on small made-up rows, compared with plain Python versions."""
 
 import base64
+import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -193,6 +195,35 @@ def test_components(spark):
     assert got == {3: 3, 4: 3, 5: 3, 6: 6, 7: 6, 8: 6, 9: 6, 10: 6, 11: 6}
 
 
+def test_cross_entropy_difference(docs, rows):
+    """Against plain dictionaries of word pairs; every third document is the target set, and one row is repeated."""
+    rows = [*rows, rows[3]]
+    docs = docs.unionByName(docs.filter(F.col("doc_id") == rows[3][0]))
+    tokens = {i: ["", *re.findall(r"[^\x20\x09-\x0D]+", lower(text)), ""] for i, text, *_ in rows}
+    targets = {i for i, *_ in rows if i % 2 == 0}
+    models = []
+    for chosen in (targets, set(tokens)):
+        pairs = collections.Counter(p for i, *_ in rows if i in chosen for p in zip(tokens[i], tokens[i][1:]))
+        models.append((pairs, collections.Counter(w for _, w in pairs.elements())))
+    every_pair, every_word = models[1]
+    rare = {w for w, n in every_word.items() if n < 3}
+    assert rare and len(rare) < len(every_word)
+
+    def loss(model, before, word):
+        pairs, single = model
+        seen = sum(single[w] for w in rare) if word in rare else single[word]
+        alone = (seen + 1) / (single.total() + len(every_word) - len(rare) + 1)
+        return -math.log2((pairs[before, word] * (every_pair[before, word] >= 3) + 4 * alone) / (single[before] + 4))
+
+    got = cross_entropy_difference(docs, docs.filter("doc_id % 2 = 0")).collect()
+    assert sorted(r.doc_id for r in got) == sorted(i for i, *_ in rows)
+    for r in got:
+        steps = list(zip(tokens[r.doc_id], tokens[r.doc_id][1:]))
+        target, background = (sum(loss(m, *s) for s in steps) / len(steps) for m in models)
+        assert r.n_tokens == len(steps)
+        assert (r.target_loss, r.background_loss, r.score) == pytest.approx((target, background, target - background))
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

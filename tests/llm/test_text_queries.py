@@ -38,3 +38,14 @@ def test_toxicity_of_documents_not_trained_on(spark, sf):
     held = _held_out(spark, sf, "toxic")
     right = [r.toxic == (held[r.doc_id] == 1) for r in scores.collect() if r.doc_id in held]
     assert sum(right) >= 0.95 * len(right)
+
+
+def test_good_documents_resemble_the_good_ones(spark, sf):
+    labels = _held_out(spark, sf, "quality")
+    rows = sorted((r.score, labels[r.doc_id]) for r in queries.corpus_likeness(spark, sf).collect() if r.doc_id in labels)
+    good = sum(label for _, label in rows)
+    ordered, seen = 0, 0
+    for _, label in rows:
+        seen += label
+        ordered += 0 if label else seen
+    assert ordered >= 0.95 * good * (len(rows) - good)
