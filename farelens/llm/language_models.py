@@ -1,12 +1,13 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 One model is trained on the documents of a target set, the other on the whole corpus. Both are
-models of word pairs over one vocabulary, the words of the corpus, and are smoothed alike, so
-what differs between their losses is the text each was trained on. A document whose words cost
-less under the target model is more like the target set.
+models of word pairs over one vocabulary and are smoothed alike, so what differs between their
+losses is the text each was trained on. A document whose words cost less under the target model
+is more like the target set.
 
-The counts are exact and stay in tables, as they grow with the corpus. Only pairs that are a
-fixed share of all text are sent to the tasks; the rest of a text meets its losses in a join.
+Every word and every pair of known words in the corpus is counted exactly, in shuffled tables that
+grow with it. A model then keeps those that make up at least a fixed share of all text: a share
+bounds their number, so the models can be sent to every task.
 """
 
 from __future__ import annotations
@@ -19,83 +20,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.scratch import written
-from farelens.llm.text_arrays import blocks, lower_ascii, mix, span_hashes, text_bytes, words
+from farelens.llm.text_arrays import blocks, lower_ascii, span_hashes, text_bytes, words
 
+#: Least share of all text: at most 2**17 words and 2**20 pairs can reach it.
+WORD_SHARE, PAIR_SHARE = 2.0 ** -17, 2.0 ** -20
+#: Stands before and after every text.
 BOUNDARY = np.uint64(1)
-#: A pair is frequent when it is at least this share of all pairs, so there are at most 2**17 of them.
-FREQUENT_SHARE = 2.0 ** -17
 
 
-def _pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word, and for the end of each text: the word before it, the word itself, a hash of
-    both and the text number. A boundary stands before and after every text."""
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every word; each text ends with a boundary."""
     data, bounds = text_bytes(column)
     data = lower_ascii(data)
     starts, ends, text = words(data, bounds)
     n = np.bincount(text, minlength=len(column)) + 1
     word = np.full(int(n.sum()), BOUNDARY)
     word[np.arange(len(text)) + text] = span_hashes(data, starts, ends)
-    before = np.concatenate([[BOUNDARY], word[:-1]]).astype(np.uint64)
-    return before, word, mix(mix(before) + word), np.repeat(np.arange(len(column)), n)
-
-
-def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
-        before, word, pair, text = _pairs(block.column("text"))
-        target = block.column("in_target").to_numpy(zero_copy_only=False).astype(bool)[text]
-        pair, first, which = np.unique(pair, return_index=True, return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [_long(pair), _long(before[first]), _long(word[first]), pa.array(np.bincount(which[target], minlength=len(pair))),
-             pa.array(np.bincount(which, minlength=len(pair)))], ["pair", "before", "word", "target", "background"])
-
-
-def pair_losses(docs: DataFrame, smoothing: float, common: int) -> tuple[DataFrame, int]:
-    """``pair``, ``times``, ``target_loss`` and ``background_loss`` (bits) of every word pair in
-    ``docs`` (``text``, ``in_target``), and the number of pairs in all texts."""
-    pairs = docs.mapInArrow(_counts, "pair long, before long, word long, target long, background long") \
-        .groupBy("pair", "before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-    pairs = written(pairs, "word_pairs")
-    vocabulary = written(pairs.groupBy("word").agg(F.sum("target").alias("word_target"), F.sum("background").alias("word_background")), "words")
-    rare = F.col("word_background") < common
-    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in {
-        "target": F.col("word_target"), "background": F.col("word_background"), "rare_target": F.when(rare, F.col("word_target")),
-        "rare_background": F.when(rare, F.col("word_background"))}.items()]
-    total = vocabulary.agg((F.count_if(~rare) + 1).alias("words"), *totals).first()
-
-    def loss(model: str):
-        seen = F.when(rare, F.lit(total[f"rare_{model}"])).otherwise(F.col(f"word_{model}"))
-        alone = (seen + 1) / F.lit(float(total[model] + total["words"]))
-        together = F.when(F.col("background") >= common, F.col(model)).otherwise(0)
-        return -F.log2((together + smoothing * alone) / (F.col(f"before_{model}") + smoothing))
-
-    # A word stands before another as often as it occurs, a boundary too: one table counts both.
-    before = vocabulary.toDF("before", "before_target", "before_background")
-    losses = pairs.join(vocabulary, "word").join(before, "before").select(
-        "pair", F.col("background").alias("times"), loss("target").alias("target_loss"), loss("background").alias("background_loss"))
-    return written(losses, "pair_losses"), total["background"]
-
-
-def _texts(frequent):
-    """One row for each text with the summed losses of its frequent pairs, and one for each other pair in it."""
+    return word, np.repeat(np.arange(len(column)), n)
+
+
+def _numbers(word: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vocabulary number of each word and of the one before it. Unknown words share the last number."""
+    place = np.searchsorted(vocabulary, word)
+    number = np.where(np.append(vocabulary, np.uint64(0))[place] == word, place, len(vocabulary))
+    edge = number[-1:]                                      # every block ends with a boundary
+    return number, np.concatenate([edge, number[:-1]])
+
+
+def _counts(vocabulary=None):
+    """Occurrences of each word, or with a vocabulary of each pair of its numbers, in both sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *losses = frequent.value
         for block in blocks(batches, "text"):
-            _, _, pair, text = _pairs(block.column("text"))
-            place = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
-            found = known[place] == pair if len(known) else np.zeros(len(pair), bool)
-            rows, rest = block.num_rows, text[~found]
-            sums = [np.concatenate([np.bincount(text[found], x[place[found]], rows), np.zeros(len(rest))]) for x in losses]
-            # The row of a text itself has a key that no pair has, so that these rows spread over the join too.
-            own = mix(block.column("digest").to_numpy().view(np.uint64) + np.arange(rows, dtype=np.uint64), 7)
-            of = pa.array(np.concatenate([np.arange(rows), rest]))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").take(of), block.column("digest").take(of), _long(np.concatenate([own, pair[~found]])),
-                 pa.array(np.concatenate([np.bincount(text, minlength=rows), np.zeros(len(rest), np.int64)])), *map(pa.array, sums)],
-                ["doc_id", "digest", "pair", "n", "target", "background"])
+            key, text = _tokens(block.column("text"))
+            if vocabulary is not None:
+                number, before = _numbers(key, vocabulary.value)
+                key = before * (len(vocabulary.value) + 1) + number
+            target = block.column("in_target").to_numpy(zero_copy_only=False).astype(bool)[text]
+            keys, n = np.unique(key, return_counts=True)
+            chosen, m = np.unique(key[target], return_counts=True)
+            in_target = np.zeros(len(keys), np.int64)
+            in_target[np.searchsorted(keys, chosen)] = m
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(in_target), pa.array(n)], ["key", "target", "background"])
+    return run
+
+
+def _counted(docs: DataFrame, vocabulary=None) -> DataFrame:
+    return docs.mapInArrow(_counts(vocabulary), "key long, target long, background long") \
+        .groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def _kept(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys with at least ``least`` occurrences, in order, and their counts in both sets."""
+    table = counts.filter(F.col("background") >= least).toArrow()
+    key = table["key"].to_numpy()
+    return key, np.array([table["target"].to_numpy(), table["background"].to_numpy()], float).reshape(2, len(key))
+
+
+def _losses(models):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, word_loss, before_gain, pairs, pair_loss = models.value
+        for block in blocks(batches, "text"):
+            word, text = _tokens(block.column("text"))
+            number, before = _numbers(word, vocabulary)
+            pair = before * (len(vocabulary) + 1) + number
+            place = np.searchsorted(pairs[:-1], pair)
+            known = pairs[place] == pair
+            n = np.bincount(text, minlength=block.num_rows)
+            target, background = (np.bincount(text, np.where(known, together[place], alone[number] + gain[before]), block.num_rows) / n
+                                  for together, alone, gain in zip(pair_loss, word_loss, before_gain))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *map(pa.array, (n, target, background, target - background))],
+                                             ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
     return run
 
 
@@ -105,32 +99,38 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, smoothing: flo
     ``targets`` names the target set by ``doc_id``. Losses are bits a token; ``score`` is the mean
     of the per-token differences, target less background, so lower means more like the target
     set. Tokens are runs of bytes other than white space, with A-Z in lower case, and the end of
-    the text. Both models are counted over every document. In both, words that the corpus holds
-    fewer than ``common`` times are one symbol and such pairs are no evidence, since most of what
-    the background knows of them comes from the very document to be scored.
+    the text.
+
+    Both models are counted over every document. In both, words below ``common`` occurrences or
+    ``WORD_SHARE`` of the corpus are one symbol, and a pair below ``common`` or ``PAIR_SHARE`` is
+    judged by its words alone. Most of what a corpus knows of rarer ones comes from the very
+    document to be scored.
 
     A null or empty text is one token, its end. A null ``doc_id`` is in no target set. Repeated
     rows count as often as they occur; ids repeated in ``targets`` count once. Without any target
-    document all target probabilities are equal and the scores say nothing.
+    document all target probabilities are nearly equal and the scores say nothing.
     """
     chosen = targets.select(F.col("doc_id").alias("__target")).filter("__target is not null").distinct()
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     marked = docs.join(chosen, F.col("doc_id") == F.col("__target"), "left") \
         .select("text", F.col("__target").isNotNull().alias("in_target"))
-    losses, total = pair_losses(marked, smoothing, common)
-    frequent = losses.filter(F.col("times") >= total * FREQUENT_SHARE).select("pair", "target_loss", "background_loss").toPandas()
-    known = frequent["pair"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    tables = docs.sparkSession.sparkContext.broadcast(
-        (known[order], *(frequent[c].to_numpy(float)[order] for c in ("target_loss", "background_loss"))))
-
+    context = docs.sparkSession.sparkContext
+
+    counts = written(_counted(marked), "word_counts")
+    total = np.array([x or 0 for x in counts.agg(F.sum("target"), F.sum("background")).first()], float)
+    key, single = _kept(counts, max(common, total[1] * WORD_SHARE))
+    order = np.argsort(key.view(np.uint64))
+    vocabulary = key.view(np.uint64)[order]
+    single = np.column_stack([single[:, order], total - single.sum(axis=1)])
+
+    pairs, together = _kept(_counted(marked, context.broadcast(vocabulary)), max(common, total[1] * PAIR_SHARE))
+    order = np.argsort(pairs)
+    pairs, together = pairs[order], together[:, order]
+    before, word = np.divmod(pairs, len(vocabulary) + 1)
+    # A word stands before another as often as it occurs, and so does a boundary.
+    alone = smoothing * (single + 1) / (total[:, None] + single.shape[1])
+    pair_loss = np.log2(single[:, before] + smoothing) - np.log2(together + alone[:, word])
+    models = context.broadcast((vocabulary, -np.log2(alone), np.log2(single + smoothing), np.append(pairs, -1),
+                                np.column_stack([pair_loss, np.zeros(2)])))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.withColumn("digest", F.xxhash64("text")) \
-        .mapInArrow(_texts(tables), f"doc_id {kind}, digest long, pair long, n long, target double, background double")
-    sums = parts.join(losses.drop("times"), "pair", "left").groupBy("doc_id", "digest").agg(
-        F.count_if(F.col("n") > 0).alias("rows"), F.sum("n").alias("n"),
-        F.sum(F.col("target") + F.coalesce("target_loss", F.lit(0.0))).alias("target"),
-        F.sum(F.col("background") + F.coalesce("background_loss", F.lit(0.0))).alias("background"))
-    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
-        "doc_id", (F.col("n") / F.col("rows")).cast("long").alias("n_tokens"), (F.col("target") / F.col("n")).alias("target_loss"),
-        (F.col("background") / F.col("n")).alias("background_loss"), ((F.col("target") - F.col("background")) / F.col("n")).alias("score"))
+    return docs.mapInArrow(_losses(models), f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, score double")

@@ -23,7 +23,10 @@ Rule = tuple[Comparison, ...]
 def text_statistics(text: Column) -> dict[str, Column]:
     """Statistics of a whole text; all are 0 for a null or empty one."""
     text = F.coalesce(text.cast("string"), F.lit(""))
-    per_char = lambda pattern: F.regexp_count(text, F.lit(pattern)) / F.greatest(F.length(text), F.lit(1))
+
+    def per_char(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern)) / F.greatest(F.length(text), F.lit(1))
+
     words = F.split(text, r"\s+")
     return {
         "chars": F.length(text).cast("double"),

@@ -36,8 +36,10 @@ def lower(text):
 def made_up_texts():
     """Invented word sequences with copies, near copies, shared lines and passages, and odd texts."""
     random.seed(5)
-    word = lambda: "".join(random.choice(["ka", "lo", "mi", "Ré", "su", "té"]) for _ in range(random.randint(1, 4)))
-    prose = lambda n: " ".join(word() for _ in range(n))
+
+    def prose(n):
+        return " ".join("".join(random.choice(["ka", "lo", "mi", "Ré", "su", "té"]) for _ in range(random.randint(1, 4))) for _ in range(n))
+
     line, passage = prose(12), prose(25)
     texts = [prose(random.randint(1, 120)) for _ in range(60)]
     for i in range(12):
@@ -195,8 +197,16 @@ def test_components(spark):
     assert got == {3: 3, 4: 3, 5: 3, 6: 6, 7: 6, 8: 6, 9: 6, 10: 6, 11: 6}
 
 
+def merged(counts, name):
+    """The counts added up under new names."""
+    result = collections.Counter()
+    for key, n in counts.items():
+        result[name(key)] += n
+    return result
+
+
 def test_cross_entropy_difference(docs, rows):
-    """Against plain dictionaries of word pairs; every third document is the target set, and one row is repeated."""
+    """Against plain dictionaries of word pairs; documents with even ids are the target set, and one row is repeated."""
     rows = [*rows, rows[3]]
     docs = docs.unionByName(docs.filter(F.col("doc_id") == rows[3][0]))
     tokens = {i: ["", *re.findall(r"[^\x20\x09-\x0D]+", lower(text)), ""] for i, text, *_ in rows}
@@ -205,21 +215,26 @@ def test_cross_entropy_difference(docs, rows):
     for chosen in (targets, set(tokens)):
         pairs = collections.Counter(p for i, *_ in rows if i in chosen for p in zip(tokens[i], tokens[i][1:]))
         models.append((pairs, collections.Counter(w for _, w in pairs.elements())))
+    rare = {w for w, n in models[1][1].items() if n < 3}
+    assert rare and len(rare) < len(models[1][1])
+
+
+    def known(word):
+        return None if word in rare else word
+
+    models = [(merged(pairs, lambda p: (known(p[0]), known(p[1]))), merged(single, known)) for pairs, single in models]
     every_pair, every_word = models[1]
-    rare = {w for w, n in every_word.items() if n < 3}
-    assert rare and len(rare) < len(every_word)
 
     def loss(model, before, word):
         pairs, single = model
-        seen = sum(single[w] for w in rare) if word in rare else single[word]
-        alone = (seen + 1) / (single.total() + len(every_word) - len(rare) + 1)
+        alone = (single[word] + 1) / (single.total() + len(every_word))
         return -math.log2((pairs[before, word] * (every_pair[before, word] >= 3) + 4 * alone) / (single[before] + 4))
 
     got = cross_entropy_difference(docs, docs.filter("doc_id % 2 = 0")).collect()
     assert sorted(r.doc_id for r in got) == sorted(i for i, *_ in rows)
     for r in got:
         steps = list(zip(tokens[r.doc_id], tokens[r.doc_id][1:]))
-        target, background = (sum(loss(m, *s) for s in steps) / len(steps) for m in models)
+        target, background = (sum(loss(m, known(a), known(b)) for a, b in steps) / len(steps) for m in models)
         assert r.n_tokens == len(steps)
         assert (r.target_loss, r.background_loss, r.score) == pytest.approx((target, background, target - background))
 
