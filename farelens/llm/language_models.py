@@ -47,33 +47,31 @@ def _numbers(word: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
     return number, np.concatenate([edge, number[:-1]])
 
 
-def _counts(vocabulary=None):
-    """Occurrences of each word, or with a vocabulary of each pair of its numbers, in both sets."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "text"):
+        word, n = np.unique(_tokens(block.column("text"))[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+
+
+def _pair_counts(vocabulary):
+    """Occurrences of each pair of vocabulary numbers in the target set and in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            key, text = _tokens(block.column("text"))
-            if vocabulary is not None:
-                number, before = _numbers(key, vocabulary.value)
-                key = before * (len(vocabulary.value) + 1) + number
-            target = block.column("in_target").to_numpy(zero_copy_only=False).astype(bool)[text]
-            keys, n = np.unique(key, return_counts=True)
-            chosen, m = np.unique(key[target], return_counts=True)
-            in_target = np.zeros(len(keys), np.int64)
-            in_target[np.searchsorted(keys, chosen)] = m
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(in_target), pa.array(n)], ["key", "target", "background"])
+            word, text = _tokens(block.column("text"))
+            number, before = _numbers(word, vocabulary.value)
+            pair = before * (len(vocabulary.value) + 1) + number
+            pairs, n = np.unique(pair, return_counts=True)
+            chosen, m = np.unique(pair[block.column("in_target").to_numpy(zero_copy_only=False).astype(bool)[text]], return_counts=True)
+            in_target = np.zeros(len(pairs), np.int64)
+            in_target[np.searchsorted(pairs, chosen)] = m
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(in_target), pa.array(n)], ["pair", "target", "background"])
     return run
 
 
-def _counted(docs: DataFrame, vocabulary=None) -> DataFrame:
-    return docs.mapInArrow(_counts(vocabulary), "key long, target long, background long") \
-        .groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _kept(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys with at least ``least`` occurrences, in order, and their counts in both sets."""
-    table = counts.filter(F.col("background") >= least).toArrow()
-    key = table["key"].to_numpy()
-    return key, np.array([table["target"].to_numpy(), table["background"].to_numpy()], float).reshape(2, len(key))
+def _arrays(counts: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and their counts in the target set and in all texts."""
+    table = counts.toArrow().sort_by(key)
+    return table[key].to_numpy(), np.array([table["target"].to_numpy(), table["background"].to_numpy()], float).reshape(2, len(table))
 
 
 def _losses(models):
@@ -110,25 +108,26 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, smoothing: flo
     rows count as often as they occur; ids repeated in ``targets`` count once. Without any target
     document all target probabilities are nearly equal and the scores say nothing.
     """
-    chosen = targets.select(F.col("doc_id").alias("__target")).filter("__target is not null").distinct()
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    marked = docs.join(chosen, F.col("doc_id") == F.col("__target"), "left") \
-        .select("text", F.col("__target").isNotNull().alias("in_target"))
     context = docs.sparkSession.sparkContext
+    word_counts = written(docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    total = word_counts.agg(F.sum("n")).first()[0] or 0
+    vocabulary = np.sort(word_counts.filter(F.col("n") >= max(common, total * WORD_SHARE)).toArrow()["word"].to_numpy().view(np.uint64))
 
-    counts = written(_counted(marked), "word_counts")
-    total = np.array([x or 0 for x in counts.agg(F.sum("target"), F.sum("background")).first()], float)
-    key, single = _kept(counts, max(common, total[1] * WORD_SHARE))
-    order = np.argsort(key.view(np.uint64))
-    vocabulary = key.view(np.uint64)[order]
-    single = np.column_stack([single[:, order], total - single.sum(axis=1)])
-
-    pairs, together = _kept(_counted(marked, context.broadcast(vocabulary)), max(common, total[1] * PAIR_SHARE))
-    order = np.argsort(pairs)
-    pairs, together = pairs[order], together[:, order]
+    # Texts and labels both grow with the corpus: they are joined alike at every size, and only once.
+    chosen = targets.select(F.col("doc_id").alias("__target")).filter("__target is not null").distinct()
+    marked = docs.join(chosen.hint("merge"), F.col("doc_id") == F.col("__target"), "left") \
+        .select("text", F.col("__target").isNotNull().alias("in_target"))
+    sums = [F.sum(c).alias(c) for c in ("target", "background")]
+    counted = written(marked.mapInArrow(_pair_counts(context.broadcast(vocabulary)), "pair long, target long, background long")
+                      .groupBy("pair").agg(*sums), "pair_counts")
+    number, found = _arrays(counted.groupBy((F.col("pair") % (len(vocabulary) + 1)).alias("word")).agg(*sums), "word")
+    single = np.zeros((2, len(vocabulary) + 1))
+    single[:, number] = found
+    pairs, together = _arrays(counted.filter(F.col("background") >= max(common, total * PAIR_SHARE)), "pair")
     before, word = np.divmod(pairs, len(vocabulary) + 1)
     # A word stands before another as often as it occurs, and so does a boundary.
-    alone = smoothing * (single + 1) / (total[:, None] + single.shape[1])
+    alone = smoothing * (single + 1) / (single.sum(axis=1, keepdims=True) + single.shape[1])
     pair_loss = np.log2(single[:, before] + smoothing) - np.log2(together + alone[:, word])
     models = context.broadcast((vocabulary, -np.log2(alone), np.log2(single + smoothing), np.append(pairs, -1),
                                 np.column_stack([pair_loss, np.zeros(2)])))
