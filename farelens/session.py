@@ -45,15 +45,23 @@ def pin_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def runs_on_one_machine(master: str) -> bool:
+    """Whether a Spark master, such as ``local[8]``, runs all tasks in the driver's process."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent, as in local runs, a private folder is created once and
-    registered as the checkpoint directory, so later calls agree on it.
+    When the setting is absent in a local run, a private folder is created once and
+    registered as the checkpoint directory, so later calls agree on it. On a cluster other
+    machines could not read such a folder, so the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not runs_on_one_machine(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="farelens-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
@@ -68,11 +76,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a path Spark wrote."""
+    """Strip a ``file:`` scheme so Python file APIs can open a path Spark wrote. Any other
+    scheme names a store that they cannot reach, and is refused."""
     if path.startswith("file:"):
         path = path[5:]
         while path.startswith("//"):
             path = path[1:]
+    elif "://" in path:
+        raise ValueError(f"{path} is not on a mounted file system")
     return os.path.abspath(path) if not path.startswith("/") else path
 
 
