@@ -205,10 +205,13 @@ def merged(counts, name):
     return result
 
 
-def test_cross_entropy_difference(docs, rows):
-    """Against plain dictionaries of word pairs; documents with even ids are the target set, and one row is repeated."""
-    rows = [*rows, rows[3]]
-    docs = docs.unionByName(docs.filter(F.col("doc_id") == rows[3][0]))
+@pytest.mark.parametrize("filler", [1, 800_000])
+def test_cross_entropy_difference(spark, docs, rows, filler):
+    """Against plain dictionaries of word pairs; documents with even ids are the target set, and one row is repeated.
+    A long made-up text makes the other words a tiny share of the corpus, which must not change what is kept."""
+    long = (1001, "filler " * filler, None, "s", 1, "c")
+    docs = docs.unionByName(docs.filter(F.col("doc_id") == rows[3][0])).unionByName(spark.createDataFrame([long], SCHEMA))
+    rows = [*rows, rows[3], long]
     tokens = {i: ["", *re.findall(r"[^\x20\x09-\x0D]+", lower(text)), ""] for i, text, *_ in rows}
     targets = {i for i, *_ in rows if i % 2 == 0}
     models = []
