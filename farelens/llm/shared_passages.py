@@ -7,7 +7,9 @@ Every string of ``length`` bytes is represented by the smallest hash among its s
    messages with these blocks.
 2. Each block reports its anchors once, and learns which ones other documents have too.
 3. The text around shared anchors is sent to the anchor's bucket, each distinct piece of a block
-   once, so a passage that a third of all documents hold stays small.
+   once, so a passage that a third of all documents hold stays small. Where an anchor occurs very
+   often, its strings are sent one by one to buckets by their own hash: a common phrase with ever
+   different text around it would otherwise grow with the corpus in one bucket.
 4. A bucket sorts the suffixes of its pieces column by column (``suffix_order``). Suffixes with a
    common prefix of ``length`` bytes are the same string; its smallest document is reported back.
 5. Each block marks the strings of which a smaller document has a copy and cuts those bytes out.
@@ -35,6 +37,8 @@ ANCHOR_BYTES = 24
 CACHED = 1 << 15
 #: Strings sorted together, about.
 SORTED = 2000
+#: An anchor that occurs more often than this has its strings compared by hash, not sorted.
+FREQUENT = 1 << 14
 #: Stands for a null id: larger than all others, so such rows never take text from another.
 NO_ID = np.iinfo(np.int64).max
 
@@ -105,17 +109,22 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 def _pieces(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, length: int, shared: np.ndarray):
     """The runs with a shared anchor, and which of them are the same text.
 
+    In ``shared`` the lowest bit marks frequent anchors. Their runs are cut into single strings, each
+    with its own hash as its anchor, so that equal strings still have equal anchors.
+
     Returns the first start, number of strings, document number and anchor of each run; for each run
     the number of its distinct piece; and one run for each distinct piece with the smallest id."""
     start, count, text, anchor = _runs(data, bounds, length)
-    known = _among(anchor, shared)
+    known = _among(anchor, shared & ~np.uint64(1))
     start, count, text, anchor = start[known], count[known], text[known], anchor[known]
-    most = length - ANCHOR_BYTES + 1                             # longer runs only occur in periodic text
+    frequent = _among(anchor | np.uint64(1), shared)
+    most = np.where(frequent, 1, length - ANCHOR_BYTES + 1)      # longer runs only occur in periodic text
     parts = -(-count // most)
-    step = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * most
-    start, text, anchor = np.repeat(start, parts) + step, np.repeat(text, parts), np.repeat(anchor, parts)
-    count = np.minimum(np.repeat(count, parts) - step, most)
+    start, count, text, anchor, frequent, most, first = (np.repeat(x, parts) for x in (start, count, text, anchor, frequent, most, np.cumsum(parts) - parts))
+    step = (np.arange(len(first)) - first) * most
+    start, count = start + step, np.minimum(count - step, most)
     same = span_hashes(data, start, start + count + length - 1) if len(start) else np.zeros(0, np.uint64)
+    anchor = np.where(frequent, same & ~np.uint64(1), anchor)
     order = np.lexsort((ids[text], same, anchor))
     distinct = np.ones(len(order), bool)
     distinct[1:] = (same[order][1:] != same[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
@@ -137,7 +146,7 @@ def _by_bucket(anchor: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
         yield int(b), order[ends[b - 1] if b else 0:ends[b]]
 
 
-ASK = {"bucket": pa.int64(), "block": pa.int64(), "anchors": pa.binary()}
+ASK = {"bucket": pa.int64(), "block": pa.int64(), "anchors": pa.binary(), "counts": pa.binary()}
 SEND = {"bucket": pa.int64(), "block": pa.int64(), "bytes": pa.binary(), "counts": pa.binary(), "ids": pa.binary(), "anchors": pa.binary()}
 
 
@@ -152,24 +161,27 @@ def _report_anchors(length: int, buckets: int):
                 begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, int)
                 last = np.append(begins[1:], len(anchor)) - 1
                 several = (owner[begins] != owner[last]).astype(np.uint64) if len(begins) else np.zeros(0, np.uint64)
-                anchor = anchor[begins]
+                anchor, times = anchor[begins], (last - begins + 1).astype(np.uint32)
                 out = {c: [] for c in ASK}
                 for bucket, some in _by_bucket(anchor, buckets):
                     out["bucket"].append(bucket)
                     out["block"].append(block)
                     out["anchors"].append((anchor[some] | several[some]).tobytes())   # lowest bit: in several documents
+                    out["counts"].append(pa.compress(times[some].tobytes(), "zstd", asbytes=True))
                 yield _message(out, ASK)
     return run
 
 
 def _find_shared(table: pa.Table) -> pa.Table:
-    """Of each block's anchors, those that are in several documents."""
+    """Of each block's anchors, those that are in several documents; the lowest bit marks frequent ones."""
     each = [np.frombuffer(x.as_py(), np.uint64) for x in table["anchors"]]
+    times = np.concatenate([np.frombuffer(pa.decompress(x.as_py(), len(a) * 4, "zstd", asbytes=True), np.uint32) for x, a in zip(table["counts"], each)])
     every = np.concatenate(each)
-    plain = np.sort(every & ~np.uint64(1))
-    shared = np.sort(np.concatenate([plain[1:][plain[1:] == plain[:-1]], every[(every & np.uint64(1)) == 1] & ~np.uint64(1)]))
-    known = [(a & ~np.uint64(1))[_among(a & ~np.uint64(1), shared)].tobytes() for a in each]
-    return pa.table([table["bucket"], table["block"], pa.array(known, pa.binary())], list(ASK))
+    anchor, which = np.unique(every & ~np.uint64(1), return_inverse=True)
+    shared = (np.bincount(which) > 1) | (np.bincount(which, every & np.uint64(1)) > 0)
+    anchor |= (np.bincount(which, times) > FREQUENT).astype(np.uint64)
+    known = [anchor[w[shared[w]]].tobytes() for w in np.split(which, np.cumsum([len(a) for a in each])[:-1])]
+    return pa.table([table["bucket"], table["block"], pa.array(known, pa.binary())], ["bucket", "block", "anchors"])
 
 
 def _send_pieces(length: int, buckets: int):
@@ -289,7 +301,7 @@ def drop_shared_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.drop(*added).withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     packs = written(docs.mapInArrow(_pack, "block long, size long, rows binary"), "blocks")
     buckets = max(1, -(-(packs.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES))
-    asked = packs.select("block", "rows").mapInArrow(_report_anchors(length, buckets), "bucket long, block long, anchors binary")
+    asked = packs.select("block", "rows").mapInArrow(_report_anchors(length, buckets), "bucket long, block long, anchors binary, counts binary")
     shared = written(asked.groupBy("bucket").applyInArrow(_find_shared, "bucket long, block long, anchors binary")
                      .filter("length(anchors) > 0"), "shared_anchors").groupBy("block").agg(F.collect_list("anchors").alias("shared"))
     known = packs.select("block", "rows").join(shared, "block", "left")

@@ -10,10 +10,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.llm import byte_bpe
+from farelens.llm import byte_bpe, shared_passages
 from farelens.llm.components import components
 from farelens.llm.exact_dedup import exact_duplicates
 from farelens.llm.language_models import cross_entropy_difference
@@ -108,7 +109,29 @@ def test_near_copies(docs, rows):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
-def test_passages_of_earlier_documents_are_cut(docs, rows):
+def common_phrase_rows(n):
+    """Made-up texts with one phrase in all of them and different text around it; every tenth repeats the one before."""
+    around = [hashlib.sha256(str(i - (i % 10 == 9)).encode()).hexdigest() for i in range(n)]
+    return [(i, x[:32] + " the phrase that every one of these texts holds " + x[32:], None, "s", 1, "c") for i, x in enumerate(around)]
+
+
+def test_no_bucket_gets_all_text_around_a_common_phrase():
+    rows, buckets = common_phrase_rows(30_000), 16
+    table = pa.table({"doc_id": [i for i, *_ in rows], "text": [t for _, t, *_ in rows]})
+    packs = pa.Table.from_batches(shared_passages._pack(table.to_batches()))
+    asked = pa.Table.from_batches(shared_passages._report_anchors(50, buckets)(packs.to_batches()))
+    shared = [shared_passages._find_shared(asked.slice(i, 1))["anchors"][0].as_py() for i in range(len(asked))]
+    assert len(packs) == 1
+    sent = pa.Table.from_batches(shared_passages._send_pieces(50, buckets)(packs.append_column("shared", pa.array([shared])).to_batches()))
+    sizes = [len(x.as_py()) for x in sent["counts"]]
+    assert len(sizes) == buckets and max(sizes) < 2 * sum(sizes) / buckets
+
+
+@pytest.mark.parametrize("common", [0, 30_000])
+def test_passages_of_earlier_documents_are_cut(spark, docs, rows, common):
+    if common:
+        rows = common_phrase_rows(common)
+        docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     texts = sorted((i, (t or "").encode()) for i, t, *_ in rows)
     first = {}
     for i, text in texts:
