@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import byte_bpe, exact_dedup, language_models, line_dedup, near_duplicates, nearest, packing, quality, \
-    shared_passages, toxicity
+    shared_passages, spelling_variants, toxicity, vector_codes, web_archives
+from farelens.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,6 +84,25 @@ def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents"))
 
 
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back: its payload's size and digest, and the page
+    that holds the payload where it isn't repeated."""
+    path = scratch_path(spark, "web_archives")
+    web_archives.write_archives(_table(spark, folder, "pages"), path)
+    return web_archives.archived_pages(spark, path).drop("url")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codes, with the error this makes for it and for its label."""
+    return vector_codes.vector_codes(_table(spark, folder, "embeddings"))
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents seen three times or more, with the frequent word it is a variant of."""
+    runs = spelling_variants.noisy_runs(_table(spark, folder, "documents"))
+    return spelling_variants.spelling_variants(spelling_variants.frequent_words(runs))
+
+
 REPEATED_LINES_SQL = """
 WITH lines AS (
     SELECT doc_id, unnest(string_split(coalesce(text, ''), chr(10))) AS line,

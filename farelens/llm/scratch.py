@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from farelens.session import scratch_path
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written under the cluster's checkpoint folder and read back: computed once, and
     still there when the executors that made it are gone."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
