@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from farelens.llm.line_dedup import drop_repeated_lines
 from farelens.llm.near_duplicates import near_duplicates
 from farelens.llm.packing import pack
-from farelens.llm.scratch import written
 from farelens.llm.shared_passages import drop_shared_passages
 from farelens.llm.toxicity import toxicity_scores
+from farelens.session import written
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
