@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.components import components
-from farelens.llm.scratch import written
 from farelens.llm.text_arrays import blocks, mix, shingles
+from farelens.operators.components import components
+from farelens.session import written
 
 _FRACTION_BITS = 25
 

@@ -15,7 +15,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.llm import byte_bpe, shared_passages
-from farelens.llm.components import components
 from farelens.llm.exact_dedup import exact_duplicates
 from farelens.llm.language_models import cross_entropy_difference
 from farelens.llm.line_dedup import drop_repeated_lines
@@ -26,6 +25,7 @@ from farelens.llm.quality import quality_scores
 from farelens.llm.shared_passages import drop_shared_passages
 from farelens.llm.suffix_order import sorted_suffixes
 from farelens.llm.toxicity import toxicity_scores
+from farelens.operators.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines int, component_id string"
 
