@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelens.functions.text import named
+
 # The standard geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
@@ -129,3 +131,75 @@ def web_mercator_pixel(lon: Column | str, lat: Column | str, zoom: int, tile: in
     px = (lon + F.lit(180.0)) / F.lit(360.0) * F.lit(scale)
     py = (F.lit(1.0) - F.log(F.tan(rad) + F.lit(1.0) / F.cos(rad)) / F.lit(math.pi)) / F.lit(2.0) * F.lit(scale)
     return px, py
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Distance of two points in degrees along the surface of a sphere of the earth's mean radius."""
+    half_lat, half_lon = F.radians(lat2 - lat1) / 2, F.radians(lon2 - lon1) / 2
+    h = F.pow(F.sin(half_lat), F.lit(2)) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(half_lon), F.lit(2))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
+
+
+def unit_vector(lon: Column, lat: Column) -> list[Column]:
+    """A point in degrees as x, y and z on the unit sphere, where neither poles nor the date line are special."""
+    lon, lat = F.radians(lon), F.radians(lat)
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+
+# An encoded polyline writes each number as base-32 digits, lowest first, from '?' for 0; all but the
+# last digit of a number are raised by 32, which gives '_' to '~'.
+_POLYLINE_DIGITS = "".join(map(chr, range(ord("?"), ord("~") + 1)))
+_BASE_32 = "0123456789abcdefghijklmnopqrstuv" * 2
+
+
+def _running_totals(steps: Column, block: int = 64) -> Column:
+    """Sum of each number of an array and all before it. Arrays grow by copying, so totals are first
+    taken in short blocks, which keeps long arrays affordable."""
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / block).cast("int")), lambda b: F.slice(steps, b * block + 1, F.lit(block)))
+    none = F.array().cast("array<bigint>")
+
+    def last(totals: Column) -> Column:
+        return F.coalesce(F.try_element_at(totals, F.lit(-1)), F.lit(0).cast("long"))
+
+    def joined(inner: Column, ends: Column) -> Column:
+        return F.flatten(F.transform(F.arrays_zip(inner.alias("totals"), F.slice(ends, F.lit(1), F.size(inner)).alias("start")),
+                                     lambda b: F.transform(b["totals"], lambda total: total + b["start"])))
+
+    inner = F.transform(blocks, lambda b: F.aggregate(b, none, lambda done, step: F.concat(done, F.array(last(done) + step))))
+    return F.when(F.size(steps) > 0, named(inner, lambda inner: joined(inner, F.aggregate(
+        inner, F.array(F.lit(0).cast("long")), lambda done, b: F.concat(done, F.array(last(done) + last(b))))))).otherwise(none)
+
+
+def decode_polyline(text: Column | str, decimals: int = 5) -> Column:
+    """Vertices of an encoded polyline as an array of [longitude, latitude]; null for text that isn't one."""
+    text = _col(text)
+    numbers = F.transform(F.regexp_extract_all(text, F.lit("[_-~]*[?-^]"), F.lit(0)),
+                          lambda n: F.conv(F.reverse(F.translate(n, _POLYLINE_DIGITS, _BASE_32)), 32, 10).cast("long"))
+    steps = F.transform(numbers, lambda n: F.shiftright(n, 1).bitwiseXOR(-n.bitwiseAND(F.lit(1))))
+    scale = float(10 ** decimals)
+
+    def every_other(steps: Column, start: int) -> Column:
+        return named(F.filter(steps, lambda _, i: i % 2 == start), lambda own: _running_totals(own))
+
+    points = named(steps, lambda s: F.when(F.size(s) % 2 == 0, F.zip_with(
+        every_other(s, 1), every_other(s, 0), lambda x, y: F.array(x / scale, y / scale))))
+    return F.when(~text.rlike("[^?-~]") & ~text.rlike("[_-~]$"), points)
+
+
+def path_points(path: Column | str, line_type: Column) -> Column:
+    """Vertices as an array of [longitude, latitude], from a path that is a JSON list of such pairs or an
+    encoded polyline, as ``line_type`` says. Null for another type or an unreadable path."""
+    path = _col(path)
+    pairs = F.from_json(path, "array<array<double>>")
+    complete = F.forall(pairs, lambda p: F.get(p, F.lit(0)).isNotNull() & F.get(p, F.lit(1)).isNotNull())
+    return F.when(line_type == "json", F.when(complete, pairs)).when(line_type == "polyline", decode_polyline(path))
+
+
+def path_length_km(points: Column) -> Column:
+    """Length of a path over its vertices in order; 0 for a single one."""
+    start = F.struct(F.get(points, F.lit(0)).alias("at"), F.lit(0.0).alias("km"))
+    return F.aggregate(points, start, lambda way, p: F.struct(
+        p.alias("at"), (way["km"] + great_circle_km(way["at"][0], way["at"][1], p[0], p[1])).alias("km")), lambda way: way["km"])

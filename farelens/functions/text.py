@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HEX_DIGITS = "0123456789abcdef"
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once for each row. Functions on arrays would otherwise compute an
+    expression again at each place that mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

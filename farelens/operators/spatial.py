@@ -3,17 +3,24 @@ or geohash lists) to one row per vertex carrying the row's other columns."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType
 
-from farelens.functions.geo import geohash_box
+from farelens.functions.geo import geohash_box, path_points
 
 # 'lat, lon' or 'lat, lon, altitude' in decimal degrees; the altitude is in km unless it
 # ends with 'm' (metres).
-POINT_TEXT = r"^\s*([-+]?\d+(?:\.\d+)?)\s*,\s*([-+]?\d+(?:\.\d+)?)\s*(?:,\s*([-+]?\d+(?:\.\d+)?)\s*(km|m)?)?\s*$"
+POINT_TEXT = r"^\s*([-+]?\d+(?:\.\d+)?)\s*,\s*([-+]?\d+(?:\.\d+)?)\s*(?:,\s*([-+]?\d+(?:\.\d+)?)\s*(m)?)?\s*$"
+
+
+def read_point(text: Column, reverse: bool = False) -> Column:
+    """``struct(lon, lat, altitude_km)`` from text like 'lat, lon' or 'lat, lon, altitude' ('lon, lat' with
+    ``reverse``); null for null and any other text."""
+    part = [F.regexp_extract(text, POINT_TEXT, i) for i in range(1, 5)]
+    lat, lon = (part[1], part[0]) if reverse else part[:2]
+    altitude = part[2].try_cast("double") / F.when(part[3] == "m", 1000.0).otherwise(1.0)
+    return F.when(text.rlike(POINT_TEXT), F.struct(
+        lon.try_cast("double").alias("lon"), lat.try_cast("double").alias("lat"), altitude.alias("altitude_km")))
 
 
 def parse_points(df: DataFrame, spec: str, keep: list[str] | None = None, drop_nulls: bool = True,
@@ -22,45 +29,11 @@ def parse_points(df: DataFrame, spec: str, keep: list[str] | None = None, drop_n
     'lat, lon' (or 'lon, lat' with ``reverse``). Null text is dropped (or kept as nulls);
     any other text that is not decimal degrees stops the job."""
     s = F.col(spec)
-    ok = s.rlike(POINT_TEXT)
-    first = F.regexp_extract(s, POINT_TEXT, 1).cast("double")
-    second = F.regexp_extract(s, POINT_TEXT, 2).cast("double")
-    lat, lon = (second, first) if reverse else (first, second)
-    alt_text = F.regexp_extract(s, POINT_TEXT, 3)
-    unit = F.regexp_extract(s, POINT_TEXT, 4)
-    alt = F.when(alt_text != "", alt_text.cast("double") / F.when(unit == "m", F.lit(1000.0)).otherwise(F.lit(1.0)))
-    checked = F.when(s.isNull() | ok, F.lit(True)).otherwise(
+    point = read_point(s, reverse)
+    checked = F.when(s.isNull() | point.isNotNull(), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("not a decimal-degree point: "), s)).cast("boolean"))
     rows = df.filter(s.isNotNull()) if drop_nulls else df
-    return rows.filter(checked).select(*(keep or []), lon.alias("lon"), lat.alias("lat"), alt.alias("altitude_km"))
-
-
-def _decode_polyline(text: str | None, precision: int = 5) -> list[list[float]] | None:
-    if text is None:
-        return None
-    coords, idx, lat, lng, factor = [], 0, 0, 0, 10 ** precision
-    while idx < len(text):
-        deltas = []
-        for _ in range(2):
-            shift, result = 0, 0
-            while True:
-                b = ord(text[idx]) - 63
-                idx += 1
-                result |= (b & 0x1F) << shift
-                shift += 5
-                if b < 0x20:
-                    break
-            deltas.append(~(result >> 1) if result & 1 else result >> 1)
-        lat += deltas[0]
-        lng += deltas[1]
-        coords.append([lng / factor, lat / factor])
-    return coords
-
-
-@pandas_udf(ArrayType(ArrayType(DoubleType())))
-def decode_polyline(texts: pd.Series) -> pd.Series:
-    """Encoded polylines (precision 5) to [lon, lat] vertex lists."""
-    return texts.map(_decode_polyline)
+    return rows.filter(checked).select(*(keep or []), *[point[c].alias(c) for c in ("lon", "lat", "altitude_km")])
 
 
 def path_vertices(df: DataFrame, col: str, line_type: str = "json", reverse: bool = False) -> DataFrame:
@@ -75,13 +48,9 @@ def path_vertices(df: DataFrame, col: str, line_type: str = "json", reverse: boo
         out = cells.select(*others, "vertex", ((box["west"] + box["east"]) / 2).alias("lon"),
                            ((box["south"] + box["north"]) / 2).alias("lat"))
     else:
-        if line_type == "json":
-            pts: Column = F.from_json(c, "array<array<double>>")
-        elif line_type == "polyline":
-            pts = decode_polyline(c)
-        else:
+        if line_type not in ("json", "polyline"):
             raise ValueError("line_type must be json, polyline or geohash")
-        out = df.select(*others, F.posexplode(pts).alias("vertex", "__p")) \
+        out = df.select(*others, F.posexplode(path_points(c, F.lit(line_type))).alias("vertex", "__p")) \
             .select(*others, "vertex", F.col("__p")[0].alias("lon"), F.col("__p")[1].alias("lat"))
     if reverse:
         out = out.select(*others, "vertex", F.col("lat").alias("lon"), F.col("lon").alias("lat"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.temporal import time_bucket
+from farelens.session import written
 
 
 def complete_grid(df: DataFrame, time: str, key: str, fill: dict) -> DataFrame:
@@ -226,3 +227,27 @@ def holiday_window(facts: DataFrame, time: str, calendar: DataFrame, name_col: s
     return days.join(counts, "day", "left").select(
         "day", F.datediff("day", h).cast("int").alias("offset_days"),
         F.coalesce("bookings", F.lit(0)).cast("long").alias("bookings"))
+
+
+def weekly_trend(df: DataFrame, series: str, time: str, value: str, weeks_back: int) -> DataFrame:
+    """One row per series, null included, with a sparkline and two weeks compared.
+
+    ``latest`` and ``earlier`` count rows in the last week of the table (weeks start on Monday) and ``weeks_back``
+    weeks before it; ``share_latest`` and ``share_earlier`` are their parts of all rows of that week, null for an
+    empty week. ``medians`` holds the exact median of ``value`` for each week from the table's first to its
+    last, null where a series has none, so all arrays are equally long and cover the same weeks.
+    """
+    week = F.trunc(time, "week").alias("week")
+    cells = written(df.filter(F.col(time).isNotNull()).groupBy(series, week).agg(
+        F.count(F.lit(1)).alias("n"), F.median(F.col(value).cast("double")).alias("median")), "weekly_cells")
+    first, last = (F.lit(day).cast("date") for day in cells.agg(F.min("week"), F.max("week")).first())
+    counts = [F.sum(F.when(F.col("week") == at, F.col("n")).otherwise(0)).alias(name)
+              for name, at in (("latest", last), ("earlier", F.date_sub(last, 7 * weeks_back)))]
+    totals = cells.agg(*counts).first()
+    rows = cells.groupBy(series).agg(*counts, F.map_from_entries(F.collect_list(F.struct("week", "median"))).alias("by_week"))
+    shares = [(F.col(name) / F.lit(totals[name] or None).cast("long")).alias(f"share_{name}") for name in ("latest", "earlier")]
+    axis = F.sequence(first, last, F.expr("interval 7 days"))
+    out = rows.select(series, "latest", "earlier", (F.col("latest") - F.col("earlier")).alias("diff"), *shares,
+                      F.transform(axis, lambda w: F.try_element_at("by_week", w)).alias("medians"))
+    return out.select(series, "latest", "earlier", "diff", "share_latest", "share_earlier",
+                      (F.col("share_latest") - F.col("share_earlier")).alias("share_change"), "medians")

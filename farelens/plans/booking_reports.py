@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from farelens.operators import aggregates as agg
 from farelens.operators import filters as flt
+from farelens.operators.components import components
+from farelens.operators.timeseries import weekly_trend
+from farelens.session import written
 from farelens.sources import tables
 
 UTC = dt.timezone.utc
@@ -499,3 +502,80 @@ SELECT supplier_name, count(*) AS refunds, sum(profit_vnd) AS refund_vnd, sum(pr
        min(profit_vnd) AS largest_refund_vnd
 FROM bookings WHERE profit_vnd < 0 GROUP BY supplier_name
 """
+
+
+def customer_identity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids that belong to one person, as they share an e-mail address or phone number with each other
+    or through others, with the smallest of them and the number of each id's bookings."""
+    b = tables.bookings(spark, folder)
+    digits = F.regexp_replace(F.regexp_replace("phone", "[^0-9]", ""), "^84", "0")
+    contacts = F.array(F.concat(F.lit("email "), F.nullif(F.lower(F.trim("email")), F.lit(""))),
+                       F.concat(F.lit("phone "), F.nullif(digits, F.lit(""))))
+    # A contact is a node of its own, so a shared one needs one link for each customer, not for each pair.
+    # The names sort customers first, which makes the smallest customer id name the group.
+    customer = F.concat(F.lit("customer "), "customer_id")
+    links = b.select(customer.alias("a"), F.explode(contacts).alias("b")).filter("b is not null").distinct()
+    groups = components(links).filter(F.col("node").startswith("customer ")).select(
+        F.expr("substr(node, 10)").alias("customer_id"), F.expr("substr(component, 10)").alias("person_id"))
+    customers = b.groupBy("customer_id").agg(F.count(F.lit(1)).alias("bookings"))
+    people = written(customers.join(groups, "customer_id", "left").withColumn("person_id", F.coalesce("person_id", "customer_id")), "people")
+    sizes = written(people.groupBy("person_id").agg(F.count(F.lit(1)).alias("person_ids")), "people_sizes")
+    return people.join(sizes, "person_id").select("customer_id", "person_id", "person_ids", "bookings")
+
+
+CUSTOMER_IDENTITY_MERGE_SQL = """
+WITH RECURSIVE contact AS (
+  SELECT DISTINCT customer_id, c FROM (
+    SELECT customer_id, 'e' || nullif(lower(trim(email, ' ')), '') AS c FROM bookings UNION ALL
+    SELECT customer_id, 'p' || nullif(regexp_replace(regexp_replace(phone, '[^0-9]', '', 'g'), '^84', '0'), '') FROM bookings) WHERE c IS NOT NULL),
+link AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM contact a JOIN contact b USING (c) WHERE a.customer_id <> b.customer_id),
+reach(a, b) AS (SELECT DISTINCT customer_id, customer_id FROM bookings UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+person AS (SELECT a AS customer_id, min(b) AS person_id, count(*) AS person_ids FROM reach GROUP BY a)
+SELECT customer_id, person_id, person_ids, count(*) AS bookings FROM bookings JOIN person USING (customer_id) GROUP BY ALL
+"""
+
+
+def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the customers whose first booking fell in a month, how many book in each month after it."""
+    month = F.trunc("booked_at", "month").alias("month")
+    active = tables.bookings(spark, folder).select("customer_id", month).distinct()
+    months = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counted = written(months.select("cohort_month", F.explode("months").alias("month"))
+                      .groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("active")), "cohort_months")
+    last = counted.agg(F.max(F.add_months("cohort_month", F.col("months_later")))).scalar()
+    cohorts = counted.filter("months_later = 0").select("cohort_month", F.col("active").alias("cohort_size")).withColumn(
+        "months_later", F.explode(F.sequence(F.lit(0), F.months_between(last, "cohort_month").cast("int"))))
+    return cohorts.join(counted, ["cohort_month", "months_later"], "left").fillna(0, "active").select(
+        "cohort_month", "months_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', booked_at) AS DATE) AS month FROM bookings),
+f AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM m),
+c AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT c.*, unnest(range(0, datediff('month', cohort_month, (SELECT max(month) FROM m)) + 1)) AS months_later FROM c)
+SELECT g.cohort_month, CAST(months_later AS INTEGER) AS months_later, cohort_size, count(f.customer_id) AS active, count(f.customer_id) / cohort_size AS retention
+FROM g LEFT JOIN f ON f.cohort_month = g.cohort_month AND datediff('month', f.cohort_month, f.month) = months_later GROUP BY 1, 2, 3
+"""
+
+
+def supplier_trend_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier: bookings of the latest week against four weeks earlier, their shares of each week's total, and
+    the median price of every week."""
+    return weekly_trend(tables.bookings(spark, folder), "supplier_name", "booked_at", "total_usd", 4).withColumnRenamed("medians", "median_usd")
+
+
+SUPPLIER_TREND_TABLE_SQL = """
+WITH b AS (SELECT supplier_name, total_usd, CAST(date_trunc('week', booked_at) AS DATE) AS w FROM bookings),
+t AS (SELECT min(w) AS first, max(w) AS last, count(*) FILTER (w = (SELECT max(w) FROM b)) AS latest,
+             count(*) FILTER (w = (SELECT max(w) FROM b) - 28) AS earlier FROM b),
+s AS (SELECT supplier_name, count(*) FILTER (w = t.last) AS latest, count(*) FILTER (w = t.last - 28) AS earlier FROM b, t GROUP BY 1),
+m AS (SELECT supplier_name, w, median(total_usd::DOUBLE) AS med FROM b GROUP BY ALL),
+g AS (SELECT s.supplier_name, x.w, m.med FROM s CROSS JOIN (SELECT CAST(unnest(generate_series(first, last, INTERVAL 7 DAY)) AS DATE) AS w FROM t) x
+      LEFT JOIN m ON m.supplier_name IS NOT DISTINCT FROM s.supplier_name AND m.w = x.w),
+a AS (SELECT supplier_name, list(med ORDER BY w) AS median_usd FROM g GROUP BY 1)
+SELECT s.supplier_name, s.latest, s.earlier, s.latest - s.earlier AS diff, s.latest / t.latest AS share_latest,
+       s.earlier / nullif(t.earlier, 0) AS share_earlier, s.latest / t.latest - s.earlier / nullif(t.earlier, 0) AS share_change, median_usd
+FROM s JOIN a ON a.supplier_name IS NOT DISTINCT FROM s.supplier_name, t
+"""

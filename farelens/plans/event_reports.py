@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelens.functions.addresses import most_specific_network
 from farelens.functions.temporal import time_bucket
 from farelens.functions.text import ipv4_text
 from farelens.operators import aggregates as agg
@@ -528,3 +529,16 @@ SELECT date_trunc('day', event_ts) AS day, event_type, count(*) AS events,
        count(*) FILTER (WHERE booking_ref IN (SELECT booking_id FROM k)) / count(*) AS match_share
 FROM u GROUP BY ALL
 """
+
+
+def traffic_per_network(events: DataFrame, address: str, networks: DataFrame) -> DataFrame:
+    """Events, sessions and errors per known network, and ``other`` for the rest. ``address`` names a column of
+    IPv4 or IPv6 text in ``events``; an event counts for its most specific network only, and once however
+    often it was delivered. ``networks`` has one text column ``network``."""
+    placed = most_specific_network(events.select("event_id", "session_id", "event_type", address), address, networks, "network")
+    is_error = F.lower("event_type") == "error"
+    counted = placed.groupBy(F.coalesce("network", F.lit("other")).alias("network")).agg(
+        F.count_distinct("event_id").alias("events"), F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct(F.when(is_error, F.col("event_id"))).alias("errors"))
+    named = networks.select("network").unionByName(networks.sparkSession.createDataFrame([("other",)], "network string"))
+    return named.join(counted, "network", "left").fillna(0)

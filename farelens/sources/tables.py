@@ -70,3 +70,7 @@ def service_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 def annotations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "annotations")
+
+
+def trip_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "trip_tracks")
