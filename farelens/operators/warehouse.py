@@ -237,26 +237,23 @@ def fact_sale(measures: DataFrame, dims: Dimensions) -> DataFrame:
 def lookup_report(measures: DataFrame, dims: Dimensions) -> DataFrame:
     """Per lookup: rows it drops (null or unmatched key), rows whose key matches more than
     one dimension row, and the number of such repeated dimension keys, measured on the
-    measures before any lookup. Fact rows are counted per key value first, so each check
-    joins two aggregates rather than every fact row."""
-    tables = _lookup_tables(dims)
-    out = None
-    for name, fact_key, attr, _key, _alias in LOOKUPS:
-        dim = tables[name]
-        if dim is None:
-            continue
-        keys = dim.filter(F.col(attr).isNotNull()).groupBy(F.col(attr).alias("__dk")).agg(
-            F.count(F.lit(1)).alias("__n"))
-        facts = measures.groupBy(F.col(fact_key).alias("__fk")).agg(F.count(F.lit(1)).alias("__rows"))
-        joined = facts.join(keys, F.col("__fk") == F.col("__dk"), "left")
-        part = joined.agg(
-            F.coalesce(F.sum(F.when(F.col("__n").isNull(), F.col("__rows"))), F.lit(0)).alias("dropped_rows"),
-            F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__rows"))), F.lit(0)).alias("rows_with_repeated_key"),
-        ).select(F.lit(name).alias("lookup"), F.lit(fact_key).alias("fact_column"), "dropped_rows",
-                 "rows_with_repeated_key",
-                 keys.filter(F.col("__n") > 1).agg(F.count(F.lit(1))).scalar().alias("repeated_keys"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    measures before any lookup. The keys of all lookups are counted in one pass over the measures,
+    so the check joins counts, not fact rows."""
+    tables = {name: dim for name, dim in _lookup_tables(dims).items() if dim is not None}
+    keys = F.array(*[F.struct(F.lit(name).alias("lookup"), F.lit(fact_key).alias("fact_column"), F.col(fact_key).cast("string").alias("key"))
+                     for name, fact_key, *_ in LOOKUPS if name in tables])
+    facts = measures.select(F.inline(keys)).groupBy("lookup", "fact_column", "key").agg(F.count(F.lit(1)).alias("rows"))
+    known = None
+    for name, _, attr, *_ in LOOKUPS:
+        if name in tables:
+            part = tables[name].filter(F.col(attr).isNotNull()).select(F.lit(name).alias("lookup"), F.col(attr).cast("string").alias("key"))
+            known = part if known is None else known.unionByName(part)
+    known = known.groupBy("lookup", "key").agg(F.count(F.lit(1)).alias("n"))
+    repeated = known.groupBy("lookup").agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
+    return facts.join(known, ["lookup", "key"], "left").groupBy("lookup", "fact_column").agg(
+        F.coalesce(F.sum(F.when(F.col("n").isNull(), F.col("rows"))), F.lit(0)).alias("dropped_rows"),
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("rows"))), F.lit(0)).alias("rows_with_repeated_key")) \
+        .join(repeated, "lookup", "left").fillna(0, "repeated_keys")
 
 
 def driver_report(reports: DataFrame) -> DataFrame:

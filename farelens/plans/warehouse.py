@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators import warehouse as wh
-from farelens.session import scratch_path
+from farelens.session import scratch_path, written
 from farelens.sources import tables
 
 # Loose UTC pickup text parsed the same way as the library: y-M-d H:m:s, optional T and Z.
@@ -123,18 +123,7 @@ SELECT CAST(CAST(y AS VARCHAR) || CAST(m AS VARCHAR) || CAST(d AS VARCHAR) AS IN
 """
 
 
-def dim_supplier_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Supplier dimension after merging new (type, name) pairs from the bookings.
-
-    The merged dimension is written to a fresh folder and read back, so the result
-    replaces the old dimension without ever overwriting a path that is being read.
-    """
-    merged = wh.merge_suppliers(tables.supplier_registry(spark, folder), tables.bookings(spark, folder))
-    target = scratch_path(spark, "dim_supplier")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
+# Supplier types and names not yet in the registry get ids above its largest.
 DIM_SUPPLIER_MERGE_SQL = """
 WITH pairs AS (SELECT DISTINCT supplier_type AS supplierType, supplier_name AS supplierName FROM bookings
                WHERE supplier_type IS NOT NULL AND supplier_name IS NOT NULL),
@@ -182,9 +171,10 @@ def fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     bookings = tables.bookings(spark, folder)
     reports = tables.driver_reports(spark, folder)
     dims = wh.build_dimensions(bookings, reports, tables.supplier_registry(spark, folder))
-    measures = wh.sale_measures(wh.booking_report_pairs(bookings, reports))
+    pairs = written(wh.booking_report_pairs(bookings, reports), "booking_reports")
+    measures = wh.sale_measures(pairs)
     d = wh.Dimensions(dims["dim_location"], dims["dim_supplier"], dims["dim_customer"],
-                      dims["dim_booking"], dims["dim_vehicle"])
+                      wh.dim_booking_from_pairs(pairs), dims["dim_vehicle"])
     wh.lookup_report(measures, d).write.mode("overwrite").parquet(scratch_path(spark, "fact_sale_lookups"))
     d.booking = None
     return wh.fact_sale(measures, d)

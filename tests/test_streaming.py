@@ -55,19 +55,65 @@ def test_landing_is_exactly_once_across_restart_and_replay(spark, work):
     assert first[7] == base + dt.timedelta(minutes=7, seconds=1) and first[11] == base + dt.timedelta(minutes=11, seconds=30)
 
 
-def test_windowed_counts_resume(spark, work):
+def _replay_last_batch(ckpt):
+    """Forget the last commit, so the next run processes that batch again."""
+    last = max(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    for path in (last, os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")):
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def _resumed(spark, work, parts, job, schema=SCHEMA):
+    """Run ``job`` after each part has landed, and once more with the last batch of each run forgotten."""
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        for again in range(2):
+            job(jobs.read_landed(spark, f"{work}/landing", spark.createDataFrame([], schema).schema, 1), f"{work}/sink", f"{work}/ckpt")
+            if not again:
+                _replay_last_batch(f"{work}/ckpt")
+    return spark.read.parquet(f"{work}/sink").collect()
+
+
+def test_closed_windows_are_written_once(spark, work):
     base = dt.datetime(2024, 1, 1)
-    landing = f"{work}/landing"
-    schema = spark.createDataFrame([], SCHEMA).schema
-    rows = _events(base, range(0, 40))
-    rows += [(100, base, base + dt.timedelta(days=2), "s9", "OPEN_APP", "ios")]  # too late: dropped
-    _land(spark, landing, rows[:20])
-    jobs.windowed_event_counts(jobs.read_landed(spark, landing, schema, 1), f"{work}/sink", f"{work}/ckpt")
-    _land(spark, landing, rows[20:] + _events(base, range(30, 40), delay_s=5))
-    jobs.windowed_event_counts(jobs.read_landed(spark, landing, schema, 1), f"{work}/sink", f"{work}/ckpt")
-    got = {r.window_start: r.events for r in jobs.read_latest_version(spark, f"{work}/sink").collect()}
-    want = {base + dt.timedelta(minutes=15 * k): min(15, 40 - 15 * k) for k in range(3)}
-    assert got == want
+    rows = _events(base, range(0, 40)) + [(100, base, base + dt.timedelta(days=2), "s9", "OPEN_APP", "ios")]  # too late: dropped
+    later = _events(base + dt.timedelta(days=5), [200])
+    got = _resumed(spark, work, [rows[:20], rows[20:] + _events(base, range(30, 40), delay_s=5), later], jobs.windowed_event_counts)
+    assert sorted((r.window_start, r.event_type, r.events) for r in got) == [(base + dt.timedelta(minutes=15 * k), "open_app", n) for k, n in enumerate([15, 15, 10])]
+
+
+def test_alerts_keep_their_grace_period_across_runs(spark, work):
+    base = dt.datetime(2024, 1, 1)
+
+    def errors(hour, n=5, first=0):
+        return [(hour * 100 + i, base + dt.timedelta(hours=hour, minutes=i), base + dt.timedelta(hours=hour, minutes=i, seconds=1), "s", "error", "ios")
+                for i in range(first, n)]
+
+    # A fifth error of hour 1 arrives only after hours 2 and 3; hours 4 and 80 lie outside the grace period of hour 1.
+    parts = [errors(0, 4) + errors(1, 4), errors(2) + errors(3, 7) + errors(1, 5, 4), errors(4, 6), errors(80), errors(81), errors(300, 1)]
+    got = _resumed(spark, work, parts, jobs.monitor_error_alerts)
+    assert sorted((r.window_start, r.errors) for r in got) == [(base + dt.timedelta(hours=h), n) for h, n in ((1, 5), (4, 6), (80, 5))]
+
+
+def test_quotes_without_a_booking(spark, work):
+    base, ids = dt.datetime(2024, 1, 1), iter(range(1000))
+
+    def event(session, kind, minute, amount=None, delay_h=0.0):
+        at = base + dt.timedelta(minutes=minute)
+        return next(ids), session, kind, at, at + dt.timedelta(hours=delay_h), amount
+
+    booked_late = event("late booking", "book", 20, delay_h=20)
+    first = [event("open", "Quote", 0, 5.0), event("open", "quote", 0, 7.0), event("open", "quote", 1, 90.0), event("open", "book", 31),
+             event("in time", "quote", 0, 1.0), event("in time", "BOOK", 30), event("late booking", "quote", 0, 1.0), event("no quote", "book", 3),
+             event("booked before", "book", 4), event("booked before", "quote", 5), event("too late", "quote", 0, 2.0), event("earlier quote", "quote", 50, 3.0),
+             event("earlier quote", "book", 60)]
+    second = [booked_late, booked_late, event("too late", "book", 10, delay_h=25), event("earlier quote", "quote", 10, 4.0, delay_h=22)]
+    third = [event("clock", "open_app", 3 * 1440)]
+    fourth = [event("in time", "quote", 3 * 1440 + 1, 8.0), event("open", "quote", 3 * 1440 + 1, 8.0), event("clock", "open_app", 9 * 1440)]
+    schema = "event_id long, session_id string, event_type string, event_ts timestamp, received_at timestamp, amount_vnd double"
+    got = _resumed(spark, work, [first, second, third, fourth], jobs.abandoned_quotes, schema)
+    assert sorted((r.session_id, (r.quoted_at - base).total_seconds() / 60, r.amount_vnd) for r in got) == [
+        ("booked before", 5, None), ("earlier quote", 10, 4.0), ("open", 0, 7.0), ("too late", 0, 2.0)]
 
 
 def test_distinct_customer_estimates_within_five_percent(spark, sf):

@@ -3,9 +3,14 @@ repeatable, and report constraint violations."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 from farelens.plans import warehouse as q
 from farelens.plans import warehouse_jobs as jobs
 from farelens.session import scratch_path
+from farelens.sources import tables
 
 
 def _counts(df):
@@ -19,7 +24,7 @@ def test_dimension_and_fact_loads_match_queries_and_repeat(spark, odd):
     assert first["dim_location"] == q.dim_location(spark, odd).count()
     assert first["dim_customer"] == q.dim_customer(spark, odd).count()
     assert first["dim_booking"] == q.dim_booking(spark, odd).count()
-    assert first["dim_supplier"] == q.dim_supplier_merge(spark, odd).count()
+    assert first["dim_supplier"] == jobs.dim_supplier_merge(spark, odd).count()
     assert facts["fact_sale"] == q.fact_sale(spark, odd).count()
     assert facts["driver_report"] == q.driver_report(spark, odd).count()
     ids_before = sorted(jobs.read_warehouse_table(spark, root, "dim_supplier").collect())
@@ -36,3 +41,31 @@ def test_constraint_report_has_one_row_per_check(spark, sf):
     assert by[("dim_location", "key", "RegionID")] == 0
     assert by[("dim_location", "unique", "Region")] == 0
     assert all(v >= 0 for v in by.values())
+
+
+def test_a_load_that_stops_halfway_is_never_read(spark, odd, monkeypatch):
+    root = scratch_path(spark, "wh-test")
+    extracts = tables.bookings(spark, odd), tables.driver_reports(spark, odd), tables.supplier_registry(spark, odd)
+    counts = _counts(jobs.load_warehouse(*extracts, root))
+    assert counts["fact_sale"] == q.fact_sale(spark, odd).count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    few = extracts[0].limit(3), *extracts[1:]
+    with monkeypatch.context() as m:
+        m.setattr(jobs.wh, "driver_report", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.load_warehouse(*few, root)
+    assert {n: jobs.read_warehouse_table(spark, root, n).count() for n in counts} == counts
+    jobs.load_warehouse(*few, root)
+    assert jobs.read_warehouse_table(spark, root, "dim_customer").count() <= 3
+    assert jobs.read_warehouse_table(spark, root, "dim_supplier").count() == counts["dim_supplier"]
+
+
+def test_a_table_keeps_its_definition(spark):
+    root = scratch_path(spark, "wh-test")
+    rows = spark.createDataFrame([("Hue", 1, "x")], "Region string, RegionID short, note string")
+    assert jobs.write_version(rows, root, "dim_location", 1).dtypes == [("RegionID", "int"), ("Region", "string")]
+    with pytest.raises(AnalysisException):
+        jobs.write_version(rows.withColumn("RegionID", F.array("RegionID")), root, "dim_location", 2)
