@@ -92,36 +92,43 @@ def _add_months(d: dt.datetime, months: int) -> dt.datetime:
     return d.replace(year=y, month=m, day=day)
 
 
-def relative_period(as_of: dt.datetime, n: int, unit: str, calendar: bool = False) -> tuple[dt.datetime, dt.datetime]:
-    """Bounds of a relative period ending at ``as_of``.
+UNIT_DAYS, UNIT_MONTHS = {"day": 1, "week": 7}, {"month": 1, "quarter": 3, "year": 12}
 
-    Without ``calendar``: the last ``n`` units, ``[as_of - n units, as_of)``. With it:
-    the ``n``-th previous whole calendar unit (``n=1``: the previous week, month or year).
+
+def _moved(at: dt.datetime, n: int, unit: str) -> dt.datetime:
+    if unit in UNIT_DAYS:
+        return at + dt.timedelta(days=n * UNIT_DAYS[unit])
+    if unit in UNIT_MONTHS:
+        return _add_months(at, n * UNIT_MONTHS[unit])
+    raise ValueError(f"unknown unit {unit!r}")
+
+
+def unit_start(at: dt.datetime, unit: str) -> dt.datetime:
+    """Start of the calendar day, week (Monday), month, quarter or year that holds ``at``."""
+    day = at.replace(hour=0, minute=0, second=0, microsecond=0)
+    if unit in UNIT_DAYS:
+        return day - dt.timedelta(days=day.weekday() if unit == "week" else 0)
+    if unit not in UNIT_MONTHS:
+        raise ValueError(f"unknown unit {unit!r}")
+    months = UNIT_MONTHS[unit]
+    return day.replace(day=1, month=(day.month - 1) // months * months + 1)
+
+
+def relative_period(as_of: dt.datetime, n: int, unit: str, calendar: bool = False,
+                    shift: dt.timedelta = dt.timedelta()) -> tuple[dt.datetime, dt.datetime]:
+    """Bounds of a period relative to ``as_of``, start inclusive and end exclusive.
+
+    Without ``calendar``: the last ``n`` units before ``as_of``, or the next ones after it for a
+    negative ``n``. With it: the ``n``-th previous whole calendar unit (``n=1``: the previous week, month,
+    quarter or year; 0: the current one; -1: the next). ``shift`` moves the period back in time.
     """
     unit = unit.rstrip("s")
-    if not calendar:
-        if unit == "day":
-            return as_of - dt.timedelta(days=n), as_of
-        if unit == "week":
-            return as_of - dt.timedelta(weeks=n), as_of
-        if unit == "month":
-            return _add_months(as_of, -n), as_of
-        if unit == "quarter":
-            return _add_months(as_of, -3 * n), as_of
-        if unit == "year":
-            return _add_months(as_of, -12 * n), as_of
-        raise ValueError(f"unknown unit {unit!r}")
-    midnight = as_of.replace(hour=0, minute=0, second=0, microsecond=0)
-    if unit == "week":
-        start_this = midnight - dt.timedelta(days=midnight.weekday())
-        return start_this - dt.timedelta(weeks=n), start_this - dt.timedelta(weeks=n - 1)
-    if unit == "month":
-        start_this = midnight.replace(day=1)
-        return _add_months(start_this, -n), _add_months(start_this, -n + 1)
-    if unit == "year":
-        start_this = midnight.replace(month=1, day=1)
-        return _add_months(start_this, -12 * n), _add_months(start_this, -12 * (n - 1))
-    raise ValueError(f"unknown calendar unit {unit!r}")
+    if calendar:
+        start = unit_start(as_of, unit)
+        bounds = _moved(start, -n, unit), _moved(start, 1 - n, unit)
+    else:
+        bounds = sorted((as_of, _moved(as_of, -n, unit)))
+    return bounds[0] - shift, bounds[1] - shift
 
 
 def sql_predicate(where: str) -> Column:

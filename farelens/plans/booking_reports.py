@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.functions.temporal import parse_utc_time
 from farelens.operators import aggregates as agg
 from farelens.operators import filters as flt
 from farelens.operators.components import components
 from farelens.operators.timeseries import weekly_trend
+from farelens.plans.warehouse import PICKUP_UTC_SQL
 from farelens.session import written
 from farelens.sources import tables
 
@@ -579,3 +581,36 @@ SELECT s.supplier_name, s.latest, s.earlier, s.latest - s.earlier AS diff, s.lat
        s.earlier / nullif(t.earlier, 0) AS share_earlier, s.latest / t.latest - s.earlier / nullif(t.earlier, 0) AS share_change, median_usd
 FROM s JOIN a ON a.supplier_name IS NOT DISTINCT FROM s.supplier_name, t
 """
+
+
+AS_OF = _ts(2024, 5, 15)
+OUTLOOK = {
+    "next_7_days": flt.relative_period(AS_OF, -7, "day"),
+    "next_7_days_shifted": flt.relative_period(AS_OF, -7, "day", shift=dt.timedelta(days=28)),
+    "previous_quarter": flt.relative_period(AS_OF, 1, "quarter", calendar=True),
+    "quarter_to_date": (flt.unit_start(AS_OF, "quarter"), AS_OF),
+}
+
+
+def pickup_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups due in the next seven days per car class, beside the same days four weeks earlier, the previous
+    quarter and the quarter so far."""
+    pickups = tables.driver_reports(spark, folder).select("booking_id", parse_utc_time("pickup_time_utc").alias("pickup"))
+    periods = F.array(*[F.when(flt.time_range("pickup", *bounds), F.struct(
+        F.lit(name).alias("period"), F.lit((bounds[1] - bounds[0]).days).alias("days"))) for name, bounds in OUTLOOK.items()])
+    due = pickups.filter("pickup is not null").select("booking_id", F.inline(F.array_compact(periods))).distinct()
+    classes = tables.bookings(spark, folder).select("booking_id", F.lower(F.trim("car_class")).alias("car_class")).distinct()
+    return due.join(classes, "booking_id").groupBy("period", "days", "car_class").agg(F.count(F.lit(1)).alias("pickups")) \
+        .select("period", "car_class", "pickups", (F.col("pickups") / F.col("days")).alias("per_day"))
+
+
+PICKUP_OUTLOOK_SQL = f"""
+WITH p AS (SELECT booking_id, {PICKUP_UTC_SQL.format(c="pickup_time_utc")} AS t FROM driver_reports),
+o(period, lo, hi, days) AS (VALUES
+  ('next_7_days', TIMESTAMPTZ '2024-05-15 00:00:00+00', TIMESTAMPTZ '2024-05-22 00:00:00+00', 7),
+  ('next_7_days_shifted', TIMESTAMPTZ '2024-04-17 00:00:00+00', TIMESTAMPTZ '2024-04-24 00:00:00+00', 7),
+  ('previous_quarter', TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-04-01 00:00:00+00', 91),
+  ('quarter_to_date', TIMESTAMPTZ '2024-04-01 00:00:00+00', TIMESTAMPTZ '2024-05-15 00:00:00+00', 44))
+SELECT period, lower(trim(car_class, ' ')) AS car_class, count(DISTINCT p.booking_id) AS pickups, count(DISTINCT p.booking_id) / any_value(days) AS per_day
+FROM o JOIN p ON t >= lo AND t < hi JOIN bookings b ON b.booking_id = p.booking_id GROUP BY 1, 2
+"""

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.session import scratch_path
+from farelens.session import pin_utc, scratch_path
 from farelens.sources import exports, tables
 from farelens.sources.files import load_table, latest_partition
-from farelens.sources.workbooks import export_workbooks
+from farelens.sources.workbooks import export_workbooks, read_workbooks
 
 # Header texts of the sales CSV, in column order; a data row equal to them is a repeated header.
 SALES_HEADER = ["Order ID", "Product", "Quantity Ordered", "Price Each", "Order Date", "Purchase Address"]
@@ -188,3 +188,15 @@ SAVED_QUERY_DATASET_SQL = """
 SELECT region, count(*) AS bookings, sum(total_vnd) AS total_vnd FROM bookings
 WHERE distance_km >= 5 AND status IN ('Completed', 'Confirmed') GROUP BY region
 """
+
+
+WORKBOOK_COLUMNS = {
+    "Total0": "decimal(20,2)", "Total1": "decimal(20,2)", "Payment2": "decimal(20,2)", "Payment3": "decimal(20,2)", "booking_id": "string",
+    "region": "string", "flight_number": "string", "status": "string", "booked_at": "timestamp", "note": "string"}
+
+
+def booking_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Daily booking workbooks in one typed table, whatever the order of their columns. Each has a title and an
+    empty line above its header; repeated labels (VND and USD) are told apart by their position."""
+    pin_utc(spark)
+    return read_workbooks(spark, path, header_row=2, columns=list(WORKBOOK_COLUMNS), types=WORKBOOK_COLUMNS).drop("source_file")

@@ -3,6 +3,8 @@ partition selection, saved parameterised queries, and JDBC tables."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,16 @@ def read_csv(spark: SparkSession, paths, delimiter: str = ",", header: bool = Tr
     instead of failing the read. Custom null markers replace the default one; ``dates``
     maps columns to Spark datetime patterns (for example ``dd/MM/yyyy`` for day-first);
     ``decimal`` is the decimal separator of numeric columns; ``skip_rows`` drops that many
-    lines at the top of every file before its header line."""
+    lines at the top of every file before its header line. Columns are matched by name, wherever
+    they stand: one that a file lacks is null there, one that only some files have is kept."""
     if skip_rows:
         df = _read_csv_skipping(spark, paths, delimiter, skip_rows)
     else:
-        df = spark.read.option("header", header).option("sep", delimiter).option("inferSchema", False) \
-            .option("ignoreLeadingWhiteSpace", True).csv(paths)
+        df = None
+        for files in _by_header(spark, paths) if header else [paths]:
+            part = spark.read.option("header", header).option("sep", delimiter).option("inferSchema", False) \
+                .option("ignoreLeadingWhiteSpace", True).csv(files)
+            df = part if df is None else df.unionByName(part, allowMissingColumns=True)
     if columns:
         df = df.select(*columns)
     for marker in null_values or []:
@@ -35,6 +41,18 @@ def read_csv(spark: SparkSession, paths, delimiter: str = ",", header: bool = Tr
     return df
 
 
+def _by_header(spark: SparkSession, paths) -> list:
+    """The files under ``paths``, grouped by their first line. Spark takes column names from one file
+    and reads all others by position, so files with another header need a read of their own."""
+    lines = spark.read.text(paths)
+    if len(lines.inputFiles()) < 2:
+        return [paths]
+    first = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place")) \
+        .filter(F.col("_metadata.file_block_start") == 0).groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    return [[unquote(f) for f in r.files] for r in sorted(groups, key=lambda r: r.files)]
+
+
 def _read_csv_skipping(spark: SparkSession, paths, delimiter: str, skip_rows: int) -> DataFrame:
     """Header CSV files whose header sits below ``skip_rows`` leading lines, all values as
     text. Each file is decoded by one task (line positions are per file). Columns are matched

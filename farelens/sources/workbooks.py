@@ -178,9 +178,10 @@ def read_workbook_rows(data: bytes, sheet: int = 1) -> list[list]:
     return rows
 
 
-def _sheet_rows(data: bytes, sheet: str | int | None) -> list[list]:
+def _sheet_rows(data: bytes, sheet: str | int | None, header_row: int) -> list[list]:
     """Cell values of one sheet (by name or 1-based position), resolving shared and inline
-    strings; dates stay as serial numbers."""
+    strings; dates stay as serial numbers. A file may leave out empty rows: those above the header
+    are put back, so that it keeps its place."""
     import re
     import xml.etree.ElementTree as ET
     ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -223,6 +224,8 @@ def _sheet_rows(data: bytes, sheet: str | int | None) -> list[list]:
             else:
                 val = None
             values[idx - 1] = val
+        while len(rows) < min(int(row.get("r", len(rows) + 1)) - 1, header_row):
+            rows.append([])
         width = max(values) + 1 if values else 0
         rows.append([values.get(i) for i in range(width)])
     return rows
@@ -235,10 +238,14 @@ def header_labels(head: list) -> list[str]:
     return [f"column_{i}" if t is None else f"{t}{i}" if texts.count(t) > 1 else t for i, t in enumerate(texts)]
 
 
-def read_workbooks(spark, paths, sheet: str | int | None = None, header_row: int = 0,
-                   null_values: list[str] | None = None) -> DataFrame:
+def read_workbooks(spark, paths, sheet: str | int | None = None, header_row: int = 0, null_values: list[str] | None = None,
+                   columns: list[str] | None = None, types: dict[str, str] | None = None, max_rows: int | None = None) -> DataFrame:
     """Every workbook under ``paths`` decoded on executors (one task per file, since a
-    workbook cannot be split), one row per sheet row below the header, all values as text.
+    workbook cannot be split), one row per sheet row below the header, which is row
+    ``header_row`` of the sheet, counted from 0 with empty rows included. Values are text, or of the
+    type in ``types``, where one that doesn't fit becomes null; empty text is null. ``columns`` picks and
+    orders the columns and spares a first look at all headers; one that no file has is null.
+    ``max_rows`` limits the rows read from each file.
 
     Columns are matched by their header label: a file that lacks one has nulls there, and a
     column that only some files have is kept. Labels that a header repeats all carry their
@@ -252,20 +259,25 @@ def read_workbooks(spark, paths, sheet: str | int | None = None, header_row: int
 
     def headers(batches):
         for pdf in batches:
-            found = {(i, name) for blob in pdf["content"] for i, name in enumerate(labels(_sheet_rows(blob, sheet)))}
+            found = {(i, name) for blob in pdf["content"] for i, name in enumerate(labels(_sheet_rows(blob, sheet, header_row)))}
             yield pd.DataFrame(sorted(found), columns=["place", "name"])
 
-    known = files.mapInPandas(headers, "place int, name string").groupBy("name").agg(F.min("place").alias("place"))
-    names = [r.name for r in known.orderBy("place", "name").collect()]
+    names = columns
+    if names is None:
+        known = files.mapInPandas(headers, "place int, name string").groupBy("name").agg(F.min("place").alias("place"))
+        names = [r.name for r in known.orderBy("place", "name").collect()]
     schema = StructType([StructField(n, StringType()) for n in names] + [StructField("source_file", StringType())])
-    nulls = set(null_values or [])
+    nulls = {"", *(null_values or [])}
 
     def decode(batches):
         for pdf in batches:
             for path, blob in zip(pdf["path"], pdf["content"]):
-                rows = _sheet_rows(blob, sheet)
+                rows = _sheet_rows(blob, sheet, header_row)
                 own = labels(rows)
-                cells = [[None if v is None or v in nulls else str(v) for v in r + [None] * (len(own) - len(r))] for r in rows[header_row + 1:]]
-                yield pd.DataFrame(cells, columns=own, dtype=object).reindex(columns=names).assign(source_file=path)
+                below = rows[header_row + 1:][:max_rows]
+                cells = [[None if v is None or v in nulls else str(v) for v in r + [None] * (len(own) - len(r))] for r in below]
+                table = pd.DataFrame(cells, columns=own, dtype=object)
+                yield pd.DataFrame({**{n: table.get(n) for n in names}, "source_file": path}, index=table.index, dtype=object)
 
-    return files.repartition(F.col("path")).mapInPandas(decode, schema)
+    out = files.repartition(F.col("path")).mapInPandas(decode, schema)
+    return out.withColumns({name: F.col(name).try_cast(kind) for name, kind in (types or {}).items()})

@@ -189,3 +189,24 @@ def test_deep_and_cyclic_trees(spark):
     nodes = spark.createDataFrame(edges, "id long, parent long, label string")
     assert graph.expand_tree(spark, nodes, "id", "parent", "label", 0).agg({"depth": "max"}).first()[0] == 105
     assert graph.expand_tree(spark, nodes, "id", "parent", "label", 500).count() == 2
+
+
+def test_csv_files_with_other_column_orders(spark, tmp_path):
+    folder = tmp_path / "daily files"
+    folder.mkdir()
+    for name, text in {"a 1.csv": "id,name\n1,ann\n2,ben\n", "b.csv": "name,id\nbob,3\n", "c.csv": "id,name\n4,cy\n", "d.csv": "note,id\nlate,5\n"}.items():
+        (folder / name).write_text(text)
+    got = files.read_csv(spark, str(folder), types={"id": "int"})
+    assert sorted((r.id, r.name, r.note) for r in got.collect()) == [(1, "ann", None), (2, "ben", None), (3, "bob", None), (4, "cy", None), (5, None, "late")]
+    assert files.read_csv(spark, str(folder / "b.csv")).columns == ["name", "id"]
+
+
+def test_workbook_rows_left_out_above_the_header(spark, tmp_path):
+    """A made-up sheet whose empty second row isn't in the file."""
+    book = workbooks.WorkbookWriter(str(tmp_path / "x.xlsx"), ["Title"])
+    book.sheet_rows += 1
+    book.write(pd.DataFrame([["id", "name"], [1, "ann"], [None, ""], [3, "x"]], dtype=object))
+    book.close()
+    got = workbooks.read_workbooks(spark, str(tmp_path / "x.xlsx"), header_row=2, columns=["name", "id", "none"], types={"id": "int"}, max_rows=2)
+    assert [tuple(r)[:3] for r in got.collect()] == [("ann", 1, None), (None, None, None)]
+    assert workbooks.read_workbooks(spark, str(tmp_path / "x.xlsx"), header_row=2).columns == ["id", "name", "source_file"]

@@ -21,6 +21,7 @@ from farelens.operators import stats
 from farelens.operators import timeseries as ts
 from farelens.operators import windows as win
 from farelens.operators.columns import normalize_result, select_columns
+from farelens.plans.booking_series import daily_demand
 
 UTC = dt.timezone.utc
 
@@ -304,6 +305,32 @@ def test_forecast_recovers_trend_and_week(spark):
     assert (future["yhat_lower"] <= future["yhat"]).all() and (future["yhat"] <= future["yhat_upper"]).all()
 
 
+def test_forecast_keeps_every_series(spark):
+    day = dt.datetime(2024, 3, 1)
+    rows = [("one", day, 4.0), ("two", day, 1.0), ("two", day + dt.timedelta(days=1), 3.0), ("gap", day, None), ("none", day, None)]
+    rows += [("gap", day + dt.timedelta(days=i), None if i % 9 == 0 else 10.0) for i in range(1, 60)]
+    out = stats.forecast(spark.createDataFrame(rows, "k string, ds timestamp, y double"), ["k"], "ds", "y", periods=5).toPandas()
+    assert out.groupby("k").size().to_dict() == {"one": 6, "two": 7, "gap": 65, "none": 6}
+    last = out.sort_values("ds").groupby("k").last()
+    assert last["yhat"]["one"] == 4 and last["yhat"]["two"] == 2 and abs(last["yhat"]["gap"] - 10) < 0.5 and np.isnan(last["yhat"]["none"])
+    assert last["yhat_lower"]["one"] <= 0 and last["yhat_upper"]["one"] >= 8
+
+
+def test_forecast_of_days_not_seen(spark, data_root):
+    """The last two weeks, forecast from the days before: nearer than the mean of the same weekday over
+    four weeks, and four days in five within the interval."""
+    daily = daily_demand(spark, f"{data_root}/sf0.1").toPandas()
+    first = daily["ds"].max() - pd.Timedelta(days=13)
+    seen, later = daily[daily["ds"] < first], daily[daily["ds"] >= first]
+    out = stats.forecast(spark.createDataFrame(seen), ["region"], "ds", "y", periods=14, confidence=0.8).toPandas()
+    both = later.merge(out.drop(columns="y"), on=["region", "ds"])
+    weekday = seen[seen["ds"] >= first - pd.Timedelta(days=28)].assign(day=lambda d: d["ds"].dt.dayofweek).groupby(["region", "day"])["y"].mean()
+    plain = both.assign(day=both["ds"].dt.dayofweek).join(weekday.rename("plain"), on=["region", "day"])["plain"]
+    assert len(both) == len(later)
+    assert (both["yhat"] - both["y"]).abs().mean() < (plain - both["y"]).abs().mean()
+    assert 0.7 <= both["y"].between(both["yhat_lower"], both["yhat_upper"]).mean() <= 0.9
+
+
 def test_approx_percentiles_rank_error(spark):
     rnd = np.random.default_rng(11)
     vals = rnd.exponential(100, 20000).round(2)
@@ -456,3 +483,16 @@ def test_pivot_drop_missing(spark):
     df = spark.createDataFrame([("d1", "a", 1), ("d2", "a", 2)], "day string, k string, v int")
     out = agg.pivot(df, ["day"], "k", ["a", "zz"], {"s": F.sum("v")}, drop_missing=True)
     assert out.columns == ["day", "a"]
+
+
+@pytest.mark.parametrize("n,unit,calendar,start,end", [
+    (3, "months", False, (2024, 2, 29), (2024, 5, 31)), (-1, "month", False, (2024, 5, 31), (2024, 6, 30)), (-7, "days", False, (2024, 5, 31), (2024, 6, 7)),
+    (1, "quarter", True, (2024, 1, 1), (2024, 4, 1)), (0, "quarter", True, (2024, 4, 1), (2024, 7, 1)), (-1, "quarter", True, (2024, 7, 1), (2024, 10, 1)),
+    (1, "week", True, (2024, 5, 20), (2024, 5, 27)), (2, "year", True, (2022, 1, 1), (2023, 1, 1)), (1, "day", True, (2024, 5, 30), (2024, 5, 31))])
+def test_relative_periods(n, unit, calendar, start, end):
+    as_of = dt.datetime(2024, 5, 31)
+    assert flt.relative_period(as_of, n, unit, calendar) == (dt.datetime(*start), dt.datetime(*end))
+    week = dt.timedelta(days=7)
+    assert flt.relative_period(as_of, n, unit, calendar, shift=week) == (dt.datetime(*start) - week, dt.datetime(*end) - week)
+    with pytest.raises(ValueError):
+        flt.relative_period(as_of, n, "fortnight", calendar)
