@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -34,6 +35,11 @@ def read_ranks(path: str) -> list[bytes]:
     return [base64.b64decode(token) for token, _ in sorted(rows, key=lambda row: int(row[1]))]
 
 
+def named_vocabulary() -> list[bytes]:
+    """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def _field(number: int, value: bytes | int | float) -> bytes:
     """One protocol-buffer field: length-delimited bytes, a varint or a 32-bit float."""
     def varint(n: int) -> bytes:
@@ -96,6 +102,12 @@ class ByteBpe:
         for tokens in cut:
             yield list(chain.from_iterable(map(self.known.__getitem__, tokens)))
 
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of ids of each text."""
+        cut = [self.split(text) for text in texts]
+        self._learn(set(chain.from_iterable(cut)))
+        return [sum(map(len, map(self.known.__getitem__, tokens))) for tokens in cut]
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
 
@@ -116,6 +128,18 @@ def encode_documents(docs: DataFrame, vocabulary: list[bytes], pattern: str = PA
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
+def token_counts(docs: DataFrame, vocabulary: list[bytes], pattern: str = PATTERN) -> DataFrame:
+    """``doc_id`` and ``n_tokens``, the number of ids of each row; rows are treated as in
+    :func:`encode_documents`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = ByteBpe(vocabulary, pattern)
+        for block in blocks(batches, "text"):
+            counts = bpe.count([text or "" for text in block.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kind}, n_tokens long")
+
+
 def encoding_digests(docs: DataFrame, vocabulary: list[bytes], pattern: str = PATTERN) -> DataFrame:
     """Encode each text and decode its ids again: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the
     decimal ids joined by a space) and ``decoded_sha256`` (of the decoded bytes). Rows are treated

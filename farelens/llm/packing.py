@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STEPS_PER_DOUBLING = 128
+from farelens.session import written
 
 
 def word_count(text: Column) -> Column:
@@ -19,28 +19,32 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _rounded(length: Column) -> Column:
-    """Lengths rounded up to at most ``STEPS_PER_DOUBLING`` values between a power of two and the
-    next, so that the histogram has a few thousand rows however long the texts are."""
-    step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest(length, F.lit(1)))) - int(np.log2(STEPS_PER_DOUBLING)), F.lit(0)))
-    return (F.ceil(length / step) * step).cast("long")
-
-
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` buckets over sorted distinct ``lengths`` that minimise
-    the padding ``sum(count * (bound - length))``; ties go to fewer, then to shorter buckets."""
+    the padding ``sum(count * (bound - length))``; ties go to fewer, then to shorter buckets.
+
+    The best start of a bucket never moves back when its end moves on. So the starts found for every
+    second end bound the search for those between, and a round costs little more than one pass."""
     n = len(lengths)
     docs, tokens = np.concatenate([[0], np.cumsum(counts)]), np.concatenate([[0], np.cumsum(counts * lengths)])
-    best, cuts = np.full(n + 1, np.inf), []
-    best[0] = 0
-    done = best
+    done, cuts = np.full(n + 1, np.inf), []
+    done[0] = 0
     for _ in range(min(buckets, n)):
         cost, cut = np.full(n + 1, np.inf), np.zeros(n + 1, int)
         cost[0] = 0
-        for end in range(1, n + 1):
-            padded = done[:end] + lengths[end - 1] * (docs[end] - docs[:end]) - (tokens[end] - tokens[:end])
-            cut[end] = int(np.argmin(padded))
-            cost[end] = padded[cut[end]]
+        low, high, first, last = (np.array([x]) for x in (1, n, 0, n - 1))
+        while len(low):
+            end = (low + high) // 2
+            sizes = np.minimum(end - 1, last) - first + 1
+            begin = np.cumsum(sizes) - sizes
+            start = np.arange(sizes.sum()) + np.repeat(first - begin, sizes)
+            at = np.repeat(end, sizes)
+            padded = done[start] + lengths[at - 1] * (docs[at] - docs[start]) - (tokens[at] - tokens[start])
+            cost[end] = np.minimum.reduceat(padded, begin)
+            hits = np.flatnonzero(padded == np.repeat(cost[end], sizes))
+            cut[end] = start[hits[np.searchsorted(hits, begin)]]
+            low, high, first, last = (np.concatenate(x) for x in ((low, end + 1), (end - 1, high), (first, cut[end]), (cut[end], last)))
+            low, high, first, last = (x[low <= high] for x in (low, high, first, last))
         done = cost
         cuts.append(cut)
     bounds, end = [], n
@@ -62,17 +66,16 @@ def pack(docs: DataFrame, n_tokens: Column | None = None, buckets: int = 16, bat
     each shard ends with at most one batch that is not full.
 
     Null and empty texts have no tokens and share the bucket of their length with padding 0 or
-    more. Rows that repeat a ``doc_id`` are packed like any other. An empty table gives no rows.
+    more. The histogram has a row for each length that occurs, far fewer than documents. Rows that repeat a ``doc_id`` are packed like any other. An empty table gives no rows.
     """
-    sized = docs.select("doc_id", (word_count(F.col("text")) if n_tokens is None else n_tokens).alias("n_tokens"))
-    sized = sized.withColumn("rounded", _rounded(F.col("n_tokens")))
-    histogram = sized.groupBy("rounded").count().orderBy("rounded").toPandas()
-    lengths, counts = histogram["rounded"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64)
+    sized = written(docs.select("doc_id", (word_count(F.col("text")) if n_tokens is None else n_tokens).alias("n_tokens")), "lengths")
+    histogram = sized.groupBy("n_tokens").count().orderBy("n_tokens").toPandas()
+    lengths, counts = histogram["n_tokens"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64)
     bounds = best_boundaries(lengths, counts, buckets) if len(lengths) else [0]
     sizes = np.bincount(np.searchsorted(bounds, lengths), counts, len(bounds)) if len(lengths) else [0]
     bucket, shards = F.lit(None), F.lit(1)
     for bound, size in reversed(list(zip(bounds, sizes))):
-        here = F.col("rounded") <= bound
+        here = F.col("n_tokens") <= bound
         bucket = F.when(here, F.lit(bound)).otherwise(bucket)
         shards = F.when(here, F.lit(int(-(-size // shard_rows)))).otherwise(shards)
     placed = sized.withColumns({"bucket_tokens": bucket.cast("long"), "shard": F.pmod(F.xxhash64("doc_id"), shards)})

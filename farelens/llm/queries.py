@@ -6,8 +6,6 @@ returns one row for each document (or query vector and rank), identified by its
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +37,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of tokens, digest of the ids, digest of the text decoded from them. The
     vocabulary is read from the folder in the environment variable TOKENIZER_DIR."""
-    vocabulary = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_bpe.encoding_digests(_table(spark, folder, "documents"), vocabulary)
+    return byte_bpe.encoding_digests(_table(spark, folder, "documents"), byte_bpe.named_vocabulary())
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +77,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its length bucket, batch, place in the batch and padding."""
-    return packing.pack(_table(spark, folder, "documents"))
+    """Per document: its length in tokens, length bucket, batch, place in the batch and padding."""
+    return packing.pack(byte_bpe.token_counts(_table(spark, folder, "documents"), byte_bpe.named_vocabulary()), F.col("n_tokens"))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
