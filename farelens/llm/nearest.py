@@ -116,7 +116,9 @@ def top_matches(vectors: DataFrame, k: int = 5, n_pivots: int = 64, group_querie
                       .filter("vec_id is not null and vector is not null").groupBy("vec_id")
                       .agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query")), "vectors")
     norm = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
-    total, longest = vectors.agg(F.count(F.lit(1)), F.max(norm)).first()
+    total, longest, least, most = vectors.agg(F.count(F.lit(1)), F.max(norm), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if least != most:
+        raise ValueError(f"vectors have {least} to {most} components; all need the same number")
     sample = [r.vector for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).collect()]
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
