@@ -202,6 +202,43 @@ def test_buckets_waste_the_least_padding():
     assert best_boundaries(lengths, counts, 9) == [1, 2, 5, 6, 20]
 
 
+def test_boundaries_equal_those_of_every_choice():
+    rng = np.random.default_rng(8)
+    for _ in range(60):
+        lengths = np.sort(rng.choice(5000, 9, replace=False))
+        counts = rng.integers(1, 50, 9)
+        for buckets in (1, 2, 4):
+            wasted = [sum(int(c) * (min(b for b in bounds if b >= n) - n) for n, c in zip(lengths, counts)) for bounds in (
+                best_boundaries(lengths, counts, buckets), *([*some, lengths[-1]] for some in itertools.combinations(lengths[:-1], buckets - 1)))]
+            assert wasted[0] == min(wasted)
+
+
+def test_lengths_are_padded_no_further_than_needed(spark):
+    rows = spark.createDataFrame([(i, 1001 if i < 50 else 3003) for i in range(90)], "doc_id long, n_tokens long")
+    assert {r.padding for r in pack(rows, F.col("n_tokens"), buckets=2).collect()} == {0}
+
+
+def test_toxicity_reads_texts_without_spaces(spark):
+    """Invented strings of Chinese characters; one pair, never at the start, marks the toxic ones."""
+    random.seed(3)
+    mild = [chr(0x4E00 + i) for i in range(300)]
+    rows = []
+    for i in range(400):
+        text = [random.choice(mild) for _ in range(60)]
+        if i % 2:
+            text[random.randint(20, 50)] = chr(0x6000) + chr(0x6001)
+        rows.append((i, "".join(text), "zh"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    assert all(r.toxic == bool(r.doc_id % 2) for r in toxicity_scores(docs, labels).collect())
+
+
+def test_vectors_of_different_length_are_refused(spark):
+    rows = spark.createDataFrame([(i, [1] * (3 if i == 7 else 4), i == 0) for i in range(20)], "vec_id long, vector array<long>, is_query boolean")
+    with pytest.raises(ValueError, match="3 to 4 components"):
+        top_matches(rows)
+
+
 def test_batches_hold_every_document_once(docs, rows):
     got = pack(docs, batch_tokens=300, buckets=4, shard_rows=20).collect()
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)

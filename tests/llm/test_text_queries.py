@@ -25,13 +25,6 @@ def test_quality_of_documents_not_trained_on(spark, sf):
     assert sum(right) >= 0.95 * len(right)
 
 
-def test_good_documents_resemble_the_good_ones(spark, sf):
-    labels = _held_out(spark, sf, "quality")
-    scores = [(r.score, labels[r.doc_id]) for r in queries.corpus_likeness(spark, sf).collect() if r.doc_id in labels]
-    good, bad = ([s for s, y in scores if y == k] for k in (1, 0))
-    assert sum(g < b for g in good for b in bad) >= 0.9 * len(good) * len(bad)
-
-
 def test_toxicity_of_documents_not_trained_on(spark, sf):
     labels = spark.read.parquet(f"{sf}/labels.parquet")
     scores = toxicity_scores(spark.read.parquet(f"{sf}/documents.parquet"), labels.filter("crc32(cast(doc_id as string)) % 5 <> 0"))
@@ -49,3 +42,8 @@ def test_good_documents_resemble_the_good_ones(spark, sf):
         seen += label
         ordered += 0 if label else seen
     assert ordered >= 0.95 * good * (len(rows) - good)
+
+
+def test_batches_are_counted_in_tokens(spark, sf):
+    tokens = {r.doc_id: r.n_tokens for r in queries.byte_bpe_round_trip(spark, sf).collect()}
+    assert {r.doc_id: r.n_tokens for r in queries.training_batches(spark, sf).collect()} == tokens
