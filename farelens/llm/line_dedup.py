@@ -44,8 +44,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, salt
     seen = F.lag(F.struct("doc_id")).over(run)
     first = lines.repartitionByRange("h1", "h2", "salt") \
         .withColumn("first", seen.isNull() | ~seen["doc_id"].eqNullSafe(F.col("doc_id"))).filter("first")
-    common = first.groupBy("h1", "h2").agg(F.max("doc_id").alias("keeper"), F.count(F.lit(1)).alias("n_docs")) \
-        .filter(F.col("n_docs") >= min_docs).drop("n_docs")
+    # Written first: Spark splits the join at a very common line only if no aggregation is left to do in it.
+    common = written(first.groupBy("h1", "h2").agg(F.max("doc_id").alias("keeper"), F.count(F.lit(1)).alias("n_docs"))
+                     .filter(F.col("n_docs") >= min_docs).drop("n_docs"), "common_lines")
     gone = lines.join(common, ["h1", "h2"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     word = F.floor(F.col("line") / 64).cast("int").alias("word")
     bits = gone.groupBy("doc_id", "text_hash", word).agg(
