@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.line_dedup import lower_ascii
+from farelens.session import written
 
 
 def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
@@ -32,6 +33,7 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
     named = winners.groupBy("text_sha256").agg(
         F.count(F.lit(1)).alias("contents"), F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")) \
         .filter(F.assert_true(F.col("contents") == 1, "two different texts have the same digest").isNull())
-    return texts.select("doc_id", "text_sha256").join(named, "text_sha256").select(
+    # Written first: Spark splits the join at a text with very many copies only if no aggregation is left to do in it.
+    return texts.select("doc_id", "text_sha256").join(written(named, "distinct_texts"), "text_sha256").select(
         "doc_id", "keep_id", F.col("group_size").cast("long").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
