@@ -120,14 +120,16 @@ def _across(unsettled: DataFrame, texts: DataFrame, size: int, percent: int) ->
     """
     rows = written(unsettled.join(texts, F.col("rep") == F.col("doc_id")).select("rep", "part", "text")
                    .mapInArrow(_exploded(size), "rep long, part long, n long, shingle long"), "shingles")
-    found = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("part").alias("least"), F.max("part").alias("most")) \
-        .filter("least < most").select("shingle", "docs")
+    # Aggregates are written before they are joined back: Spark splits a join at a very common key only if no
+    # aggregation is left to do in it.
+    found = written(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("part").alias("least"), F.max("part").alias("most"))
+                    .filter("least < most").select("shingle", "docs"), "shared_shingles")
     of_doc = Window.partitionBy("rep")
     place = F.row_number().over(of_doc.orderBy("docs", "shingle")) + F.col("n") - F.count(F.lit(1)).over(of_doc)
     rare = rows.join(found, "shingle").withColumn("place", place) \
         .filter(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("shingle", "rep", "part", "n", "place")
     rare = written(rare, "rare_shingles")
-    main = rare.groupBy("shingle", "part").count().groupBy("shingle").agg(F.max_by("part", "count").alias("main"))
+    main = written(rare.groupBy("shingle", "part").count().groupBy("shingle").agg(F.max_by("part", "count").alias("main")), "main_parts")
     few = rare.join(main, "shingle").filter("part <> main") \
         .select("shingle", *[F.col(c).alias(f"{c}_x") for c in ("rep", "part", "n", "place")])
     # The first shingle a pair shares leaves room for at most this many more.
@@ -155,7 +157,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     classes = written(sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
                       .agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands")), "classes")
     members = classes.select("rep", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).filter("hub < last")
+    hubs = written(members.groupBy("band").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).filter("hub < last"), "hubs")
     shared = written(members.join(hubs.select("band", "hub"), "band"), "bands")
     texts = docs.filter("doc_id is not null and text is not null")
     stars = shared.filter("rep <> hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
@@ -164,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     placed = shared.join(merged, F.col("rep") == F.col("node"), "left") \
         .select("band", "rep", F.coalesce("component", "rep").alias("part"))
-    split = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least < most")
+    split = written(placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least < most"), "split_bands")
     unsettled = placed.join(split.select("band"), "band").select("rep", "part").distinct()
     rest = _across(unsettled, texts, shingle_words, min_percent).join(stars, ["a", "b"], "left_anti")
     more = written(_confirmed(rest, texts, shingle_words, min_percent), "links")
