@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, folder)`` and works on all the documents that the stage before
 it kept. ``folder`` holds the tables ``documents`` and ``labels`` as Parquet. All stages but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Nulls count as empty texts, which no stage but the packing
+changes or drops; texts of any length are read whole. Of repeated rows one stays after the stage for near
+copies, unless they are empty. An empty table stays empty. Extra columns are kept up to the last stage.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.llm.byte_bpe import named_vocabulary, token_counts
 from farelens.llm.line_dedup import drop_repeated_lines
 from farelens.llm.near_duplicates import near_duplicates
 from farelens.llm.packing import pack
@@ -50,8 +53,8 @@ def drop_common_passages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The batch and place of every document; texts stay in the input of this stage."""
-    return pack(docs)
+    """The batch and place of every document, by its length in tokens; texts stay in the input of this stage."""
+    return pack(token_counts(docs, named_vocabulary()), F.col("n_tokens"))
 
 
 STAGES = [("toxicity", drop_toxic), ("line dedup", drop_common_lines), ("near duplicates", drop_near_copies),
