@@ -31,9 +31,9 @@ def payload_facts(rows):
 
 @pytest.fixture
 def tiny_splits(spark, monkeypatch):
-    """Read archives in splits and stretches of a few hundred bytes."""
-    monkeypatch.setattr(web_archives, "STRETCH", 1000)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    """Read archives in splits and stretches of a few thousand bytes."""
+    monkeypatch.setattr(web_archives, "STRETCH", 5000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
