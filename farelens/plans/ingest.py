@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelens.session import pin_utc, scratch_path
 from farelens.sources import exports, tables
+from farelens.sources.csv_layouts import CsvLayout, read_layouts
 from farelens.sources.files import load_table, latest_partition
 from farelens.sources.workbooks import export_workbooks, read_workbooks
 
@@ -200,3 +201,14 @@ def booking_workbooks(spark: SparkSession, path: str) -> DataFrame:
     empty line above its header; repeated labels (VND and USD) are told apart by their position."""
     pin_utc(spark)
     return read_workbooks(spark, path, header_row=2, columns=list(WORKBOOK_COLUMNS), types=WORKBOOK_COLUMNS).drop("source_file")
+
+
+PARTNER_COLUMNS = {"booking_id": "string", "region": "string", "distance_km": "decimal(10,2)", "total_vnd": "decimal(20,2)", "booked_at": "timestamp"}
+PARTNER_LAYOUTS = [CsvLayout(), CsvLayout(delimiter=";", decimal=",", times="dd/MM/yyyy HH:mm:ss", nulls=("n/a",))]
+
+
+def partner_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Bookings from a folder of partners' CSV exports, which differ in column order, delimiter, decimal sign and
+    form of dates, as one typed table."""
+    pin_utc(spark)
+    return read_layouts(spark, path, PARTNER_LAYOUTS, PARTNER_COLUMNS)

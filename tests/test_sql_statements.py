@@ -11,7 +11,7 @@ import pytest
 from tests.sql_compare import assert_same, duck
 
 MODULES = ["farelens.plans.warehouse", "farelens.plans.booking_reports", "farelens.plans.event_reports", "farelens.plans.booking_series",
-           "farelens.plans.geo_reports", "farelens.plans.ingest", "farelens.plans.warehouse_jobs"]
+           "farelens.plans.geo_reports", "farelens.plans.ingest", "farelens.plans.warehouse_jobs", "farelens.plans.operations"]
 
 
 def _cases():
