@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.llm.suffix_order import sorted_suffixes
-from farelens.llm.text_arrays import blocks, span_hashes, text_bytes
+from farelens.llm.text_arrays import blocks, equal_spans, span_hashes, text_bytes
 from farelens.session import written
 
 BLOCK_BYTES = 1 << 22
@@ -37,7 +37,7 @@ ANCHOR_BYTES = 24
 CACHED = 1 << 15
 #: Strings sorted together, about.
 SORTED = 2000
-#: An anchor that occurs more often than this has its strings compared by hash, not sorted.
+#: An anchor that occurs more often than this has its strings sent to buckets one by one.
 FREQUENT = 1 << 14
 #: Stands for a null id: larger than all others, so such rows never take text from another.
 NO_ID = np.iinfo(np.int64).max
@@ -106,6 +106,21 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.append(ordered, np.uint64(0))[np.searchsorted(ordered, values)] == values if len(ordered) else np.zeros(len(values), bool)
 
 
+def _distinct(data: np.ndarray, start: np.ndarray, size: np.ndarray, anchor: np.ndarray, same: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece of text the number of its distinct piece, and of each distinct piece one with the smallest id.
+
+    The hash ``same`` only brings copies together; pieces are one where their bytes are equal. Should two texts ever
+    share a hash, some copies stay apart, and the suffix sort finds the strings they have in common."""
+    order = np.lexsort((ids, same, anchor))
+    distinct = np.ones(len(order), bool)
+    distinct[1:] = (same[order][1:] != same[order][:-1]) | (anchor[order][1:] != anchor[order][:-1]) | (size[order][1:] != size[order][:-1])
+    again = np.flatnonzero(~distinct)
+    distinct[again] = ~equal_spans(data, start[order[again]], start[order[again - 1]], size[order[again]])
+    piece = np.empty(len(order), np.int64)
+    piece[order] = np.cumsum(distinct) - 1
+    return piece, order[distinct]
+
+
 def _pieces(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, length: int, shared: np.ndarray):
     """The runs with a shared anchor, and which of them are the same text.
 
@@ -125,12 +140,8 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, length: int,
     start, count = start + step, np.minimum(count - step, most)
     same = span_hashes(data, start, start + count + length - 1) if len(start) else np.zeros(0, np.uint64)
     anchor = np.where(frequent, same & ~np.uint64(1), anchor)
-    order = np.lexsort((ids[text], same, anchor))
-    distinct = np.ones(len(order), bool)
-    distinct[1:] = (same[order][1:] != same[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
-    piece = np.empty(len(order), np.int64)
-    piece[order] = np.cumsum(distinct) - 1
-    return start, count, text, anchor, piece, order[distinct]
+    piece, chosen = _distinct(data, start, count + length - 1, anchor, same, ids[text])
+    return start, count, text, anchor, piece, chosen
 
 
 def _message(columns: dict[str, list], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -216,10 +227,7 @@ def _smallest_owners(length: int) -> Callable[[pa.Table], pa.Table]:
         anchor = np.frombuffer(b"".join(x.as_py() for x in table["anchors"]), np.uint64)
         # The same piece from several blocks is looked at once, under its smallest id.
         same = span_hashes(data, ends - sizes, ends)
-        order = np.lexsort((ids, same, anchor))
-        distinct = np.append(True, (same[order][1:] != same[order][:-1]) | (anchor[order][1:] != anchor[order][:-1]))
-        chosen, piece = order[distinct], np.empty(len(order), np.int64)
-        piece[order] = np.cumsum(distinct) - 1
+        piece, chosen = _distinct(data, ends - sizes, sizes, anchor, same, ids)
         firsts = np.cumsum(count[chosen]) - count[chosen]
         answer = np.repeat(ids[chosen], count[chosen])
         # A piece whose anchor occurs in no other piece shares its strings with none.

@@ -102,6 +102,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
 
 
+def equal_spans(data: np.ndarray, starts: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the spans of ``sizes`` bytes (8 or more) from ``starts`` and from ``others`` hold the same bytes."""
+    equal = np.ones(len(starts), bool)
+    if len(starts):
+        eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+        for at in range(0, int(sizes.max()), 8):
+            here = np.minimum(sizes - 8, at)              # the last step reaches back, so it stays inside the span
+            equal &= eight[starts + here] == eight[others + here]
+    return equal
+
+
 def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word shingles of each text as (text number, hash), sorted by both.
 

@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,33 @@ def test_no_bucket_gets_all_text_around_a_common_phrase():
     assert len(sizes) == buckets and max(sizes) < 2 * sum(sizes) / buckets
 
 
+@pytest.mark.parametrize("frequent", [1, 1 << 14])
+def test_texts_with_one_hash_are_still_told_apart(monkeypatch, frequent):
+    """With a hash of two values nearly all passages collide; what is cut must not change."""
+    random.seed(5)
+    passages = ["".join(random.choice("abc ") for _ in range(70)) for _ in range(12)]
+    texts = [" ".join([str(i), *random.choices(passages, k=4)]) for i in range(40)]
+    names = ["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+
+    def cut() -> list[str]:
+        packs = pa.Table.from_batches(shared_passages._pack(pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(10)))
+        asked = pa.Table.from_batches(shared_passages._report_anchors(50, 3)(packs.to_batches()))
+        known = pa.concat_tables(shared_passages._find_shared(asked.filter(pc.equal(asked["bucket"], b))) for b in range(3)).to_pylist()
+        shared = pa.array([[k["anchors"] for k in known if k["block"] == b] for b in packs["block"].to_pylist()])
+        packs = packs.append_column("shared", shared)
+        sent = pa.Table.from_batches(shared_passages._send_pieces(50, 3)(packs.to_batches()))
+        owners = [o for b in set(sent["bucket"].to_pylist())
+                  for o in shared_passages._smallest_owners(50)(sent.filter(pc.equal(sent["bucket"], b))).to_pylist()]
+        answers = pa.array([[{"bucket": o["bucket"], "owners": o["owners"]} for o in owners if o["block"] == b] for b in packs["block"].to_pylist()])
+        return pa.Table.from_batches(shared_passages._cut(50, 3, names)(packs.append_column("answers", answers).to_batches()))["text"].to_pylist()
+
+    monkeypatch.setattr(shared_passages, "FREQUENT", frequent)
+    want = cut()
+    hashes = shared_passages.span_hashes
+    monkeypatch.setattr(shared_passages, "span_hashes", lambda *args: hashes(*args) % np.uint64(2) * np.uint64(1 << 21))
+    assert cut() == want and sum(map(len, want)) < sum(map(len, texts)) / 2
+
+
 @pytest.mark.parametrize("common", [0, 30_000])
 def test_passages_of_earlier_documents_are_cut(spark, docs, rows, common):
     if common:
