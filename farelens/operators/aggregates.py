@@ -155,9 +155,12 @@ def aggregate(df: DataFrame, groupby: list[str], aggregates: dict[str, tuple]) -
 def pivot(df: DataFrame, index: list[str], column: str, values: list, aggregates: dict[str, Column],
           fill_value=None, margins: bool = False, drop_missing: bool = False) -> DataFrame:
     """Long to wide: one output column per (value, aggregate). Pass ``values`` so the
-    pivot needs no extra pass to discover them. With ``margins`` an ``All`` column and an
+    pivot needs no extra pass to discover them; None among them gives a ``<NULL>`` column. With ``margins`` an ``All`` column and an
     all-rows line (``is_margin``) are added, computed from the input rows; with
     ``drop_missing`` value columns without any value are left out."""
+    if None in values:
+        df = df.withColumn(column, F.coalesce(F.col(column).cast("string"), F.lit("<NULL>")))
+        values = ["<NULL>" if v is None else str(v) for v in values]
     out = df.groupBy(*index).pivot(column, values).agg(*[c.alias(n) for n, c in aggregates.items()])
     if margins:
         # The "All" column aggregates each index row over the pivoted values; the margin
@@ -233,9 +236,13 @@ def hierarchy_rollup(df: DataFrame, levels: list[str], primary: Column, secondar
     return out.select(*cols)
 
 
-def hierarchy_change(df: DataFrame, levels: list[str], time: Column, metric: Column | None = None) -> DataFrame:
-    """Per node: the metric at the last against the first time of the whole input
-    (``last - first``), a missing side being 0. The default metric counts rows."""
+def hierarchy_change(df: DataFrame, levels: list[str], time: Column, metric: Column | None = None, mode: str = "difference") -> DataFrame:
+    """Per node: the metric at the last against the first time of the whole input, a missing side being 0. The
+    default metric counts rows. ``mode`` is ``difference`` (last - first), ``ratio`` (last / first) or ``growth``
+    (last / first - 1); the latter two are null where the first is 0."""
+    last_value, first_value = F.col("last_value"), F.col("first_value")
+    ratio = F.try_divide(last_value.cast("double"), first_value.cast("double"))
+    change = {"difference": last_value - first_value, "ratio": ratio, "growth": ratio - 1}[mode]
     t = df.withColumn("__t", time)
     first = t.agg(F.min("__t")).scalar()
     last = t.agg(F.max("__t")).scalar()
@@ -250,8 +257,7 @@ def hierarchy_change(df: DataFrame, levels: list[str], time: Column, metric: Col
         l_val = F.coalesce(F.sum(F.when(F.col("__t") == last, metric)), F.lit(0))
     out = t.rollup(*levels).agg(depth.cast("int").alias("depth"), path.alias("path"),
                                 f_val.alias("first_value"), l_val.alias("last_value"))
-    return out.select("depth", "path", "first_value", "last_value",
-                      (F.col("last_value") - F.col("first_value")).alias("change"))
+    return out.select("depth", "path", "first_value", "last_value", change.alias("change"))
 
 
 def drill_by(df: DataFrame, cell: Column, groupby: list[str], metrics: dict[str, Column]) -> DataFrame:

@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.functions.temporal import time_bucket
+
 NULL_MARKER = "<NULL>"
 EMPTY_MARKER = "<empty string>"
 
@@ -31,9 +33,15 @@ def _value(v):
     return v
 
 
-def compare(col: Column | str, op: str, value) -> Column:
-    """``== != > < >= <=``; equality with null means IS [NOT] NULL, ordering rejects null."""
+def compare(col: Column | str, op: str, value, kind: str | None = None) -> Column:
+    """``== != > < >= <=``; equality with null means IS [NOT] NULL, ordering rejects null.
+
+    With ``kind``, the column's type, the value is converted to it, never the column, so the filter still reaches
+    the scan. A number compared with a timestamp or date counts milliseconds since 1970."""
     c, v = _col(col), _value(value)
+    if v is not None and kind:
+        millis = kind in ("timestamp", "date") and isinstance(v, (int, float))
+        v = (F.timestamp_millis(F.lit(int(v))) if millis else F.lit(v)).cast(kind)
     if v is None:
         if op == "==":
             return c.isNull()
@@ -73,9 +81,10 @@ def like(col: Column | str, pattern: str, ignore_case: bool = False) -> Column:
     return c.ilike(pattern) if ignore_case else c.like(pattern)
 
 
-def time_range(col: Column | str, start=None, end=None) -> Column:
-    """``start <= t < end``; either bound may be omitted."""
-    c = _col(col)
+def time_range(col: Column | str, start=None, end=None, grain: str | None = None) -> Column:
+    """``start <= t < end``; either bound may be omitted. With a ``grain`` the bucket that holds t is tested, so
+    buckets are kept or left out whole."""
+    c = time_bucket(_col(col), grain) if grain else _col(col)
     pred = F.lit(True)
     if start is not None:
         pred = pred & (c >= F.lit(start))
@@ -256,8 +265,9 @@ SERVICE_PORTS = {
     "http": [80], "https": [443], "ftp": [20, 21], "ssh": [22], "telnet": [23], "smtp": [25],
     "dns": [53], "pop3": [110], "imap": [143], "ldap": [389], "smtps": [465], "imaps": [993],
     "pop3s": [995], "mysql": [3306], "postgresql": [5432], "rdp": [3389], "kerberos": [88],
-    "ntp": [123], "snmp": [161, 162], "bgp": [179], "irc": [194], "netbios": [137, 138, 139],
-    "sql server": [1433], "oracle": [1521], "nfs": [2049], "redis": [6379],
+    "ntp": [123], "snmp": [161], "snmptrap": [162], "bgp": [179], "irc": [194], "netbios": [137, 138, 139],
+    "ftps": [989, 990], "telnets": [992], "submissions": [465], "kerberos-adm": [749], "nntp": [119], "nntps": [563],
+    "ldaps": [636], "imap2": [143], "remote desktop": [3389], "ctf": [84], "pdap": [344], "sql server": [1433], "oracle": [1521], "nfs": [2049], "redis": [6379],
 }
 
 

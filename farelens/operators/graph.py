@@ -114,8 +114,9 @@ def expand_tree(spark: SparkSession, nodes: DataFrame, id_col: str, parent_col:
 
 
 def event_paths(events: DataFrame, max_depth: int = 4, session: str = "session_id",
-                event_id: str = "event_id", time: str = "event_ts", label: str = "event_type") -> DataFrame:
-    """Number of entities sharing each path prefix of their first ``max_depth`` events.
+                event_id: str = "event_id", time: str = "event_ts", label: str = "event_type",
+                min_count: int = 1) -> DataFrame:
+    """Number of entities sharing each path prefix of their first ``max_depth`` events, from ``min_count`` on.
     The first events are picked in two rounds (per salted part, then per session), so a
     very long session is cut down in many tasks."""
     from farelens.operators.ranking import first_k
@@ -126,4 +127,4 @@ def event_paths(events: DataFrame, max_depth: int = 4, session: str = "session_i
     prefixes = paths.select(F.explode(F.sequence(F.lit(1), F.size("__labels"))).alias("depth"), "__labels") \
         .select(F.slice("__labels", 1, F.col("depth")).alias("path"))
     return prefixes.groupBy("path").agg(F.count(F.lit(1)).alias("sessions")) \
-        .select("path", F.size("path").cast("int").alias("depth"), "sessions")
+        .filter(F.col("sessions") >= min_count).select("path", F.size("path").cast("int").alias("depth"), "sessions")

@@ -74,16 +74,16 @@ def resample_linear(obs: DataFrame, time: str, value: str, step_days: int = 1, k
 
 def resample_reduce(obs: DataFrame, time: str, value: str, grain: str, step_days: int,
                     keys: list[str] | None = None) -> DataFrame:
-    """Downsample to a grain with sum (0 for an empty bucket), mean and count, on a
+    """Downsample to a grain with sum (0 for an empty bucket), mean, count and exact median, on a
     complete grid of buckets from each series' first to last observed bucket."""
     keys = keys or []
     b = obs.withColumn("bucket", time_bucket(time, grain))
     sums = b.groupBy(*keys, "bucket").agg(F.sum(value).alias("sum"), F.avg(value).alias("mean"),
-                                          F.count(F.lit(1)).alias("count"))
+                                          F.count(F.lit(1)).alias("count"), F.median(value).alias("median"))
     grid = _series_grid(sums, "bucket", step_days, keys)
-    out = _join_grid(grid, sums, "bucket", keys, [F.col("sum"), F.col("mean"), F.col("count")])
+    out = _join_grid(grid, sums, "bucket", keys, [F.col("sum"), F.col("mean"), F.col("count"), F.col("median")])
     return out.select(*keys, "bucket", F.coalesce("sum", F.lit(0.0)).alias("sum"), "mean",
-                      F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+                      F.coalesce("count", F.lit(0)).cast("long").alias("count"), "median")
 
 
 def compare(df: DataFrame, source: str, other: str, kind: str, precision: int = 4) -> DataFrame:

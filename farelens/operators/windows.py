@@ -133,6 +133,12 @@ def diff(df: DataFrame, columns: dict[str, str], periods: int, keys: list[str],
     return out
 
 
+def diff_columns(df: DataFrame, columns: list[str], periods: int = 1) -> DataFrame:
+    """Each of ``columns`` less the one ``periods`` places before it (negative: after it), null where there is none."""
+    other = {c: columns[i - periods] if 0 <= i - periods < len(columns) else None for i, c in enumerate(columns)}
+    return df.withColumns({c: F.col(c) - (F.col(o) if o else F.lit(None)) for c, o in other.items()})
+
+
 def rank_pct(df: DataFrame, metric: str, group_by: list[str], name: str = "rank_pct") -> DataFrame:
     """Average rank of ties divided by the count of non-null values in the group (nulls get
     null). Ranks come from range-partitioned runs, so a large group is not sorted in one

@@ -116,10 +116,11 @@ def virtual_dataset(spark: SparkSession, sql: str, params: dict | None = None,
                     frames: dict[str, DataFrame] | None = None, name: str | None = None) -> DataFrame:
     """A read-only SELECT used as a dataset: named parameters are bound (lists become
     arrays, tested with ``array_contains``) and other DataFrames are inputs. With a
-    ``name`` it is also registered as a view for later SQL."""
+    ``name`` it is also registered as a view for later SQL. Statements that change something are refused
+    before they run, as they can't stand inside a query."""
     args = {k: (F.array(*[F.lit(x) for x in v]) if isinstance(v, (list, tuple)) else v)
             for k, v in (params or {}).items()}
-    df = spark.sql(sql, args=args, **(frames or {}))
+    df = spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args=args, **(frames or {}))
     if name:
         df.createOrReplaceTempView(name)
     return df
