@@ -62,7 +62,8 @@ def near_words(words: DataFrame, parts: int = 4) -> DataFrame:
     keyed = words.select("word", "n", F.explode(_signatures(F.col("word"), parts)).alias("letters")) \
         .select("word", "n", "letters", F.explode(_halves(F.col("word"))).alias("half")) \
         .select("word", "n", F.xxhash64("letters", "half").alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
+    # Spark would judge the signatures by the size of the words they are made of, and send them whole to every executor.
+    a, b = keyed.alias("a"), keyed.hint("merge").alias("b")
     near = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.word") < F.col("b.word"))
                   & (F.abs(F.length("a.word") - F.length("b.word")) <= 1) & (F.levenshtein("a.word", "b.word", 1) == 1))
     pairs = near.select(F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("other"),
@@ -78,7 +79,7 @@ def _last_forms(links: DataFrame) -> DataFrame:
     links = written(links, "forms")
     while True:
         ahead = links.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        links = written(links.join(ahead, "root", "left").select(
+        links = written(links.join(ahead.hint("merge"), "root", "left").select(
             "word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "forms")
         if links.filter("moved").isEmpty():
             return links.drop("moved")
@@ -98,9 +99,9 @@ def spelling_variants(words: DataFrame, times: int = 2) -> DataFrame:
     best = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("rank"), "other")).alias("best"))
     taken = -F.col("best.rank") >= times * F.col("n")
-    found = written(words.join(best, "word", "left").select(
+    found = written(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(taken, F.col("best.other")).alias("form"),
         F.when(taken, -F.col("best.rank")).alias("form_n")), "near_words")
     roots = _last_forms(found.filter("form is not null").select("word", F.col("form").alias("root")))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

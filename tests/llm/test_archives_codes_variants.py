@@ -200,6 +200,14 @@ def test_forms_of_odd_words(spark):
     assert spelling_variants.spelling_variants(words.filter("n < 0")).count() == 0
 
 
+def test_signatures_are_not_broadcast(spark):
+    # A few words have many times as many signatures, so the size of the one says nothing about the other.
+    words = spark.range(9).select(F.concat(F.lit("abcde"), F.translate(F.col("id").cast("string"), "012345678", "abcdefghi")).alias("word"), "id") \
+        .withColumnRenamed("id", "n")
+    near = spelling_variants.near_words(words)
+    assert near.count() == 9 * 8 and "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_runs_of_odd_texts(spark):
     # Invented texts: none, empty, digits only, one of several million letters.
     docs = [(1, None), (2, ""), (3, "123 _"), (4, "Éa×÷Ā b" * 3), (5, "Word " * 600_000), (5, "Word twice " * 9)]
