@@ -114,6 +114,9 @@ def test_quotes_without_a_booking(spark, work):
     got = _resumed(spark, work, [first, second, third, fourth], jobs.abandoned_quotes, schema)
     assert sorted((r.session_id, (r.quoted_at - base).total_seconds() / 60, r.amount_vnd) for r in got) == [
         ("booked before", 5, None), ("earlier quote", 10, 4.0), ("open", 0, 7.0), ("too late", 0, 2.0)]
+    # What one batch hands to the next is only what open sessions still need: nothing, once all are settled.
+    kept = spark.read.parquet(f"{work}/ckpt/open")
+    assert {r.batch for r in kept.select("batch").distinct().collect()} <= {0, 1} and kept.filter("session_id = 'earlier quote'").count() == 2
 
 
 def test_distinct_customer_estimates_within_five_percent(spark, sf):
