@@ -68,7 +68,7 @@ def _tokens(texts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
 
 def _coded(values: np.ndarray) -> bytes:
     """64-bit values, compressed with their first bytes together, then their second bytes, and so on."""
-    return pa.compress(values.reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(np.frombuffer(values.tobytes(), np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
 def _decoded(coded: bytes, n: int) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.llm import byte_bpe, shared_passages
+from farelens.llm import byte_bpe, language_models, shared_passages
 from farelens.llm.exact_dedup import exact_duplicates
 from farelens.llm.language_models import cross_entropy_difference
 from farelens.llm.line_dedup import drop_repeated_lines
@@ -330,6 +330,17 @@ def test_cross_entropy_difference(spark, docs, rows, filler):
         assert (r.target_loss, r.background_loss, r.score) == pytest.approx((target, background, target - background))
 
 
+def test_losses_do_not_depend_on_the_number_of_buckets(spark, docs, monkeypatch):
+    """A large corpus has so many buckets that some get a single word or pair from a block."""
+    def losses():
+        got = cross_entropy_difference(docs, docs.filter("doc_id % 2 = 0")).collect()
+        return sorted((r.doc_id, r.n_tokens, r.target_loss, r.background_loss) for r in got)
+
+    few = losses()
+    monkeypatch.setattr(language_models, "BUCKET_BYTES", 100)
+    assert losses() == few
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
