@@ -13,7 +13,8 @@ import base64
 import hashlib
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -54,7 +55,7 @@ def _field(number: int, value: bytes | int | float) -> bytes:
     return varint(number << 3) + varint(value)
 
 
-def model_bytes(vocabulary: list[bytes]) -> bytes:
+def model_bytes(vocabulary: Sequence[bytes]) -> bytes:
     """A sentencepiece BPE model whose ids are the ranks; one more id stands for unknown input,
     which cannot occur as every byte has a piece."""
     def piece(text: str, score: float, kind: int) -> bytes:
@@ -71,7 +72,7 @@ def model_bytes(vocabulary: list[bytes]) -> bytes:
 class ByteBpe:
     """Encode texts to ids and decode ids to bytes."""
 
-    def __init__(self, vocabulary: list[bytes], pattern: str = PATTERN):
+    def __init__(self, vocabulary: Sequence[bytes], pattern: str = PATTERN):
         import regex
         import sentencepiece
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(vocabulary))
@@ -112,6 +113,12 @@ class ByteBpe:
         return b"".join(map(self.pieces.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def tokenizer(vocabulary: tuple[bytes, ...], pattern: str) -> ByteBpe:
+    """The encoder of a vocabulary, kept with all it has learnt for the next task of the same Python worker."""
+    return ByteBpe(vocabulary, pattern)
+
+
 def encode_documents(docs: DataFrame, vocabulary: list[bytes], pattern: str = PATTERN) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of each row of ``docs``.
 
@@ -119,7 +126,7 @@ def encode_documents(docs: DataFrame, vocabulary: list[bytes], pattern: str = PA
     texts have no ids. Rows are independent, so repeated ids and extra columns do not matter.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(vocabulary, pattern)
+        bpe = tokenizer(tuple(vocabulary), pattern)
         for block in blocks(batches, "text"):
             texts = [text or "" for text in block.column("text").to_pylist()]
             ids = pa.array(list(bpe.encode(texts)), pa.list_(pa.int32()))
@@ -132,7 +139,7 @@ def token_counts(docs: DataFrame, vocabulary: list[bytes], pattern: str = PATTER
     """``doc_id`` and ``n_tokens``, the number of ids of each row; rows are treated as in
     :func:`encode_documents`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(vocabulary, pattern)
+        bpe = tokenizer(tuple(vocabulary), pattern)
         for block in blocks(batches, "text"):
             counts = bpe.count([text or "" for text in block.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
@@ -145,7 +152,7 @@ def encoding_digests(docs: DataFrame, vocabulary: list[bytes], pattern: str = PA
     decimal ids joined by a space) and ``decoded_sha256`` (of the decoded bytes). Rows are treated
     as in :func:`encode_documents`; only digests leave the task, not ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(vocabulary, pattern)
+        bpe = tokenizer(tuple(vocabulary), pattern)
         decimal = [str(rank) for rank in range(len(vocabulary))]
         for block in blocks(batches, "text"):
             texts = [text or "" for text in block.column("text").to_pylist()]

@@ -202,6 +202,14 @@ def test_byte_bpe_equals_tiktoken(spark, docs, rows):
         assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_tokenizer_is_kept_for_the_next_task():
+    """Each task brings its own copy of the vocabulary; an equal one finds what was learnt, another doesn't."""
+    vocabulary = [bytes([b]) for b in range(256)] + [b"ka"]
+    first = byte_bpe.tokenizer(tuple(vocabulary), byte_bpe.PATTERN)
+    assert first.count(["kaka lo"]) == [5] and byte_bpe.tokenizer(tuple(bytes(bytearray(v)) for v in vocabulary), byte_bpe.PATTERN) is first
+    assert byte_bpe.tokenizer((*vocabulary, b" lo"), byte_bpe.PATTERN).count(["kaka lo"]) == [3]
+
+
 def test_rank_file(tmp_path):
     (tmp_path / "ranks").write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in reversed(list(enumerate([b"b", b"a", b"ab"])))))
     assert byte_bpe.read_ranks(str(tmp_path / "ranks")) == [b"b", b"a", b"ab"]
