@@ -13,22 +13,63 @@ import base64
 import hashlib
 import os
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.text_arrays import blocks
+from farelens.llm.text_arrays import blocks, text_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_TOKENS = 400_000
+CACHED_SIZES = 1_000_000
+COUNTED_BYTES = 1 << 23
 #: One character for each byte; none of them is white space or a control character.
 BYTE_CHARACTERS = [chr(0x100 + b) for b in range(256)]
 
 
+def _byte_pairs() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For :func:`sure_starts`: the kind of each byte and, by the kinds of two neighbours (8 * first + second), whether
+    a token always ends between them, and whether they are the end of white space."""
+    other, letter, digit, mark, apostrophe, blank, space, unsure = range(8)   # other: outside ASCII, but not white space
+    kinds = np.full(256, unsure, np.uint8)
+    kinds[0x21:0x7F] = mark
+    for kind, first, last in ((letter, "A", "Z"), (letter, "a", "z"), (digit, "0", "9"), (apostrophe, "'", "'"), (space, "\t", "\r"), (blank, " ", " ")):
+        kinds[ord(first):ord(last) + 1] = kind
+    kinds[0xC3:] = other
+    kinds[[0xE1, 0xE2, 0xE3]] = unsure                                       # these also begin white space
+    ends, last_space = np.zeros((8, 8), bool), np.zeros((8, 8), bool)
+    seen = [letter, digit, mark, apostrophe]
+    ends[np.ix_(seen, [blank, space])] = ends[letter, [digit, mark, apostrophe]] = ends[digit, [letter, mark, apostrophe]] = True
+    ends[mark, [letter, digit]] = ends[apostrophe, digit] = ends[space, [other, *seen]] = True
+    last_space[np.ix_([blank, space], [other, *seen])] = True
+    return kinds, ends.ravel(), last_space.ravel()
+
+
+_KINDS, _ENDS, _LAST_SPACE = _byte_pairs()
+
+
+def sure_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where tokens of ``PATTERN`` start for sure, going by neighbouring bytes: the start of each text that isn't
+    empty, and most other tokens. Cut there, the texts have the same tokens as before.
+
+    The last white space before a word is a token of its own or, if a blank, belongs to the word. Which
+    characters outside ASCII are letters is left to the pattern."""
+    kinds = _KINDS[data]
+    pairs = kinds[:-1] << 3 | kinds[1:]
+    firsts = bounds[:-1][bounds[:-1] < bounds[1:]]
+    pairs[firsts[1:] - 1] = 63                        # neighbours in different texts say nothing
+    starts = np.zeros(len(data), bool)
+    starts[1:] = _ENDS[pairs]
+    starts[:-1] |= _LAST_SPACE[pairs]
+    starts[firsts] = True
+    return np.flatnonzero(starts)
+
+
 def read_ranks(path: str) -> list[bytes]:
     """The vocabulary of a rank file (base64 token and rank on each line), in order of rank."""
     with open(path, "rb") as file:
@@ -77,24 +118,31 @@ class ByteBpe:
         import sentencepiece
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(vocabulary))
         self.split = regex.compile(pattern).findall
+        self.has_sure_starts = pattern == PATTERN
         self.pieces = vocabulary
         self.ranks = {token: rank for rank, token in enumerate(vocabulary)}
         self.characters = dict(enumerate(BYTE_CHARACTERS))
         self.known: dict[str, list[int]] = {}
+        self.sizes: dict[bytes, int] = {}
 
-    def _learn(self, tokens: set[str]) -> None:
-        """Encode pre-tokens not met before; one that is a vocabulary entry keeps that id."""
-        if len(self.known) > CACHED_TOKENS:
-            self.known = {}
-        rest = []
-        for token in tokens - self.known.keys():
+    def _encode_tokens(self, tokens: Iterable[str]) -> dict[str, list[int]]:
+        """The ids of each pre-token; one that is a vocabulary entry keeps that id."""
+        ids, rest = {}, []
+        for token in tokens:
             rank = self.ranks.get(token.encode())
             if rank is None:
                 rest.append(token)
             else:
-                self.known[token] = [rank]
+                ids[token] = [rank]
         mapped = [token.encode().decode("latin-1").translate(self.characters) for token in rest]
-        self.known.update(zip(rest, self.model.encode(mapped, num_threads=1) if mapped else []))
+        ids.update(zip(rest, self.model.encode(mapped, num_threads=1) if mapped else []))
+        return ids
+
+    def _learn(self, tokens: set[str]) -> None:
+        """Encode pre-tokens not met before."""
+        if len(self.known) > CACHED_TOKENS:
+            self.known = {}
+        self.known.update(self._encode_tokens(tokens - self.known.keys()))
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text."""
@@ -103,11 +151,31 @@ class ByteBpe:
         for tokens in cut:
             yield list(chain.from_iterable(map(self.known.__getitem__, tokens)))
 
-    def count(self, texts: list[str]) -> list[int]:
-        """The number of ids of each text."""
-        cut = [self.split(text) for text in texts]
-        self._learn(set(chain.from_iterable(cut)))
-        return [sum(map(len, map(self.known.__getitem__, tokens))) for tokens in cut]
+    def count(self, texts: Sequence[str | None] | pa.Array) -> list[int]:
+        """The number of ids of each text; null has none.
+
+        All texts are cut where tokens start for sure, and only different pieces are split and encoded. A piece
+        not met before costs far more than one that was, so sizes are kept, which take less memory than ids."""
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        if not self.has_sure_starts:
+            return [len(ids) for ids in self.encode([text or "" for text in texts.to_pylist()])]
+        data, bounds = text_bytes(texts)
+        if not len(data):
+            return [0] * len(texts)
+        starts = sure_starts(data, bounds)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]) \
+            .dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False)
+        if len(self.sizes) > CACHED_SIZES:
+            self.sizes = {}
+        sizes = np.fromiter(map(self.sizes.get, different, repeat(0)), np.int64, len(different))
+        new = np.flatnonzero(sizes == 0)
+        cut = [self.split(piece.decode()) for piece in different[new]]
+        lengths = {token: len(ids) for token, ids in self._encode_tokens(set(chain.from_iterable(cut))).items()}
+        sizes[new] = [sum(map(lengths.__getitem__, tokens)) for tokens in cut]
+        self.sizes.update(zip(different[new], sizes[new].tolist()))
+        totals = np.concatenate([[0], np.cumsum(sizes[pieces.indices.to_numpy()])])
+        return np.diff(totals[np.searchsorted(starts, bounds)]).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -140,9 +208,8 @@ def token_counts(docs: DataFrame, vocabulary: list[bytes], pattern: str = PATTER
     :func:`encode_documents`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(tuple(vocabulary), pattern)
-        for block in blocks(batches, "text"):
-            counts = bpe.count([text or "" for text in block.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+        for block in blocks(batches, "text", limit=COUNTED_BYTES):
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(bpe.count(block.column("text")), pa.int64())], ["doc_id", "n_tokens"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kind}, n_tokens long")
 

@@ -210,6 +210,21 @@ def test_tokenizer_is_kept_for_the_next_task():
     assert byte_bpe.tokenizer((*vocabulary, b" lo"), byte_bpe.PATTERN).count(["kaka lo"]) == [3]
 
 
+def test_counting_splits_only_new_pieces():
+    """Texts made up of letters, marks and white space of all kinds have as many ids as encoding gives."""
+    random.seed(3)
+    signs = [*"aZ5.'\n\t\r\x1c\x85\xa0éđế—“日\u2003\u3000\x00", "'s", "n't", "  ", "\n\n", *" " * 6, *"ab" * 3]
+    texts = [None, "", *("".join(random.choices(signs, k=random.randrange(14))) for _ in range(3000)), "ka lo"]
+    bpe = byte_bpe.ByteBpe([bytes([b]) for b in range(256)] + [b"ka", b"\n\n", b"  ", b" a"])
+    expected = [len(ids) for ids in bpe.encode([text or "" for text in texts])]
+    split, done = bpe.split, []
+    bpe.split = lambda text: done.append(text) or split(text)
+    assert bpe.count(texts) == expected and len(done) == len(set(done))
+    done.clear()
+    assert bpe.count(texts[::-1]) == expected[::-1] and not done
+    assert byte_bpe.ByteBpe(bpe.pieces, r"\S+|\s").count(["ka  ka", None]) == [4, 0]
+
+
 def test_rank_file(tmp_path):
     (tmp_path / "ranks").write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in reversed(list(enumerate([b"b", b"a", b"ab"])))))
     assert byte_bpe.read_ranks(str(tmp_path / "ranks")) == [b"b", b"a", b"ab"]
