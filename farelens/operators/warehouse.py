@@ -119,8 +119,10 @@ def time_id(ts: F.Column) -> F.Column:
 def dim_time(reports: DataFrame) -> DataFrame:
     """Distinct (year, month, day of week) of readable UTC pickup times."""
     ts = parse_utc_time("pickup_time_utc")
-    parts = reports.select(ts.alias("t")).filter(F.col("t").isNotNull()).select(
-        F.year("t").alias("year"), F.month("t").alias("month"), F.dayofweek("t").alias("dayOfWeek")).distinct()
+    # Groups without a readable time go last: a filter on the rows would parse each text several times.
+    parts = reports.select(ts.alias("t")).groupBy(
+        F.year("t").alias("year"), F.month("t").alias("month"), F.dayofweek("t").alias("dayOfWeek")) \
+        .agg(F.count("t").alias("readable")).filter("readable > 0")
     return parts.select(F.concat("year", "month", "dayOfWeek").cast("int").alias("TimeID"),
                         "year", "month", "dayOfWeek")
 
@@ -149,6 +151,15 @@ def booking_report_pairs(bookings: DataFrame, reports: DataFrame) -> DataFrame:
     return b.join(r, "booking_id", "inner")
 
 
+def counted_pairs(pairs: DataFrame) -> DataFrame:
+    """What the booking dimension and the sales fact need of the pairs, with ``pairs_of_booking``. Right after
+    the join the pairs of a booking are still together, so counting them moves no rows."""
+    return pairs.select(
+        "booking_id", "region", "supplier_name", "email", "car_class", "total_vnd", "total_usd", "payment_vnd", "payment_usd",
+        "profit_vnd", "profit_usd", "distance_km", "flight_number", "status", "pickup_location", "dropoff_location",
+        "pickup_time_utc", "pickup_time_local", "price", F.count(F.lit(1)).over(Window.partitionBy("booking_id")).alias("pairs_of_booking"))
+
+
 def dim_booking(bookings: DataFrame, reports: DataFrame) -> DataFrame:
     """Bookings joined to their driver reports, with typed pickup times."""
     return dim_booking_from_pairs(booking_report_pairs(bookings, reports))
@@ -175,14 +186,14 @@ FACT_COLUMNS = ["TotalVND", "TotalUSD", "PaymentVND", "PaymentUSD", "ProfitVND",
 
 
 def sale_measures(pairs: DataFrame) -> DataFrame:
-    """Money measures and the calendar key of each booking/report pair."""
+    """Money measures and the calendar key of each booking/report pair, and ``pairs_of_booking`` if they have it."""
     return pairs.select(
         "booking_id", "region", "supplier_name", "email", "car_class",
         F.col("total_vnd").alias("TotalVND"), F.col("total_usd").alias("TotalUSD"),
         F.col("payment_vnd").alias("PaymentVND"), F.col("payment_usd").alias("PaymentUSD"),
         F.col("profit_vnd").alias("ProfitVND"), F.col("profit_usd").alias("ProfitUSD"),
         F.col("total_vnd").alias("SaleVND"), F.col("total_usd").alias("SaleUSD"),
-        time_id(parse_utc_time("pickup_time_utc")).alias("TimeID"))
+        time_id(parse_utc_time("pickup_time_utc")).alias("TimeID"), *[c for c in pairs.columns if c == "pairs_of_booking"])
 
 
 @dataclass
@@ -220,14 +231,14 @@ def fact_sale(measures: DataFrame, dims: Dimensions) -> DataFrame:
     booking id by their join) gives without a second large join."""
     tables = _lookup_tables(dims)
     out = measures
-    if dims.booking is None:
+    if dims.booking is None and "pairs_of_booking" not in measures.columns:
         # Pairs per booking, counted before other lookups drop or multiply rows.
-        out = out.withColumn("__pairs", F.count(F.lit(1)).over(Window.partitionBy("booking_id")))
+        out = out.withColumn("pairs_of_booking", F.count(F.lit(1)).over(Window.partitionBy("booking_id")))
     for name, fact_key, attr, key, alias in LOOKUPS:
         if name == "dim_booking" and dims.booking is None:
             out = out.withColumn(alias, F.col(fact_key)) \
-                .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__pairs").cast("int")))) \
-                .drop("__copy", "__pairs")
+                .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("pairs_of_booking").cast("int")))) \
+                .drop("__copy", "pairs_of_booking")
             continue
         lookup = tables[name].select(F.col(attr).alias("__k"), F.col(key).alias(alias))
         out = out.join(lookup, out[fact_key] == lookup["__k"], "inner").drop("__k")

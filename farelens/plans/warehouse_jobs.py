@@ -114,7 +114,7 @@ def load_warehouse(bookings: DataFrame, reports: DataFrame, registry: DataFrame,
     """Write all dimensions and facts and publish them together; return their row counts. The same tables
     as both loads in turn, but bookings and driver reports are joined only once."""
     spark, version = bookings.sparkSession, time.time_ns()
-    pairs = written(wh.booking_report_pairs(bookings, reports), "booking_reports")
+    pairs = written(wh.counted_pairs(wh.booking_report_pairs(bookings, reports)), "booking_reports")
     dims = wh.build_dimensions(bookings, reports, _suppliers(spark, root, registry)) | {"dim_booking": wh.dim_booking_from_pairs(pairs)}
     done = {name: write_version(dims[name], root, name, version) for name in DIMENSIONS}
     lookups = wh.Dimensions(done["dim_location"], done["dim_supplier"], done["dim_customer"], None, done["dim_vehicle"])
