@@ -55,6 +55,26 @@ def test_landing_is_exactly_once_across_restart_and_replay(spark, work):
     assert first[7] == base + dt.timedelta(minutes=7, seconds=1) and first[11] == base + dt.timedelta(minutes=11, seconds=30)
 
 
+def test_landing_moves_the_events_of_a_batch_once(spark):
+    events = spark.createDataFrame(_events(dt.datetime(2024, 1, 1), [1, 2, 3]), SCHEMA)
+    seen = spark.createDataFrame([(2,), (None,)], "event_id long")
+    new = jobs.without_seen(jobs.earliest_copies(events, "event_id", "received_at"), seen.hint("merge"), "event_id")
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the events and the ids in the sink
+    assert sorted(r.event_id for r in new.collect()) == [1, 3]
+
+
+def test_landing_keeps_a_row_of_nulls_for_an_event_that_was_never_received(spark, work):
+    at = dt.datetime(2024, 1, 1)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for rows in ([(1, at, at, "s", "open_app", "ios"), (None, at, at, "s", "open_app", "ios")],
+                 [(1, at, None, "s", "open_app", "ios"), (2, at, at, "s", "open_app", "ios"), (None, at, at, "s", "open_app", "ios")]):
+        _land(spark, f"{work}/landing", rows)
+        jobs.land_events(jobs.read_landed(spark, f"{work}/landing", schema), f"{work}/sink", f"{work}/ckpt")
+    found = [(r.event_id, r.session_id, r.event_day) for r in spark.read.parquet(f"{work}/sink").collect()]
+    assert sorted(found, key=str) == [(1, "s", at.date()), (2, "s", at.date()), (None, "s", at.date()), (None, "s", at.date()), (None, None, None)]
+
+
 def _replay_last_batch(ckpt):
     """Forget the last commit, so the next run processes that batch again."""
     last = max(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
