@@ -171,10 +171,12 @@ def fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     bookings = tables.bookings(spark, folder)
     reports = tables.driver_reports(spark, folder)
     dims = wh.build_dimensions(bookings, reports, tables.supplier_registry(spark, folder))
-    pairs = written(wh.booking_report_pairs(bookings, reports), "booking_reports")
+    # Written first, dimensions are built once for the report and the fact, and the planner knows their sizes: it
+    # broadcasts the small ones without first dealing the sales by their keys.
+    location, supplier, customer, vehicle = (written(dims[name], name) for name in ("dim_location", "dim_supplier", "dim_customer", "dim_vehicle"))
+    pairs = written(wh.counted_pairs(wh.booking_report_pairs(bookings, reports)), "booking_reports")
     measures = wh.sale_measures(pairs)
-    d = wh.Dimensions(dims["dim_location"], dims["dim_supplier"], dims["dim_customer"],
-                      wh.dim_booking_from_pairs(pairs), dims["dim_vehicle"])
+    d = wh.Dimensions(location, supplier, customer, wh.dim_booking_from_pairs(pairs), vehicle)
     wh.lookup_report(measures, d).write.mode("overwrite").parquet(scratch_path(spark, "fact_sale_lookups"))
     d.booking = None
     return wh.fact_sale(measures, d)

@@ -34,3 +34,15 @@ def test_lookup_report_matches_brute_force(spark, odd):
     assert rep["dim_customer"].repeated_keys == repeated.count()
     assert rep["dim_customer"].rows_with_repeated_key == m.join(repeated, m.email == repeated["Email"], "left_semi").count()
     assert rep["dim_booking"].dropped_rows == 0
+
+
+def test_sales_fact_meets_small_dimensions_where_it_lies(spark, odd):
+    from collections import Counter
+    from farelens.operators import warehouse as wh
+    from farelens.plans.warehouse import fact_sale
+    from farelens.sources import tables
+    fact = fact_sale(spark, odd)
+    assert "hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
+    b, r = tables.bookings(spark, odd), tables.driver_reports(spark, odd)
+    joined = wh.build_facts(b, r, wh.build_dimensions(b, r, tables.supplier_registry(spark, odd)))["fact_sale"]
+    assert Counter(fact.collect()) == Counter(joined.collect())
