Read workbook cells without parsing a path for each

Symptom: workbook_folder_ingest spent 2146 s of Python CPU per GB on 365,367 rows.
Evidence: most of it was in reading the sheets. For one of 20,000 rows, two thirds of the time was not the XML parser's but went to prefixed tag names, looked up in Python for every cell, and to a pattern for every column letter.
Fix: look tags up by their full name, which the XML library does natively, and work out the position of each column once.
Effect: at 1 GB of input CPU 776 -> 638 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4347 -> 3373 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 171 -> 125 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 816 -> 685 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import re
 import zipfile
+from functools import lru_cache
 from xml.sax.saxutils import escape, unescape
 
 import pandas as pd
@@ -165,7 +167,6 @@ def export_workbooks(df: DataFrame, by: str, path: str) -> DataFrame:
 def read_workbook_rows(data: bytes, sheet: int = 1) -> list[list]:
     """Rows of one sheet of a workbook written by ``WorkbookWriter`` (inline strings and
     numbers), for round-trip checks and small imports."""
-    import re
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         xml = z.read(f"xl/worksheets/sheet{sheet}.xml").decode()
     rows = []
@@ -178,11 +179,19 @@ def read_workbook_rows(data: bytes, sheet: int = 1) -> list[list]:
     return rows
 
 
+@lru_cache(16384)
+def _col_index(letters: str) -> int:
+    """Zero-based position of a column by its letters, the reverse of ``_col_letter``."""
+    idx = 0
+    for ch in re.match(r"[A-Z]+", letters).group():
+        idx = idx * 26 + ord(ch) - 64
+    return idx - 1
+
+
 def _sheet_rows(data: bytes, sheet: str | int | None, header_row: int) -> list[list]:
     """Cell values of one sheet (by name or 1-based position), resolving shared and inline
     strings; dates stay as serial numbers. A file may leave out empty rows: those above the header
     are put back, so that it keeps its place."""
-    import re
     import xml.etree.ElementTree as ET
     ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
           "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
@@ -205,25 +214,19 @@ def _sheet_rows(data: bytes, sheet: str | int | None, header_row: int) -> list[l
         target = targets[chosen.get(f"{{{ns['r']}}}id")].lstrip("/")
         target = target if target.startswith("xl/") else "xl/" + target
         root = ET.fromstring(z.read(target))
+    # Full tag names: unlike prefixed ones, they are looked up without parsing a path for every cell.
+    row_tag, cell_tag, value_tag, text_tag = (f"{{{ns['m']}}}{tag}" for tag in ("row", "c", "v", "t"))
     rows = []
-    for row in root.iter(f"{{{ns['m']}}}row"):
+    for row in root.iter(row_tag):
         values = {}
-        for c in row.findall("m:c", ns):
-            ref = re.match(r"([A-Z]+)", c.get("r")).group(1)
-            idx = 0
-            for ch in ref:
-                idx = idx * 26 + ord(ch) - 64
+        for c in row.findall(cell_tag):
             kind = c.get("t")
-            v = c.find("m:v", ns)
-            if kind == "s" and v is not None:
-                val = shared[int(v.text)]
-            elif kind == "inlineStr":
-                val = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
-            elif v is not None:
-                val = v.text
+            if kind == "inlineStr":
+                val = "".join([t.text or "" for t in c.iter(text_tag)])
             else:
-                val = None
-            values[idx - 1] = val
+                v = c.find(value_tag)
+                val = None if v is None else shared[int(v.text)] if kind == "s" else v.text
+            values[_col_index(c.get("r").rstrip("0123456789"))] = val
         while len(rows) < min(int(row.get("r", len(rows) + 1)) - 1, header_row):
             rows.append([])
         width = max(values) + 1 if values else 0
@@ -267,7 +270,7 @@ def read_workbooks(spark, paths, sheet: str | int | None = None, header_row: int
         known = files.mapInPandas(headers, "place int, name string").groupBy("name").agg(F.min("place").alias("place"))
         names = [r.name for r in known.orderBy("place", "name").collect()]
     schema = StructType([StructField(n, StringType()) for n in names] + [StructField("source_file", StringType())])
-    nulls = {"", *(null_values or [])}
+    nulls = {None, "", *(null_values or [])}
 
     def decode(batches):
         for pdf in batches:
@@ -275,7 +278,7 @@ def read_workbooks(spark, paths, sheet: str | int | None = None, header_row: int
                 rows = _sheet_rows(blob, sheet, header_row)
                 own = labels(rows)
                 below = rows[header_row + 1:][:max_rows]
-                cells = [[None if v is None or v in nulls else str(v) for v in r + [None] * (len(own) - len(r))] for r in below]
+                cells = [[None if v in nulls else v for v in r] + [None] * (len(own) - len(r)) for r in below]
                 table = pd.DataFrame(cells, columns=own, dtype=object)
                 yield pd.DataFrame({**{n: table.get(n) for n in names}, "source_file": path}, index=table.index, dtype=object)
 

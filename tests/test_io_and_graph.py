@@ -210,3 +210,16 @@ def test_workbook_rows_left_out_above_the_header(spark, tmp_path):
     got = workbooks.read_workbooks(spark, str(tmp_path / "x.xlsx"), header_row=2, columns=["name", "id", "none"], types={"id": "int"}, max_rows=2)
     assert [tuple(r)[:3] for r in got.collect()] == [("ann", 1, None), (None, None, None)]
     assert workbooks.read_workbooks(spark, str(tmp_path / "x.xlsx"), header_row=2).columns == ["id", "name", "source_file"]
+
+
+def test_workbook_cells_of_every_kind(tmp_path):
+    """A made-up sheet with shared and formatted text, empty cells, gaps and a column far to the right."""
+    book = workbooks.WorkbookWriter(str(tmp_path / "x.xlsx"), ["Title"])
+    book.part.write(b'<row r="2"><c r="A2" t="s"><v>1</v></c><c r="C2" t="inlineStr"><is><r><t>a </t></r><r><t>b</t></r></is></c><c r="D2"><v/></c></row>'
+                    b'<row r="3"><c r="B3" t="s"/><c r="E3"><v>1.50</v></c><c r="AB3" t="b"><v>1</v></c></row><row r="4"/>')
+    book.close()
+    with zipfile.ZipFile(tmp_path / "x.xlsx", "a") as z:
+        z.writestr("xl/sharedStrings.xml", '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><t>no</t></si><si><t>yes</t></si></sst>')
+    rows = workbooks._sheet_rows((tmp_path / "x.xlsx").read_bytes(), None, 0)
+    assert rows == [["Title"], ["yes", None, "a b", None], [None, None, None, None, "1.50", *[None] * 22, "1"], []]
+    assert [workbooks._col_index(workbooks._col_letter(i)) for i in (0, 25, 26, 701, 702, 16383)] == [0, 25, 26, 701, 702, 16383]
